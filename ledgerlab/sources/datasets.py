@@ -33,18 +33,23 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def complete_attempts(spark: SparkSession, root: str) -> list[str]:
-    """Complete attempt folders under ``root``, oldest first."""
+def complete_attempts(spark: SparkSession, root: str, marker: str = "") -> list[str]:
+    """Complete attempt folders under ``root``, oldest first.
+
+    An attempt is complete when ``<attempt>/<marker>/_SUCCESS`` exists (the
+    attempt's own ``_SUCCESS`` when ``marker`` is empty).
+    """
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
         return []
     names = sorted(st.getPath().getName() for st in fs.listStatus(jpath)
                    if st.isDirectory() and st.getPath().getName().startswith(ATTEMPT_PREFIX))
-    return [f"{root.rstrip('/')}/{n}" for n in names if is_complete(spark, f"{root.rstrip('/')}/{n}")]
+    base = root.rstrip("/")
+    return [f"{base}/{n}" for n in names if is_complete(spark, f"{base}/{n}/{marker}".rstrip("/"))]
 
 
-def latest_attempt(spark: SparkSession, root: str) -> str | None:
-    found = complete_attempts(spark, root)
+def latest_attempt(spark: SparkSession, root: str, marker: str = "") -> str | None:
+    found = complete_attempts(spark, root, marker)
     return found[-1] if found else None
 
 
