@@ -17,14 +17,14 @@ from ledgerlab.session import run_token, work_dir
 ATTEMPT_PREFIX = "attempt="
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -39,7 +39,7 @@ def complete_attempts(spark: SparkSession, root: str, marker: str = "") -> list[
     An attempt is complete when ``<attempt>/<marker>/_SUCCESS`` exists (the
     attempt's own ``_SUCCESS`` when ``marker`` is empty).
     """
-    fs, jpath = _fs(spark, root)
+    fs, jpath = filesystem(spark, root)
     if not fs.exists(jpath):
         return []
     names = sorted(st.getPath().getName() for st in fs.listStatus(jpath)
