@@ -21,6 +21,7 @@ from ledgerlab.operators.pools import report_lines
 from ledgerlab.operators.ranking import bounded_position
 from ledgerlab.operators.report import MONEY, category_series, monthly_category_spend, report_order, signed_sums
 from ledgerlab.sources.datasets import job_table
+from ledgerlab.sources.sql import sql_source
 from ledgerlab.sources.tables import read_ledger_lines
 
 
@@ -210,3 +211,27 @@ def label_drift_by_month(spark: SparkSession, data_dir: str, sentinel: str = "Ot
                  F.coalesce(F.sum(F.when(F.col("label") == sentinel, F.col("p_m"))), F.lit(0.0)).alias("other_share"))
             .select("timebucket", F.col("lines").cast("long"), F.col("tv_distance").cast("double"),
                     F.col("other_share").cast("double")))
+
+
+# The monthly report as SQL text over a view of the current lines: sum and
+# count per month and category for the five report categories, newest first.
+MONTHLY_REPORT_SQL = """
+SELECT date_format(tx_date, 'yyyy-MM') AS timebucket,
+       rule_based_label AS category,
+       CAST(sum(amount) AS DECIMAL(28, 2)) AS amount,
+       count(1) AS transactions
+FROM silver_labelled
+WHERE rule_based_label IN ('Groceries', 'Takeaway/Fastfood', 'Cafe', 'Fuel', 'Health/Pharmacy')
+GROUP BY 1, 2
+ORDER BY 1 DESC NULLS LAST, 2 DESC NULLS LAST, 4 ASC NULLS LAST
+"""
+
+
+def sql_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report run as Spark SQL text over the current lines.
+
+    The current lines are registered as the view ``silver_labelled``, the
+    name reports' SQL text uses for the labelled transaction table.
+    """
+    current = current_ledger(spark, data_dir, REPORT_COLUMNS)
+    return sql_source(spark, MONTHLY_REPORT_SQL, {"silver_labelled": current})

@@ -5,6 +5,7 @@ from ledgerlab.plans import evaluation, quality, reports, review, training_data
 BATCH_JOBS = {
     "monthly_spend_report": reports.monthly_spend_report,
     "category_series": reports.category_series_report,
+    "sql_monthly_report": reports.sql_monthly_report,
     "account_month_spend": reports.account_month_spend,
     "category_spend_share": reports.category_spend_share,
     "refunds_and_spend": reports.refunds_and_spend,
