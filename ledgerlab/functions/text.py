@@ -31,11 +31,15 @@ def normalize_description(text: str | None) -> str | None:
     return " ".join(kept.split())
 
 
-@F.pandas_udf(T.StringType())
-def _normalize_batch(texts: pd.Series) -> pd.Series:
+def _normalize_series(texts: pd.Series) -> pd.Series:
     return texts.map(normalize_description, na_action="ignore")
 
 
+# Marked non-deterministic only so that Catalyst does not copy the call into
+# pushed-down filters, which would run the Python code once per copy.
+_normalize_batch = F.pandas_udf(_normalize_series, T.StringType()).asNondeterministic()
+
+
 def normalized_text(col="description") -> Column:
     """Column of :func:`normalize_description` applied to ``col``."""
     c = F.col(col) if isinstance(col, str) else col

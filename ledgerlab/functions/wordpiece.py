@@ -137,9 +137,11 @@ class WordPiece:
                 out.append(0 if found == [UNK] else len(found))
             return pd.Series(out, dtype="int32")
 
-        self._tokens_udf = _tokens
-        self._words_udf = _words
-        self._word_pieces_udf = _word_pieces
+        # Non-deterministic only to keep Catalyst from copying the calls into
+        # pushed-down filters, which would tokenize the same text twice.
+        self._tokens_udf = _tokens.asNondeterministic()
+        self._words_udf = _words.asNondeterministic()
+        self._word_pieces_udf = _word_pieces.asNondeterministic()
 
     def tokens(self, text="description") -> Column:
         """``struct<pieces array<string>, ids array<int>>`` without markers or truncation."""

@@ -19,7 +19,6 @@ from ledgerlab.operators.classifier import (
     featurize,
     fresh_output_layer,
     last_complete_epoch,
-    layer_sizes,
     load_epoch_dictionary,
     load_epoch_model,
     predict,
@@ -27,7 +26,7 @@ from ledgerlab.operators.classifier import (
 )
 from ledgerlab.operators.pools import as_examples, encode_labels, label_dictionary, labelled_pool
 from ledgerlab.operators.sampling import train_test_split
-from ledgerlab.plans.review import corrected_transactions
+from ledgerlab.plans.review import corrections_writeback_merge
 from ledgerlab.plans.training_data import labelled_extract_cache, source_key, unlabelled_extract_cache
 from ledgerlab.session import work_dir
 from ledgerlab.sources.datasets import job_table, new_attempt, save_dataset
@@ -88,25 +87,41 @@ def classifier_training_run(spark: SparkSession, data_dir: str, root: str | None
     return job_table(spark, "classifier_metrics", metrics).select("epoch", "examples", "weighted_f1", "log_loss")
 
 
-def score_texts(spark: SparkSession, data_dir: str, rows: DataFrame, root: str,
-                settings: TrainingSettings = SETTINGS) -> DataFrame:
-    """Add ``input_ids`` and ``classification`` (label, probability) to rows with ``text``.
+class Scorer:
+    """A trained classifier ready to score rows with a ``text`` column.
 
-    Each text is tokenized once; the ids and the model's features come from
-    the same pieces.
+    The model, its label list and the tokenizer are loaded once, so a stream
+    can score every micro-batch without reloading them.
     """
-    wp = WordPiece(spark, load_vocabulary(read_wordpiece_vocab(spark, data_dir)))
-    model = load_epoch_model(spark, root, settings.epochs)
-    labels = _dictionary_labels(load_epoch_dictionary(spark, root, settings.epochs))
-    tokens = rows.withColumn("_tok", wp.tokens("text"))
-    with_ids = tokens.withColumn("input_ids", wp.model_ids(F.col("_tok.ids"), settings.max_length))
-    feats = featurize(with_ids.withColumn("_pieces", F.col("_tok.pieces")), wp, max_length=settings.max_length,
-                      pieces_col="_pieces").drop("_tok", "_pieces")
-    scored = predict(model, feats)
-    label_list = F.array(*[F.lit(x) for x in labels])
-    classification = F.struct(F.element_at(label_list, F.col("pred_class") + 1).alias("label"),
-                              F.element_at("probs", F.col("pred_class") + 1).alias("score"))
-    return scored.withColumn("classification", classification).drop("features", "probs", "pred_class")
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: str, settings: TrainingSettings = SETTINGS):
+        self.settings = settings
+        self.wp = WordPiece(spark, load_vocabulary(read_wordpiece_vocab(spark, data_dir)))
+        self.model = load_epoch_model(spark, root, settings.epochs)
+        self.labels = _dictionary_labels(load_epoch_dictionary(spark, root, settings.epochs))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``input_ids`` and ``classification`` (label, probability).
+
+        Each text is tokenized once; the ids and the model's features come
+        from the same pieces.
+        """
+        wp, max_length = self.wp, self.settings.max_length
+        tokens = rows.withColumn("_tok", wp.tokens("text"))
+        with_ids = tokens.withColumn("input_ids", wp.model_ids(F.col("_tok.ids"), max_length))
+        feats = featurize(with_ids.withColumn("_pieces", F.col("_tok.pieces")), wp, max_length=max_length,
+                          pieces_col="_pieces").drop("_tok", "_pieces")
+        scored = predict(self.model, feats)
+        label_list = F.array(*[F.lit(x) for x in self.labels])
+        classification = F.struct(F.element_at(label_list, F.col("pred_class") + 1).alias("label"),
+                                  F.element_at("probs", F.col("pred_class") + 1).alias("score"))
+        return scored.withColumn("classification", classification).drop("features", "probs", "pred_class")
+
+
+def score_texts(spark: SparkSession, data_dir: str, rows: DataFrame, root: str,
+                settings: TrainingSettings = SETTINGS) -> DataFrame:
+    """Score rows with ``text`` using the final model stored under ``root``."""
+    return Scorer(spark, data_dir, root, settings).score(rows)
 
 
 def relabel_suggestions(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -154,13 +169,14 @@ def retrain_with_corrections(spark: SparkSession, data_dir: str, run_id: int = D
                              settings: TrainingSettings = SETTINGS) -> DataFrame:
     """Retrain on the labelled pool of the corrected transactions, warm-started from the old model.
 
-    The old model's hidden layer is kept and its output layer re-drawn for the
-    new dictionary; the new model's checkpoints are stored next to the old.
+    The merged transaction table is written and read back first; its
+    labelled pool is split and trained on.  The old model's hidden layer is
+    kept and its output layer re-drawn for the new dictionary; the new model's
+    checkpoints are stored next to the old.
     """
     old_root = ensure_trained(spark, data_dir, settings)
-    corrected = corrected_transactions(spark, data_dir, run_id)
-    pool = as_examples(labelled_pool(corrected))
-    stored_pool = job_table(spark, "corrected_labelled_pool", pool)
+    merged = corrections_writeback_merge(spark, data_dir, run_id)
+    stored_pool = job_table(spark, "corrected_labelled_pool", as_examples(labelled_pool(merged)))
     root = model_root(spark, data_dir, f"classifier-corrected-{run_id}")
     if last_complete_epoch(spark, root, settings.epochs) < settings.epochs:
         _train_on_pool(spark, data_dir, stored_pool, root, settings, base_root=old_root)

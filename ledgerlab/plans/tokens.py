@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlab.constants import DEFAULT_MAX_LENGTH, UNK
-from ledgerlab.functions.wordpiece import WordPiece, attention_mask, load_vocabulary, pad_to
+from ledgerlab.functions.wordpiece import WordPiece, load_vocabulary
 from ledgerlab.operators.current import current_lines
+from ledgerlab.operators.padding import pad_sequences
 from ledgerlab.operators.pools import labelled_pool, unlabelled_pool
 from ledgerlab.sources.tables import read_ledger_lines, read_model_runs, read_wordpiece_vocab
 
@@ -53,11 +54,9 @@ def padded_ids(spark: SparkSession, data_dir: str, max_length: int = DEFAULT_MAX
     """
     wp = wordpiece(spark, data_dir)
     others = unlabelled_pool(_current(spark, data_dir))
-    ids = (others.select("tx_id", wp.model_ids(wp.tokens("description").ids, max_length).alias("_ids"))
+    ids = (others.select("tx_id", wp.model_ids(wp.tokens("description").ids, max_length).alias("input_ids"))
            .checkpoint(eager=True))
-    width = ids.agg(F.max(F.size("_ids"))).first()[0] or 0
-    return ids.select("tx_id", pad_to("_ids", F.lit(width), wp.vocabulary.pad_id).alias("input_ids"),
-                      attention_mask("_ids", F.lit(width)).alias("attention_mask"))
+    return pad_sequences(ids, "input_ids", pad_id=wp.vocabulary.pad_id)
 
 
 def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerlab.constants import DEFAULT_MAX_LENGTH, DEFAULT_SEED, DEFAULT_TEST_SIZE
 from ledgerlab.functions.text import normalized_text
-from ledgerlab.functions.wordpiece import WordPiece, attention_mask, load_vocabulary, pad_to
+from ledgerlab.functions.wordpiece import WordPiece, load_vocabulary
 from ledgerlab.operators.current import current_lines
+from ledgerlab.operators.padding import pad_sequences
 from ledgerlab.operators.pools import as_examples, encode_labels, label_dictionary, labelled_pool, unlabelled_pool
 from ledgerlab.operators.sampling import train_test_split as seeded_split
 from ledgerlab.session import work_dir
@@ -86,12 +87,15 @@ def split_text_overlap(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     Train texts are reduced to one row per text (match count and the set of
     labels, bounded by the label count) before the join with the test rows.
     """
-    split = (split_pool(spark, data_dir, seed, test_size)
-             .withColumn("text_norm", normalized_text("text"))
-             .where(F.col("text_norm").isNotNull() & (F.col("text_norm") != "")))
-    train = (split.where(F.col("split") == "train").groupBy("text_norm")
+    split = split_pool(spark, data_dir, seed, test_size)
+
+    def normalized(part: str) -> DataFrame:
+        rows = split.where(F.col("split") == part).withColumn("text_norm", normalized_text("text"))
+        return rows.where(F.col("text_norm").isNotNull() & (F.col("text_norm") != ""))
+
+    train = (normalized("train").groupBy("text_norm")
              .agg(F.count(F.lit(1)).alias("train_matches"), F.collect_set("label_string").alias("_labels")))
-    test = split.where(F.col("split") == "test").select("tx_id", "text_norm", "label_string")
+    test = normalized("test").select("tx_id", "text_norm", "label_string")
     return test.join(train, "text_norm").select(
         "tx_id", "text_norm", "train_matches",
         F.array_contains("_labels", F.col("label_string")).alias("same_label"))
@@ -126,15 +130,10 @@ def tokenized_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     wp = WordPiece(spark, load_vocabulary(read_wordpiece_vocab(spark, data_dir)))
     split = seeded_split(pool, seed, test_size)
     encoded = encode_labels(split, dictionary)
-    tokens = encoded.withColumn("_ids", wp.model_ids(wp.tokens("text").ids, max_length)).checkpoint(eager=True)
-    widths = {r.split: r.width for r in
-              tokens.groupBy("split").agg(F.max(F.size("_ids")).alias("width")).collect()}
-    width = F.lit(0)
-    for name, w in widths.items():
-        width = F.when(F.col("split") == name, F.lit(w)).otherwise(width)
-    examples = tokens.select("tx_id", "split", "position", "label_string", "text", "labels",
-                             pad_to("_ids", width, wp.vocabulary.pad_id).alias("input_ids"),
-                             attention_mask("_ids", width).alias("attention_mask"))
+    tokens = (encoded.select("tx_id", "split", "position", "label_string", "text", "labels",
+                             wp.model_ids(wp.tokens("text").ids, max_length).alias("input_ids"))
+              .checkpoint(eager=True))
+    examples = pad_sequences(tokens, "input_ids", by=("split",), pad_id=wp.vocabulary.pad_id)
     return examples, dictionary, wp
 
 

@@ -293,17 +293,17 @@ def streaming_suggestions(spark: SparkSession, data_dir: str, feed_path: str | N
     transaction, its newest line with a suggestion when that line is
     'Other'; a newer line that is no longer 'Other' retracts the suggestion.
     """
-    from ledgerlab.plans.model import SETTINGS, ensure_trained, score_texts
+    from ledgerlab.plans.model import SETTINGS, Scorer, ensure_trained
 
     feed_path = feed_path or f"{data_dir.rstrip('/')}/ledger_lines.parquet"
     root = root or stream_root(spark, "suggestions", feed_path)
-    model_root = ensure_trained(spark, data_dir, SETTINGS)
+    scorer = Scorer(spark, data_dir, ensure_trained(spark, data_dir, SETTINGS), SETTINGS)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         newest = current_lines(batch, ("load_id", "description", "rule_based_label")).withColumn(
             "is_other", F.coalesce(F.col("rule_based_label") == F.lit(sentinel), F.lit(False)))
-        scored = score_texts(spark, data_dir, newest.where("is_other").withColumnRenamed("description", "text"),
-                             model_root, SETTINGS).select("tx_id", "load_id", "is_other", "classification")
+        scored = scorer.score(newest.where("is_other").withColumnRenamed("description", "text")).select(
+            "tx_id", "load_id", "is_other", "classification")
         retracted = newest.where(~F.col("is_other")).select(
             "tx_id", "load_id", "is_other", F.lit(None).cast(SUGGESTION_ROW["classification"].dataType)
             .alias("classification"))

@@ -189,3 +189,26 @@ def test_map_batches_adds_and_replaces(spark):
 def test_sql_source(spark, edge):
     out = sql_source(spark, "SELECT count(*) AS n FROM t WHERE rule_based_label = 'Other'", {"t": edge})
     assert out.collect()[0].n == 2
+
+
+def test_weighted_f1_agrees_with_mllib(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    pairs = [((i * 7) % 5, (i * 3) % 4) for i in range(200)]
+    df = spark.createDataFrame(pairs, "label int, prediction int")
+    ours = weighted_f1(df, "label", "prediction").collect()[0].weighted_f1
+    theirs = MulticlassClassificationEvaluator(metricName="f1").evaluate(
+        df.select(F.col("label").cast("double"), F.col("prediction").cast("double")))
+    assert ours == pytest.approx(theirs, rel=1e-12)
+
+
+def test_pad_sequences_per_group_and_whole_table(spark):
+    from ledgerlab.operators.padding import pad_sequences
+
+    df = spark.createDataFrame([(1, "a", [2, 5, 3]), (2, "a", [2, 3]), (3, "b", [2, 9, 9, 9, 3])],
+                               "tx_id long, split string, input_ids array<int>")
+    per_group = {r.tx_id: (list(r.input_ids), list(r.attention_mask))
+                 for r in pad_sequences(df, by=("split",)).collect()}
+    assert per_group == {1: ([2, 5, 3], [1, 1, 1]), 2: ([2, 3, 0], [1, 1, 0]), 3: ([2, 9, 9, 9, 3], [1] * 5)}
+    whole = {r.tx_id: list(r.input_ids) for r in pad_sequences(df.repartition(3)).collect()}
+    assert whole[2] == [2, 3, 0, 0, 0] and all(len(v) == 5 for v in whole.values())
