@@ -52,7 +52,8 @@ def _train_on_pool(spark: SparkSession, data_dir: str, pool: DataFrame, root: st
     dictionary = label_dictionary(pool).checkpoint(eager=True)
     n_classes = dictionary.count()
     split = encode_labels(train_test_split(pool, settings.seed), dictionary)
-    feats = (featurize(split.select("tx_id", "split", "labels", "text"), wp, "text", settings.max_length)
+    feats = (featurize(split.select("tx_id", "split", "labels", "text"), wp, "text", settings.max_length,
+                       hashed_features=settings.hashed_features)
              .select("split", "labels", "features").checkpoint(eager=True))
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test")
@@ -110,7 +111,7 @@ class Scorer:
         tokens = rows.withColumn("_tok", wp.tokens("text"))
         with_ids = tokens.withColumn("input_ids", wp.model_ids(F.col("_tok.ids"), max_length))
         feats = featurize(with_ids.withColumn("_pieces", F.col("_tok.pieces")), wp, max_length=max_length,
-                          pieces_col="_pieces").drop("_tok", "_pieces")
+                          pieces_col="_pieces", hashed_features=self.settings.hashed_features).drop("_tok", "_pieces")
         scored = predict(self.model, feats)
         label_list = F.array(*[F.lit(x) for x in self.labels])
         classification = F.struct(F.element_at(label_list, F.col("pred_class") + 1).alias("label"),

@@ -94,16 +94,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Schema checks already passed, keyed by path, declared schema and the file's
+# modification time and size, so a table is inferred once per change.
+_CHECKED: set[tuple] = set()
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath)
+    return status.getModificationTime(), status.getLen()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read a stored Parquet table with its declared schema.
 
-    The footer schema is checked first, so a missing or mistyped column fails
-    here instead of silently reading as NULL.
+    The stored schema is checked first, so a missing or mistyped column fails
+    here instead of silently reading as NULL.  A check that passed is
+    remembered until the file (or folder) changes.
     """
     declared = schema or SCHEMAS[name]
     path = table_path(data_dir, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
+    key = (path, declared.json(), _file_version(spark, path))
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, declared, name)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
