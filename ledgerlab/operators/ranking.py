@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlab.session import reliable_checkpoint
+
 
 def bounded_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Positions through one window; only for inputs bounded by design (a report's groups)."""
@@ -29,11 +31,10 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     """Add ``name``: the 1-based rank of each row under ``order`` (a unique key)."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    indexed = (df.repartitionByRange(n_parts, *order)
-               .sortWithinPartitions(*order)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_index", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    indexed = reliable_checkpoint(df.repartitionByRange(n_parts, *order)
+                                  .sortWithinPartitions(*order)
+                                  .withColumn("_part", F.spark_partition_id())
+                                  .withColumn("_index", F.monotonically_increasing_id()))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (indexed.groupBy("_part")
                .agg(F.count(F.lit(1)).alias("_rows"), F.min("_index").alias("_first"))

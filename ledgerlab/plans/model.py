@@ -28,7 +28,7 @@ from ledgerlab.operators.pools import as_examples, encode_labels, label_dictiona
 from ledgerlab.operators.sampling import train_test_split
 from ledgerlab.plans.review import corrections_writeback_merge
 from ledgerlab.plans.training_data import labelled_extract_cache, source_key, unlabelled_extract_cache
-from ledgerlab.session import work_dir
+from ledgerlab.session import reliable_checkpoint, work_dir
 from ledgerlab.sources.datasets import job_table, new_attempt, save_dataset
 from ledgerlab.sources.tables import read_wordpiece_vocab
 
@@ -49,12 +49,12 @@ def _train_on_pool(spark: SparkSession, data_dir: str, pool: DataFrame, root: st
     """Split, encode and featurize ``pool`` (tx_id, label_string, text) and train on it."""
     vocab_df = read_wordpiece_vocab(spark, data_dir)
     wp = WordPiece(spark, load_vocabulary(vocab_df))
-    dictionary = label_dictionary(pool).checkpoint(eager=True)
+    dictionary = reliable_checkpoint(label_dictionary(pool))
     n_classes = dictionary.count()
     split = encode_labels(train_test_split(pool, settings.seed), dictionary)
-    feats = (featurize(split.select("tx_id", "split", "labels", "text"), wp, "text", settings.max_length,
-                       hashed_features=settings.hashed_features)
-             .select("split", "labels", "features").checkpoint(eager=True))
+    feats = reliable_checkpoint(
+        featurize(split.select("tx_id", "split", "labels", "text"), wp, "text", settings.max_length,
+                  hashed_features=settings.hashed_features).select("split", "labels", "features"))
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test")
     initial = None

@@ -14,6 +14,7 @@ from ledgerlab.functions.wordpiece import WordPiece, load_vocabulary
 from ledgerlab.operators.current import current_lines
 from ledgerlab.operators.padding import pad_sequences
 from ledgerlab.operators.pools import labelled_pool, unlabelled_pool
+from ledgerlab.session import reliable_checkpoint
 from ledgerlab.sources.tables import read_ledger_lines, read_model_runs, read_wordpiece_vocab
 
 # Refuse to turn a run registry larger than this into per-run columns.
@@ -54,8 +55,8 @@ def padded_ids(spark: SparkSession, data_dir: str, max_length: int = DEFAULT_MAX
     """
     wp = wordpiece(spark, data_dir)
     others = unlabelled_pool(_current(spark, data_dir))
-    ids = (others.select("tx_id", wp.model_ids(wp.tokens("description").ids, max_length).alias("input_ids"))
-           .checkpoint(eager=True))
+    ids = reliable_checkpoint(
+        others.select("tx_id", wp.model_ids(wp.tokens("description").ids, max_length).alias("input_ids")))
     return pad_sequences(ids, "input_ids", pad_id=wp.vocabulary.pad_id)
 
 

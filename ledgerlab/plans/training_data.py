@@ -15,7 +15,7 @@ from ledgerlab.operators.current import current_lines
 from ledgerlab.operators.padding import pad_sequences
 from ledgerlab.operators.pools import as_examples, encode_labels, label_dictionary, labelled_pool, unlabelled_pool
 from ledgerlab.operators.sampling import train_test_split as seeded_split
-from ledgerlab.session import work_dir
+from ledgerlab.session import reliable_checkpoint, work_dir
 from ledgerlab.sources.datasets import cached_dataset, load_dataset, new_attempt, save_dataset
 from ledgerlab.sources.tables import read_ledger_lines, read_wordpiece_vocab
 
@@ -130,9 +130,9 @@ def tokenized_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     wp = WordPiece(spark, load_vocabulary(read_wordpiece_vocab(spark, data_dir)))
     split = seeded_split(pool, seed, test_size)
     encoded = encode_labels(split, dictionary)
-    tokens = (encoded.select("tx_id", "split", "position", "label_string", "text", "labels",
-                             wp.model_ids(wp.tokens("text").ids, max_length).alias("input_ids"))
-              .checkpoint(eager=True))
+    tokens = reliable_checkpoint(encoded.select(
+        "tx_id", "split", "position", "label_string", "text", "labels",
+        wp.model_ids(wp.tokens("text").ids, max_length).alias("input_ids")))
     examples = pad_sequences(tokens, "input_ids", by=("split",), pad_id=wp.vocabulary.pad_id)
     return examples, dictionary, wp
 

@@ -54,6 +54,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Later stages read the written files, so a lost executor never recomputes
+    (and possibly re-splits) what came before.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession) -> str:
     """Root folder of the tables the jobs write."""
     return checkpoint_dir(spark) + "/ledgerlab"

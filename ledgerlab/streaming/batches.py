@@ -53,7 +53,15 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: i
 
 
 def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Newest complete attempt of the highest stored batch id (below ``before``)."""
+    """Newest complete attempt of the highest stored batch id (below ``before``).
+
+    A job that writes every batch finds its previous output at ``before - 1``
+    directly; the folder is listed only when that batch is missing.
+    """
+    if before is not None and before > 0:
+        found = latest_attempt(spark, batch_root(root, before - 1))
+        if found is not None:
+            return found
     paths = batch_paths(spark, root, before)
     return paths[-1] if paths else None
 
