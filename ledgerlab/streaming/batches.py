@@ -21,22 +21,32 @@ def batch_root(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
 
 
+def batch_id_of(attempt_path: str) -> int:
+    """Batch id of an attempt folder ``.../batch=<id>/attempt=...``."""
+    folder = attempt_path.rstrip("/").rsplit("/", 2)[-2]
+    return int(folder[len(BATCH_PREFIX):])
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=()) -> str:
     path = new_attempt(batch_root(root, batch_id))
     save_dataset(df, path, partition_by)
     return path
 
 
-def batch_paths(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """Newest complete attempt of every stored batch (optionally only ids below ``before``)."""
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the stored batches (complete or not), ascending."""
     fs, jpath = filesystem(spark, root)
     if not fs.exists(jpath):
         return []
-    ids = sorted(int(st.getPath().getName()[len(BATCH_PREFIX):]) for st in fs.listStatus(jpath)
-                 if st.isDirectory() and st.getPath().getName().startswith(BATCH_PREFIX))
+    return sorted(int(st.getPath().getName()[len(BATCH_PREFIX):]) for st in fs.listStatus(jpath)
+                  if st.isDirectory() and st.getPath().getName().startswith(BATCH_PREFIX))
+
+
+def batch_paths(spark: SparkSession, root: str, before: int | None = None, after: int | None = None) -> list[str]:
+    """Newest complete attempt of every stored batch with ``after < id < before``."""
     found = []
-    for batch_id in ids:
-        if before is not None and batch_id >= before:
+    for batch_id in batch_ids(spark, root):
+        if (before is not None and batch_id >= before) or (after is not None and batch_id <= after):
             continue
         attempt = latest_attempt(spark, batch_root(root, batch_id))
         if attempt is not None:
@@ -44,9 +54,10 @@ def batch_paths(spark: SparkSession, root: str, before: int | None = None) -> li
     return found
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All stored batches as one DataFrame (empty with ``schema`` when there are none)."""
-    paths = batch_paths(spark, root, before)
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None,
+                 after: int | None = None) -> DataFrame:
+    """Stored batches as one DataFrame (empty with ``schema`` when there are none)."""
+    paths = batch_paths(spark, root, before, after)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

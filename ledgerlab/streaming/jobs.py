@@ -42,7 +42,14 @@ from ledgerlab.operators.validation import invalid_lines, is_late, line_checks
 from ledgerlab.session import work_dir
 from ledgerlab.sources.datasets import job_table
 from ledgerlab.sources.tables import LABEL_DECISIONS, LEDGER_LINES, check_schema
-from ledgerlab.streaming.batches import latest_batch, read_batches, run_until_caught_up, write_batch
+from ledgerlab.streaming.batches import (
+    batch_id_of,
+    batch_ids,
+    latest_batch,
+    read_batches,
+    run_until_caught_up,
+    write_batch,
+)
 
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
@@ -66,7 +73,12 @@ def _checkpointed(stream: DataFrame, root: str, handler):
 
 def current_table_upsert(spark: SparkSession, feed_path: str, root: str | None = None,
                          max_files_per_trigger: int = 1) -> DataFrame:
-    """Merge each feed batch into the current transaction table; return the table."""
+    """Merge each feed batch into the stored current transaction table; return the table.
+
+    Each micro-batch stores its newest line per transaction as that batch's
+    changes; once the stream has caught up, the stored table and the changes
+    after it are merged into a new version of the table.
+    """
     root = root or stream_root(spark, "current_table", feed_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +86,30 @@ def current_table_upsert(spark: SparkSession, feed_path: str, root: str | None =
 
     run_until_caught_up(_checkpointed(read_stream(spark, feed_path, LEDGER_LINES, max_files_per_trigger),
                                       root, upsert))
-    return current_lines(read_batches(spark, root + "/changes", LEDGER_LINES))
+    return merge_changes(spark, root + "/table", root + "/changes", LEDGER_LINES)
+
+
+def merge_changes(spark: SparkSession, table_root: str, changes_root: str, schema: T.StructType) -> DataFrame:
+    """Fold stored per-batch changes into a versioned table keyed by ``tx_id``.
+
+    Table versions are ``<table_root>/batch=<last batch merged>/attempt=...``.
+    The newest version is read with the changes of later batches, the newest
+    line per transaction is kept (a smaller ``load_id`` never replaces a larger
+    one, and a repeated line changes nothing), and the result is written as the
+    version of the last batch merged.  With no new changes the newest version
+    is returned as it is.
+    """
+    newest = latest_batch(spark, table_root)
+    through = batch_id_of(newest) if newest else None
+    table = spark.read.schema(schema).parquet(newest) if newest else spark.createDataFrame([], schema)
+    pending = batch_ids(spark, changes_root)
+    newer = [b for b in pending if through is None or b > through]
+    if not newer:
+        return table
+    changes = read_batches(spark, changes_root, schema, after=through)
+    merged = current_lines(table.unionByName(changes))
+    write_batch(merged, table_root, newer[-1])
+    return spark.read.schema(schema).parquet(latest_batch(spark, table_root)).select(*schema.fieldNames())
 
 
 # -- monthly report with retractions -----------------------------------------------------------
