@@ -65,3 +65,12 @@ def test_retarget_keeps_hidden_layer(spark, sf001, trained):
     kept = layers[1].weights
     assert np.array_equal(new[:kept], weights[:kept])
     assert len(new) == kept + base.getLayers()[1] * 3 + 3
+
+
+def test_retrain_with_corrections_reaches_its_bar(spark, sf001, trained):
+    rows = {r.epoch: r for r in model.retrain_with_corrections(spark, sf001).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5]
+    assert rows[5].weighted_f1 >= 0.85
+    pool = brute.read(sf001, brute.CURRENT_SQL)
+    labelled = pool[pool["rule_based_label"].notna() & (pool["rule_based_label"] != "Other")]
+    assert rows[5].examples >= -(-len(labelled) // 10)
