@@ -37,15 +37,21 @@ def get_session(app_name: str = "ledgerlab", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs write their tables and lineage checkpoints below it, so on a cluster it
-    must be a shared file system.  When it is unset in local mode a fresh
-    temporary folder is made and registered; on a cluster that is an error.
+    Jobs write their tables, extracts, models and lineage checkpoints below
+    it, so on a cluster it must be a shared file system.  The configured value
+    is used (not the per-context subfolder Spark adds for RDD checkpoints), so
+    a later session finds what an earlier one stored.  When nothing is
+    configured in local mode a fresh temporary folder is made and registered;
+    on a cluster that is an error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
