@@ -74,3 +74,17 @@ def test_retrain_with_corrections_reaches_its_bar(spark, sf001, trained):
     pool = brute.read(sf001, brute.CURRENT_SQL)
     labelled = pool[pool["rule_based_label"].notna() & (pool["rule_based_label"] != "Other")]
     assert rows[5].examples >= -(-len(labelled) // 10)
+
+
+def test_training_resumes_after_a_stop(spark, sf0001, tmp_path):
+    from dataclasses import replace
+
+    root = str(tmp_path / "classifier")
+    short = replace(model.SETTINGS, epochs=2, iterations_per_epoch=3)
+    model.classifier_training_run(spark, sf0001, root=root, settings=short).collect()
+    kept = [epoch_checkpoint(spark, root, e) for e in (1, 2)]
+    full = replace(short, epochs=5)
+    rows = model.classifier_training_run(spark, sf0001, root=root, settings=full).collect()
+    assert sorted(r.epoch for r in rows) == [1, 2, 3, 4, 5]
+    assert [epoch_checkpoint(spark, root, e) for e in (1, 2)] == kept
+    assert all(epoch_checkpoint(spark, root, e) is not None for e in (3, 4, 5))
