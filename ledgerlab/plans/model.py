@@ -7,6 +7,8 @@ same checkpoints instead of starting over.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,15 @@ from ledgerlab.sources.tables import read_wordpiece_vocab
 SETTINGS = TrainingSettings()
 
 
-def model_root(spark: SparkSession, data_dir: str, name: str = "classifier") -> str:
-    return f"{work_dir(spark)}/models/{name}-{source_key(data_dir)}"
+def model_root(spark: SparkSession, data_dir: str, name: str = "classifier",
+               settings: TrainingSettings = SETTINGS) -> str:
+    """Folder of a training run, keyed by its name, source folder and settings.
+
+    Running again with the same key resumes (or reuses) the run; changed
+    settings start a run of their own instead of resuming a different one.
+    """
+    fingerprint = hashlib.sha1(repr(settings).encode()).hexdigest()[:8]
+    return f"{work_dir(spark)}/models/{name}-{source_key(data_dir)}-{fingerprint}"
 
 
 def _dictionary_labels(dictionary: DataFrame) -> list[str]:
@@ -68,7 +77,7 @@ def _train_on_pool(spark: SparkSession, data_dir: str, pool: DataFrame, root: st
 def ensure_trained(spark: SparkSession, data_dir: str, settings: TrainingSettings = SETTINGS,
                    root: str | None = None) -> str:
     """Train the classifier unless all its epochs are already checkpointed; return its folder."""
-    root = root or model_root(spark, data_dir)
+    root = root or model_root(spark, data_dir, settings=settings)
     if last_complete_epoch(spark, root, settings.epochs) < settings.epochs:
         _train_on_pool(spark, data_dir, labelled_extract_cache(spark, data_dir), root, settings)
     return root
@@ -178,7 +187,7 @@ def retrain_with_corrections(spark: SparkSession, data_dir: str, run_id: int = D
     old_root = ensure_trained(spark, data_dir, settings)
     merged = corrections_writeback_merge(spark, data_dir, run_id)
     stored_pool = job_table(spark, "corrected_labelled_pool", as_examples(labelled_pool(merged)))
-    root = model_root(spark, data_dir, f"classifier-corrected-{run_id}")
+    root = model_root(spark, data_dir, f"classifier-corrected-{run_id}", settings)
     if last_complete_epoch(spark, root, settings.epochs) < settings.epochs:
         _train_on_pool(spark, data_dir, stored_pool, root, settings, base_root=old_root)
     metrics = epoch_metrics(spark, root, settings.epochs)
