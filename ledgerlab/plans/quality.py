@@ -113,3 +113,29 @@ def description_majority_suggest(spark: SparkSession, data_dir: str,
     others = _pool_texts(unlabelled_pool(cur, sentinel=sentinel)).select("tx_id", "text_norm")
     return others.join(per_text, "text_norm").select("tx_id", "text_norm", "suggested_label", "support",
                                                      "agreement")
+
+
+def uncovered_descriptions(spark: SparkSession, data_dir: str, top: int = 50,
+                           sentinel: str = UNLABELLED) -> DataFrame:
+    """The ``top`` normalized descriptions the rules most often leave as 'Other'.
+
+    Ranked by current 'Other' lines with the text (ties by text in code-point
+    order), with their spend and their share of the unlabelled pool; the
+    texts where a new rule would label the most lines.  The ranking is a
+    global top-k: each partition keeps its best ``top`` texts before the
+    final merge, so no task sees more than that many rows per partition.
+    """
+    cur = current_ledger(spark, data_dir, ("description", "amount", "rule_based_label"))
+    others = unlabelled_pool(cur, sentinel=sentinel)
+    texts = (others.select(normalized_text("description").alias("text_norm"), "amount")
+             .where(F.col("text_norm").isNotNull() & (F.col("text_norm") != "")))
+    a = F.col("amount")
+    per_text = texts.groupBy("text_norm").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(-F.sum(F.when(a < 0, a)), F.lit(0)).cast("decimal(28,2)").alias("spend"))
+    best = per_text.orderBy(F.col("lines").desc(), F.col("text_norm").asc()).limit(top)
+    pool_size = others.count()
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.col("lines").desc(),
+                                                                        F.col("text_norm").asc())))
+    return ranked.select(F.col("rank").cast("int"), "text_norm", "lines", "spend",
+                         (F.col("lines") / F.lit(max(pool_size, 1))).cast("double").alias("share_of_other"))

@@ -137,3 +137,19 @@ def test_approx_quantiles_rank_within_one_percent(spark, folder, current):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, s in enumerate(spends) if s == value]
             assert min(abs(r - target) for r in ranks) <= slack
+
+
+def test_uncovered_descriptions(spark, folder, current):
+    others = current[(current["label"] == "Other")]
+    texts = others[others["text_norm"].notna() & (others["text_norm"] != "")]
+    rows = []
+    for text, g in texts.groupby("text_norm"):
+        spend = -sum(float(a) for a in g["amount"] if a is not None and not (isinstance(a, float) and math.isnan(a))
+                     and a < 0)
+        rows.append((text, len(g), round(spend, 2) + 0.0))
+    rows.sort(key=lambda t: (-t[1], t[0].encode("utf-8")))
+    want = [(i + 1, t, n, s, n / len(others)) for i, (t, n, s) in enumerate(rows[:50])]
+    got = [(r.rank, r.text_norm, r.lines, float(r.spend), r.share_of_other)
+           for r in quality.uncovered_descriptions(spark, folder).orderBy("rank").collect()]
+    assert [g[:4] for g in got] == [w[:4] for w in want]
+    assert [g[4] for g in got] == pytest.approx([w[4] for w in want])
