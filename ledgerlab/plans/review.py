@@ -54,10 +54,14 @@ class ReviewInputs:
 
 
 def review_inputs(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,
-                  current: DataFrame | None = None) -> ReviewInputs:
-    """Current lines, the run's review universe and its valid decisions."""
+                  current: DataFrame | None = None,
+                  columns: tuple[str, ...] = ("description", "rule_based_label")) -> ReviewInputs:
+    """Current lines, the run's review universe and its valid decisions.
+
+    Only ``columns`` of the current lines are read unless ``current`` is given.
+    """
     if current is None:
-        current = current_lines(read_ledger_lines(spark, data_dir))
+        current = current_lines(read_ledger_lines(spark, data_dir), columns)
     runs = read_model_runs(spark, data_dir)
     suggestions = run_suggestions(read_scorer_outputs(spark, data_dir), runs, run_id)
     universe = review_universe(current, suggestions)
@@ -108,7 +112,7 @@ def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_decisions(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,
                       output_root: str | None = None) -> DataFrame:
     """Decisions that cannot be applied for the run, with reasons (written as a quarantine)."""
-    inputs = review_inputs(spark, data_dir, run_id)
+    inputs = review_inputs(spark, data_dir, run_id, columns=("rule_based_label",))
     reasons = decision_reasons(inputs.decisions, inputs.current, inputs.universe, inputs.runs, run_id)
     return job_table(spark, "invalid_decisions", reasons.where(F.size("reasons") > 0), root=output_root)
 
@@ -143,7 +147,7 @@ def review_queue(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_I
 def low_confidence_queue(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,
                          threshold: float = 0.5) -> DataFrame:
     """The run's 'Other' suggestions below ``threshold``, least certain first."""
-    inputs = review_inputs(spark, data_dir, run_id)
+    inputs = review_inputs(spark, data_dir, run_id, columns=("rule_based_label",))
     unsure = (inputs.universe.where(F.col("score") < F.lit(threshold))
               .select("tx_id", "suggested_label", "score",
                       (F.col("score") - second_probability("logits")).alias("margin")))
@@ -193,7 +197,8 @@ def relabel_yield_by_month(spark: SparkSession, data_dir: str, run_id: int = DEF
 
 def suggestion_acceptance_rate(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
     """Per suggested label: decided rows, how many kept the suggestion, and the keep share."""
-    applied = applied_reviews(review_inputs(spark, data_dir, run_id)).where(F.col("decided"))
+    applied = applied_reviews(review_inputs(spark, data_dir, run_id, columns=("rule_based_label",))).where(
+        F.col("decided"))
     out = applied.groupBy("suggested_label").agg(
         F.count(F.lit(1)).alias("decided"),
         F.count_if(F.col("label_string") == F.col("suggested_label")).alias("kept"))
@@ -210,7 +215,8 @@ def review_audit_sample(spark: SparkSession, data_dir: str, run_id: int = DEFAUL
     partial top-k before the shuffle, so a very active reviewer costs no more
     than ``per_reviewer`` rows per partition.
     """
-    applied = applied_reviews(review_inputs(spark, data_dir, run_id)).where(F.col("decided"))
+    applied = applied_reviews(review_inputs(spark, data_dir, run_id, columns=("rule_based_label",))).where(
+        F.col("decided"))
     order = Window.partitionBy("reviewer_id").orderBy(shuffle_key(seed), F.col("tx_id"))
     ranked = applied.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_reviewer)
     return ranked.select("reviewer_id", F.col("rank").cast("int"), "tx_id", "label_string", "suggested_label",
