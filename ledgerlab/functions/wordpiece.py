@@ -69,10 +69,10 @@ class Vocabulary:
 
 def load_vocabulary(vocab: DataFrame, max_pieces: int = MAX_VOCAB_PIECES) -> Vocabulary:
     """Collect a ``(piece_id, piece)`` table after checking its size and ids."""
-    n = vocab.count()
-    if n > max_pieces:
-        raise ValueError(f"vocabulary has {n} pieces, more than the limit of {max_pieces}")
-    rows = sorted((r.piece_id, r.piece) for r in vocab.select("piece_id", "piece").collect())
+    fetched = vocab.select("piece_id", "piece").limit(max_pieces + 1).collect()
+    if len(fetched) > max_pieces:
+        raise ValueError(f"vocabulary has more pieces than the limit of {max_pieces}")
+    rows = sorted((r.piece_id, r.piece) for r in fetched)
     if [i for i, _ in rows] != list(range(len(rows))):
         raise ValueError("vocabulary ids must run 0..n-1 without gaps")
     pieces = tuple(p for _, p in rows)

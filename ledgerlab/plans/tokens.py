@@ -66,10 +66,10 @@ def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     The registry is a handful of rows: each run becomes one conditional count
     in a single pass over the pool, and the per-run columns are unpivoted.
     """
-    runs = read_model_runs(spark, data_dir).select("run_id", "max_length")
-    if runs.count() > MAX_RUNS:
+    runs = read_model_runs(spark, data_dir).select("run_id", "max_length").limit(MAX_RUNS + 1).collect()
+    if len(runs) > MAX_RUNS:
         raise ValueError(f"more than {MAX_RUNS} model runs")
-    limits = [(r.run_id, r.max_length) for r in runs.collect()]
+    limits = [(r.run_id, r.max_length) for r in runs]
     wp = wordpiece(spark, data_dir)
     pool = labelled_pool(_current(spark, data_dir)).select(
         F.col("rule_based_label").alias("label_string"), F.size(wp.tokens("description").ids).alias("n"))
