@@ -39,6 +39,8 @@ from ledgerlab.sources.datasets import latest_attempt, load_dataset, new_attempt
 
 @dataclass(frozen=True)
 class TrainingSettings:
+    """Network size, epochs and optimizer budget of one training run."""
+
     epochs: int = 5
     hidden: int = 32
     iterations_per_epoch: int = 15
@@ -69,6 +71,7 @@ def featurize(df: DataFrame, wp: WordPiece, text: str = "text", max_length: int
 
 def layer_sizes(vocabulary: Vocabulary, n_classes: int, hidden: int,
                 hashed_features: int | None = None) -> list[int]:
+    """Input, hidden and output sizes of the perceptron."""
     return [hashed_features or vocabulary.size, hidden, n_classes]
 
 
@@ -104,6 +107,7 @@ def held_out_metrics(model: MultilayerPerceptronClassificationModel, test: DataF
 
 
 def epoch_root(root: str, epoch: int) -> str:
+    """Folder holding the checkpoint attempts of one epoch."""
     return f"{root.rstrip('/')}/epoch={epoch:04d}"
 
 
@@ -172,6 +176,7 @@ def epoch_metrics(spark: SparkSession, root: str, epochs: int) -> DataFrame:
 
 
 def load_epoch_model(spark: SparkSession, root: str, epoch: int) -> MultilayerPerceptronClassificationModel:
+    """The network stored in the newest complete checkpoint of ``epoch``."""
     found = epoch_checkpoint(spark, root, epoch)
     if found is None:
         raise FileNotFoundError(f"no complete checkpoint of epoch {epoch} under {root}")
@@ -179,4 +184,5 @@ def load_epoch_model(spark: SparkSession, root: str, epoch: int) -> MultilayerPe
 
 
 def load_epoch_dictionary(spark: SparkSession, root: str, epoch: int) -> DataFrame:
+    """The label dictionary stored with the checkpoint of ``epoch``."""
     return load_dataset(spark, epoch_checkpoint(spark, root, epoch) + "/dictionary")

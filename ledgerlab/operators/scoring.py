@@ -24,6 +24,7 @@ def distinct_outputs(outputs: DataFrame, columns=("run_id", "epoch", "tx_id", "s
 
 
 def has_logits() -> F.Column:
+    """Logits present and not empty."""
     return F.col("logits").isNotNull() & (F.size("logits") > 0)
 
 

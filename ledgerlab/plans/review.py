@@ -73,6 +73,7 @@ APPLIED_COLUMNS = ("tx_id", "text", "suggested_label", "score", "label_string",
 
 
 def applied_reviews(inputs: ReviewInputs) -> DataFrame:
+    """Universe rows with the applied decision; the description is renamed ``text``."""
     return apply_decisions(inputs.universe, inputs.valid).withColumnRenamed("description", "text")
 
 

@@ -26,6 +26,7 @@ def source_key(data_dir: str) -> str:
 
 
 def extract_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a named extract of the tables in ``data_dir``."""
     return f"{work_dir(spark)}/extracts/{name}-{source_key(data_dir)}"
 
 

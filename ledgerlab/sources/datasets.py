@@ -18,12 +18,14 @@ ATTEMPT_PREFIX = "attempt="
 
 
 def filesystem(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
@@ -49,11 +51,13 @@ def complete_attempts(spark: SparkSession, root: str, marker: str = "") -> list[
 
 
 def latest_attempt(spark: SparkSession, root: str, marker: str = "") -> str | None:
+    """Newest complete attempt under ``root``, or None."""
     found = complete_attempts(spark, root, marker)
     return found[-1] if found else None
 
 
 def new_attempt(root: str) -> str:
+    """A fresh, sortable attempt folder name under ``root``."""
     return f"{root.rstrip('/')}/{ATTEMPT_PREFIX}{run_token()}"
 
 

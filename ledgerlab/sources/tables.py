@@ -91,6 +91,7 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -124,20 +125,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def read_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction lines as delivered, copies and versions included."""
     return read_table(spark, data_dir, "ledger_lines")
 
 
 def read_label_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewers' decision log."""
     return read_table(spark, data_dir, "label_decisions")
 
 
 def read_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry of trained classifiers."""
     return read_table(spark, data_dir, "model_runs")
 
 
 def read_scorer_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored logits per run, epoch and transaction."""
     return read_table(spark, data_dir, "scorer_outputs")
 
 
 def read_wordpiece_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subword vocabulary."""
     return read_table(spark, data_dir, "wordpiece_vocab")

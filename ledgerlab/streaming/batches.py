@@ -18,6 +18,7 @@ BATCH_PREFIX = "batch="
 
 
 def batch_root(root: str, batch_id: int) -> str:
+    """Folder holding the attempts of one micro-batch."""
     return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
 
 
@@ -28,6 +29,7 @@ def batch_id_of(attempt_path: str) -> int:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=()) -> str:
+    """Write a micro-batch's rows as a new attempt of that batch; return its folder."""
     path = new_attempt(batch_root(root, batch_id))
     save_dataset(df, path, partition_by)
     return path

@@ -53,6 +53,7 @@ from ledgerlab.streaming.batches import (
 
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
+    """Folder of a streaming job's checkpoint and outputs, keyed by its source."""
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/streams/{job}-{key}"
 
