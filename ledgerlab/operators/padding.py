@@ -1,15 +1,21 @@
 """Right-padding of id arrays to a common width per group, with attention masks.
 
 The width of a group is the longest array in it, computed by an aggregation
-and joined back (one row per group), so it never depends on how rows are
-batched or partitioned.  With no group the whole table shares one width,
-collected as a single scalar.  Callers that compute the ids with an expensive
-function should checkpoint them first, so the widths and the padded rows come
-from one computation.
+(one row per group), so it never depends on how rows are batched or
+partitioned.  The per-group widths are broadcast when their count is within a
+checked bound and joined as a table otherwise.
+
+Padding can multiply the size of a row many times (a short text padded to
+512 ids), after the partition count was chosen for the unpadded rows.  The
+rows are therefore redistributed first into enough partitions for the padded
+size (about ``target_partition_bytes`` each).  Callers that compute the ids
+with an expensive function should checkpoint them first, so the widths and
+the padded rows come from one computation.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,16 +24,30 @@ from pyspark.sql import functions as F
 from ledgerlab.functions.wordpiece import attention_mask, pad_to
 
 
+# Group widths up to this many rows are broadcast to the padding tasks.
+MAX_BROADCAST_GROUPS = 100_000
+
+# Bytes per padded array element: one int id plus one int mask value.
+PADDED_ELEMENT_BYTES = 8
+
+
 def pad_sequences(df: DataFrame, ids: str = "input_ids", by: Sequence[str] = (), pad_id: int = 0,
-                  mask: str = "attention_mask") -> DataFrame:
+                  mask: str = "attention_mask", target_partition_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Replace ``ids`` by its padded form and add ``mask`` (1 real, 0 padding)."""
-    if by:
-        widths = df.groupBy(*by).agg(F.max(F.size(ids)).alias("_width"))
-        sized = df.join(widths, list(by))
-        width = F.col("_width")
+    stats = df.groupBy(*by).agg(F.max(F.size(ids)).alias("_width"), F.count(F.lit(1)).alias("_rows"))
+    spark = df.sparkSession
+    padded_bytes = stats.agg(F.sum(F.col("_width") * F.col("_rows"))).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism,
+                math.ceil(padded_bytes * PADDED_ELEMENT_BYTES / target_partition_bytes))
+    spread = df.repartition(parts)
+    if not by:
+        sized = spread
+        width = F.lit(stats.first()["_width"] or 0)
     else:
-        sized = df
-        width = F.lit(df.agg(F.max(F.size(ids))).first()[0] or 0)
+        groups = stats.select(*by, "_width")
+        small = groups.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
+        sized = spread.join(F.broadcast(groups) if small else groups, list(by))
+        width = F.col("_width")
     columns = [c for c in df.columns if c != ids]
     out = sized.select(*columns, pad_to(ids, width, pad_id).alias(ids), attention_mask(ids, width).alias(mask))
     return out.select(*df.columns, mask)

@@ -41,10 +41,15 @@ def valid_for_run() -> F.Column:
 
 
 def last_epoch_rows(outputs: DataFrame, split: str) -> DataFrame:
-    """Rows of ``split`` at each run's largest epoch having rows of that split."""
+    """Rows of ``split`` at each run's largest epoch having rows of that split.
+
+    The per-run table has one row per run, bounded like the run registry, and
+    is broadcast: shuffling the outputs by run id would put each run's rows
+    in a single task.
+    """
     rows = outputs.where(F.col("split") == split)
     last = rows.groupBy("run_id").agg(F.max("epoch").alias("_last_epoch"))
-    return (rows.join(last, "run_id")
+    return (rows.join(F.broadcast(last), "run_id")
             .where(F.col("epoch") == F.col("_last_epoch"))
             .drop("_last_epoch"))
 
