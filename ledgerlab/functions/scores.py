@@ -69,3 +69,8 @@ def encode_label(labels, label) -> Column:
     """0-based position of ``label`` in the list (exact match), NULL when absent."""
     pos = F.array_position(_col(labels), _col(label))
     return F.when(pos > 0, (pos - 1).cast("int"))
+
+
+def suggested_label(classification="classification") -> Column:
+    """The label field of a ``struct<label, score>`` classification."""
+    return _col(classification).getField("label")

@@ -43,6 +43,16 @@ def as_examples(pool: DataFrame, label: str = LABEL, text: str = "description")
     return pool.select("tx_id", F.col(label).alias("label_string"), F.col(text).alias("text"))
 
 
+def distinct_labels(pool: DataFrame, label: str = "label_string") -> DataFrame:
+    """The labels present in a pool, one row each (compared exactly)."""
+    return pool.select(F.col(label).alias("label_string")).distinct()
+
+
+def class_count(dictionary: DataFrame) -> int:
+    """Number of classes of a label dictionary."""
+    return dictionary.count()
+
+
 def label_dictionary(pool: DataFrame, label: str = "label_string", key: str = "tx_id") -> DataFrame:
     """Class ids 0..N-1 in order of each label's first appearance (smallest key).
 

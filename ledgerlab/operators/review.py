@@ -110,3 +110,14 @@ def merge_corrections(table: DataFrame, applied: DataFrame) -> DataFrame:
                               F.when(from_review, F.col("_reviewed_label")).otherwise(F.col("rule_based_label")))
             .withColumn("label_source", F.when(from_review, F.lit("review")).otherwise(F.lit("rule")))
             .drop("_reviewed_label"))
+
+
+def queue_page(queue: DataFrame, after_tx_id: int | None = None, size: int = 50) -> DataFrame:
+    """One page of a review queue: the next ``size`` rows after ``after_tx_id`` in tx order.
+
+    The page size is the point of this operator; Spark takes the first rows
+    of each partition before merging, so a page never sorts the whole queue
+    in one task.
+    """
+    rows = queue if after_tx_id is None else queue.where(F.col("tx_id") > F.lit(after_tx_id))
+    return rows.orderBy("tx_id").limit(size)

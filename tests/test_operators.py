@@ -212,3 +212,19 @@ def test_pad_sequences_per_group_and_whole_table(spark):
     assert per_group == {1: ([2, 5, 3], [1, 1, 1]), 2: ([2, 3, 0], [1, 1, 0]), 3: ([2, 9, 9, 9, 3], [1] * 5)}
     whole = {r.tx_id: list(r.input_ids) for r in pad_sequences(df.repartition(3)).collect()}
     assert whole[2] == [2, 3, 0, 0, 0] and all(len(v) == 5 for v in whole.values())
+
+
+def test_labels_classes_suggestion_and_queue_page(spark, edge):
+    from ledgerlab.functions.scores import suggested_label
+    from ledgerlab.operators.pools import class_count, distinct_labels
+    from ledgerlab.operators.review import queue_page
+
+    pool = labelled_pool(edge).select("tx_id", F.col("rule_based_label").alias("label_string"))
+    assert sorted(r.label_string for r in distinct_labels(pool).collect()) == [
+        "Cafe", "Fuel", "Groceries", "Utilities", "other"]
+    assert class_count(label_dictionary(pool)) == 5
+    scored = spark.createDataFrame([(1, ("Cafe", 0.7))], "tx_id long, classification struct<label:string,score:double>")
+    assert scored.select(suggested_label().alias("s")).first().s == "Cafe"
+    queue = spark.createDataFrame([(i,) for i in range(1, 101)], "tx_id long").repartition(4)
+    assert [r.tx_id for r in queue_page(queue, size=3).collect()] == [1, 2, 3]
+    assert [r.tx_id for r in queue_page(queue, after_tx_id=98, size=5).collect()] == [99, 100]
