@@ -228,3 +228,14 @@ def test_labels_classes_suggestion_and_queue_page(spark, edge):
     queue = spark.createDataFrame([(i,) for i in range(1, 101)], "tx_id long").repartition(4)
     assert [r.tx_id for r in queue_page(queue, size=3).collect()] == [1, 2, 3]
     assert [r.tx_id for r in queue_page(queue, after_tx_id=98, size=5).collect()] == [99, 100]
+
+
+def test_decoding_inverts_encoding(spark, edge):
+    from ledgerlab.operators.pools import decode_labels
+
+    pool = labelled_pool(edge).select("tx_id", F.col("rule_based_label").alias("label_string"))
+    dictionary = label_dictionary(pool)
+    round_trip = decode_labels(encode_labels(pool, dictionary), dictionary, label_id="labels", out="back")
+    rows = round_trip.collect()
+    assert len(rows) == pool.count()
+    assert all(r.back == r.label_string for r in rows)
