@@ -96,20 +96,19 @@ def description_majority_suggest(spark: SparkSession, data_dir: str,
                                  sentinel: str = UNLABELLED) -> DataFrame:
     """Model-free suggestion for 'Other' lines: the majority rule label of the same text.
 
-    Pool lines are counted per (text, label), reduced to one row per text
-    (most frequent label, ties to the smallest label), then joined to the
-    unlabelled lines by text.
+    Pool lines are counted per (text, label), reduced by one aggregation to
+    one row per text (most frequent label, ties to the smallest label), then
+    joined to the unlabelled lines by text.
     """
     cur = current_ledger(spark, data_dir, ("description", "rule_based_label"))
     cells = (_pool_texts(labelled_pool(cur, sentinel=sentinel))
              .groupBy("text_norm", "rule_based_label").agg(F.count(F.lit(1)).alias("n")))
-    best = Window.partitionBy("text_norm").orderBy(F.col("n").desc(), F.col("rule_based_label").asc())
-    per_text = (cells.withColumn("_rank", F.row_number().over(best))
-                .withColumn("support", F.sum("n").over(Window.partitionBy("text_norm")))
-                .where(F.col("_rank") == 1)
-                .select("text_norm", F.col("rule_based_label").alias("suggested_label"),
+    # Most frequent label first, then the smallest label: the minimum of (-n, label).
+    best = F.min_by(F.struct("n", "rule_based_label"), F.struct(-F.col("n"), F.col("rule_based_label")))
+    per_text = (cells.groupBy("text_norm").agg(best.alias("_best"), F.sum("n").alias("support"))
+                .select("text_norm", F.col("_best.rule_based_label").alias("suggested_label"),
                         F.col("support").cast("long"),
-                        (F.col("n") / F.col("support")).cast("double").alias("agreement")))
+                        (F.col("_best.n") / F.col("support")).cast("double").alias("agreement")))
     others = _pool_texts(unlabelled_pool(cur, sentinel=sentinel)).select("tx_id", "text_norm")
     return others.join(per_text, "text_norm").select("tx_id", "text_norm", "suggested_label", "support",
                                                      "agreement")
