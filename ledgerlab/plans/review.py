@@ -126,10 +126,11 @@ def review_session_apply(spark: SparkSession, data_dir: str, run_id: int = DEFAU
     longer 'Other') are written as a dataset; all universe rows are returned.
     """
     inputs = review_inputs(spark, data_dir, run_id)
-    reasons = decision_reasons(inputs.decisions, inputs.current, inputs.universe, inputs.runs, run_id)
-    job_table(spark, "invalid_decisions", reasons.where(F.size("reasons") > 0))
     applied = job_table(spark, "review_session", applied_reviews(inputs).select(*APPLIED_COLUMNS),
                         root=output_root)
+    # The stored rows are the universe, so the quarantine does not score it again.
+    reasons = decision_reasons(inputs.decisions, inputs.current, applied, inputs.runs, run_id)
+    job_table(spark, "invalid_decisions", reasons.where(F.size("reasons") > 0))
     job_table(spark, "reviewed_rows", reviewed_rows(applied))
     return applied
 
