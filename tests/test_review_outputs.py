@@ -16,3 +16,21 @@ def test_session_writes_quarantine_and_reviewed_rows(spark, sf001):
     assert not compare_rows(quarantine, expected)
     reviewed = load_dataset(spark, latest_attempt(spark, root + "/reviewed_rows")).collect()
     assert sorted(r.tx_id for r in reviewed) == sorted(r.tx_id for r in applied if r.label_string != "Other")
+
+
+def test_scorer_quarantine_holds_every_failing_distinct_row(spark, odd):
+    from ledgerlab.plans import evaluation
+
+    counts = evaluation.score_output_validation(spark, odd).collect()
+    quarantine = load_dataset(spark, latest_attempt(spark, work_dir(spark) + "/tables/scorer_output_quarantine"))
+    rows = quarantine.collect()
+    assert all(len(r.reasons) > 0 for r in rows)
+    assert len({(r.run_id, r.epoch, r.tx_id) for r in rows}) == len(rows)
+    per_run = {}
+    for r in rows:
+        for reason in r.reasons:
+            per_run[(r.run_id, reason)] = per_run.get((r.run_id, reason), 0) + 1
+    for c in counts:
+        for reason in ("null_logits", "bad_length", "missing_tx", "epoch_out_of_range", "test_label_outside",
+                       "predict_not_other"):
+            assert getattr(c, reason) == per_run.get((c.run_id, reason), 0)
