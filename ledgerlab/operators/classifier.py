@@ -101,7 +101,9 @@ def held_out_metrics(model: MultilayerPerceptronClassificationModel, test: DataF
     """One row: test examples, weighted F1 and mean log loss of the model."""
     scored = predict(model, test).select(
         F.lit(1).alias("_all"), F.col("labels").cast("int").alias("true_class"), "pred_class",
-        (-F.log(F.element_at("probs", F.col("labels").cast("int") + 1))).alias("row_loss"))
+        # A probability that underflowed to 0 counts as the smallest positive double.
+        (-F.log(F.greatest(F.element_at("probs", F.col("labels").cast("int") + 1), F.lit(5e-324))))
+        .alias("row_loss"))
     return summary_metrics(class_tallies(scored, ["_all"]), ["_all"]).select(
         "examples", "weighted_f1", "log_loss")
 
