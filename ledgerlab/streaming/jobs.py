@@ -52,10 +52,16 @@ from ledgerlab.streaming.batches import (
 )
 
 
-def stream_root(spark: SparkSession, job: str, source: str) -> str:
-    """Folder of a streaming job's checkpoint and outputs, keyed by its source."""
+def stream_root(spark: SparkSession, job: str, source: str, *schemas: T.StructType) -> str:
+    """Folder of a streaming job's checkpoint and outputs, keyed by its source.
+
+    The schemas of the job's state and stored outputs are part of the key, so
+    a changed layout starts a fresh stream instead of failing to restore an
+    old checkpoint.
+    """
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{job}-{key}"
+    layout = hashlib.sha1("".join(sc.json() for sc in schemas).encode()).hexdigest()[:6]
+    return f"{work_dir(spark)}/streams/{job}-{key}-{layout}"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int) -> DataFrame:
@@ -80,7 +86,7 @@ def current_table_upsert(spark: SparkSession, feed_path: str, root: str | None =
     changes; once the stream has caught up, the stored table and the changes
     after it are merged into a new version of the table.
     """
-    root = root or stream_root(spark, "current_table", feed_path)
+    root = root or stream_root(spark, "current_table", feed_path, LEDGER_LINES)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(current_lines(batch), root + "/changes", batch_id)
@@ -188,7 +194,7 @@ def streaming_monthly_spend(spark: SparkSession, feed_path: str, root: str | Non
                             categories: Sequence[str] = REPORT_CATEGORIES,
                             max_files_per_trigger: int = 1) -> DataFrame:
     """Keep the monthly category report current as feed lines stream in."""
-    root = root or stream_root(spark, "monthly_spend", feed_path)
+    root = root or stream_root(spark, "monthly_spend", feed_path, VERSION_STATE, CONTRIBUTION, REPORT_STATE)
     lines = read_stream(spark, feed_path, LEDGER_LINES, max_files_per_trigger)
     label = F.col("rule_based_label")
     prepared = lines.select(
@@ -231,7 +237,7 @@ LINE_TALLY = T.StructType([
 def streaming_load_quality(spark: SparkSession, feed_path: str, root: str | None = None,
                            max_files_per_trigger: int = 1) -> DataFrame:
     """Per-load quality counts and a quarantine, kept current as lines stream in."""
-    root = root or stream_root(spark, "load_quality", feed_path)
+    root = root or stream_root(spark, "load_quality", feed_path, LINE_TALLY)
     checks = line_checks()
 
     def tally(batch: DataFrame, batch_id: int) -> None:
@@ -289,7 +295,7 @@ def streaming_decision_apply(spark: SparkSession, data_dir: str, decisions_path:
     from ledgerlab.plans.review import APPLIED_COLUMNS, review_inputs
 
     decisions_path = decisions_path or f"{data_dir.rstrip('/')}/label_decisions.parquet"
-    root = root or stream_root(spark, f"decision_apply-{run_id}", decisions_path)
+    root = root or stream_root(spark, f"decision_apply-{run_id}", decisions_path, VALID_DECISION)
     inputs = review_inputs(spark, data_dir, run_id)
     universe = job_table(spark, "review_universe", inputs.universe.drop("logits"))
     current = job_table(spark, "current_labels", inputs.current.select("tx_id", "rule_based_label"))
@@ -332,7 +338,7 @@ def streaming_suggestions(spark: SparkSession, data_dir: str, feed_path: str | N
     from ledgerlab.plans.model import SETTINGS, Scorer, ensure_trained
 
     feed_path = feed_path or f"{data_dir.rstrip('/')}/ledger_lines.parquet"
-    root = root or stream_root(spark, "suggestions", feed_path)
+    root = root or stream_root(spark, "suggestions", feed_path, SUGGESTION_ROW)
     scorer = Scorer(spark, data_dir, ensure_trained(spark, data_dir, SETTINGS), SETTINGS)
 
     def score(batch: DataFrame, batch_id: int) -> None:
