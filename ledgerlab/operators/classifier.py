@@ -37,6 +37,11 @@ from ledgerlab.operators.metrics import class_tallies, summary_metrics
 from ledgerlab.sources.datasets import latest_attempt, load_dataset, new_attempt, save_dataset
 
 
+# Version of the feature and network layout; part of a training run's key, so
+# checkpoints written with another layout are never resumed.
+MODEL_FORMAT = 1
+
+
 @dataclass(frozen=True)
 class TrainingSettings:
     """Network size, epochs and optimizer budget of one training run."""

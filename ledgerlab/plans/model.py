@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlab.constants import DEFAULT_RUN_ID
 from ledgerlab.functions.wordpiece import WordPiece, load_vocabulary
 from ledgerlab.operators.classifier import (
+    MODEL_FORMAT,
     TrainingSettings,
     epoch_metrics,
     featurize,
@@ -44,7 +45,7 @@ def model_root(spark: SparkSession, data_dir: str, name: str = "classifier",
     Running again with the same key resumes (or reuses) the run; changed
     settings start a run of their own instead of resuming a different one.
     """
-    fingerprint = hashlib.sha1(repr(settings).encode()).hexdigest()[:8]
+    fingerprint = hashlib.sha1(f"{MODEL_FORMAT}:{settings!r}".encode()).hexdigest()[:8]
     return f"{work_dir(spark)}/models/{name}-{source_key(data_dir)}-{fingerprint}"
 
 
