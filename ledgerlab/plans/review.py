@@ -23,6 +23,7 @@ from ledgerlab.operators.ranking import bounded_position, global_position
 from ledgerlab.operators.report import monthly_category_spend, report_order
 from ledgerlab.operators.review import (
     apply_decisions,
+    queue_page,
     decision_reasons,
     distinct_decisions,
     latest_decision,
@@ -135,17 +136,43 @@ def review_session_apply(spark: SparkSession, data_dir: str, run_id: int = DEFAU
     return applied
 
 
-def review_queue(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
-    """Pending review queue: scored 'Other' transactions without a valid decision, in tx order."""
+def pending_reviews(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
+    """Scored 'Other' transactions of the run without a valid decision (tx_id, description, suggestion)."""
     inputs = review_inputs(spark, data_dir, run_id)
-    pending = inputs.universe.join(inputs.valid.select("tx_id").distinct(), "tx_id", "left_anti")
+    return inputs.universe.join(inputs.valid.select("tx_id").distinct(), "tx_id", "left_anti")
+
+
+def _queue_rows(spark: SparkSession, data_dir: str, pending: DataFrame) -> DataFrame:
     wp = WordPiece(spark, load_vocabulary(read_wordpiece_vocab(spark, data_dir)))
-    rows = pending.select("tx_id", F.col("description").alias("text"),
+    return pending.select("tx_id", F.col("description").alias("text"),
                           wp.tokens("description").pieces.alias("pieces"), "suggested_label", "score")
+
+
+def review_queue(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
+    """Pending review queue: scored 'Other' transactions without a valid decision, in tx order."""
+    rows = _queue_rows(spark, data_dir, pending_reviews(spark, data_dir, run_id))
     return global_position(rows, [F.col("tx_id")]).select("position", "tx_id", "text", "pieces",
                                                             "suggested_label", "score")
 
 
+def review_queue_page(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,
+                      after_tx_id: int | None = None, size: int = 50) -> DataFrame:
+    """One page of the pending review queue: the next ``size`` rows after ``after_tx_id``.
+
+    Rows carry their queue ``position`` as in :func:`review_queue`, without
+    ranking the whole queue: the offset is a count of the pending rows before
+    the page, and only the page's rows are tokenized.
+    """
+    pending = pending_reviews(spark, data_dir, run_id).select("tx_id", "description", "suggested_label",
+                                                               "score")
+    page = queue_page(pending, after_tx_id, size)
+    before = 0 if after_tx_id is None else pending.where(F.col("tx_id") <= F.lit(after_tx_id)).count()
+    ranked = page.withColumn("position", (F.row_number().over(Window.orderBy("tx_id")) + before).cast("long"))
+    rows = _queue_rows(spark, data_dir, ranked)
+    return rows.join(ranked.select("tx_id", "position"), "tx_id").select(
+        "position", "tx_id", "text", "pieces", "suggested_label", "score")
+
+
 def low_confidence_queue(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,
                          threshold: float = 0.5) -> DataFrame:
     """The run's 'Other' suggestions below ``threshold``, least certain first."""

@@ -34,3 +34,13 @@ def test_scorer_quarantine_holds_every_failing_distinct_row(spark, odd):
         for reason in ("null_logits", "bad_length", "missing_tx", "epoch_out_of_range", "test_label_outside",
                        "predict_not_other"):
             assert getattr(c, reason) == per_run.get((c.run_id, reason), 0)
+
+
+def test_queue_pages_are_slices_of_the_queue(spark, sf001):
+    queue = [tuple(r) for r in review.review_queue(spark, sf001).orderBy("position").collect()]
+    first = [tuple(r) for r in review.review_queue_page(spark, sf001, size=7).orderBy("position").collect()]
+    assert first == queue[:7]
+    after = queue[9][1]
+    page = [tuple(r) for r in review.review_queue_page(spark, sf001, after_tx_id=after, size=5)
+            .orderBy("position").collect()]
+    assert page == queue[10:15]
