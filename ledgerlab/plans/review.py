@@ -126,11 +126,14 @@ def review_session_apply(spark: SparkSession, data_dir: str, run_id: int = DEFAU
     Invalid decisions go to a quarantine table; the relabelled rows (label no
     longer 'Other') are written as a dataset; all universe rows are returned.
     """
-    inputs = review_inputs(spark, data_dir, run_id)
+    # The current lines are stored once and read by both outputs, and the stored
+    # review rows are the universe, so the quarantine recomputes neither.
+    current = job_table(spark, "review_current_lines",
+                        current_lines(read_ledger_lines(spark, data_dir), ("description", "rule_based_label")))
+    inputs = review_inputs(spark, data_dir, run_id, current=current)
     applied = job_table(spark, "review_session", applied_reviews(inputs).select(*APPLIED_COLUMNS),
                         root=output_root)
-    # The stored rows are the universe, so the quarantine does not score it again.
-    reasons = decision_reasons(inputs.decisions, inputs.current, applied, inputs.runs, run_id)
+    reasons = decision_reasons(inputs.decisions, current, applied, inputs.runs, run_id)
     job_table(spark, "invalid_decisions", reasons.where(F.size("reasons") > 0))
     job_table(spark, "reviewed_rows", reviewed_rows(applied))
     return applied
