@@ -25,5 +25,5 @@ def store(df: DataFrame, name: str) -> DataFrame:
     Like a checkpoint this cuts the lineage, at a fraction of the size.
     """
     path = f"{work_dir(df.sparkSession)}/{name}/{run_token()}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": 9}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
