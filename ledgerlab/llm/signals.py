@@ -45,11 +45,10 @@ def count_signals(text: bytes) -> tuple[int, ...]:
             len(lines), of(UPPER), of(LOWER), of(b"0123456789"), text.count(b"!"), of(b".?:;"), text.count(b"|"), of(MARKS))
 
 
-@F.pandas_udf(", ".join(f"{name} long" for name in NAMES))
-def _signals(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([count_signals(t) for t in texts], columns=list(NAMES), dtype="int64")
-
-
 def text_signals(text: Column) -> Column:
     """A struct of the counts in ``NAMES``; a null text counts as empty."""
-    return _signals(F.coalesce(text, F.lit("")).cast("binary"))
+    @F.pandas_udf(", ".join(f"{name} long" for name in NAMES))
+    def count(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([count_signals(t) for t in texts], columns=list(NAMES), dtype="int64")
+
+    return count(F.coalesce(text, F.lit("")).cast("binary"))
