@@ -28,9 +28,6 @@ from ledgerlab.constants import CLS, PAD, SEP, UNK
 # Longest word the tokenizer tries to cut into pieces.
 MAX_WORD_CHARS = 100
 
-# Refuse to ship a vocabulary larger than this to every task.
-MAX_VOCAB_PIECES = 2_000_000
-
 TOKENS_TYPE = T.StructType([
     T.StructField("pieces", T.ArrayType(T.StringType())),
     T.StructField("ids", T.ArrayType(T.IntegerType())),
@@ -67,11 +64,9 @@ class Vocabulary:
         return self.id_of(UNK)
 
 
-def load_vocabulary(vocab: DataFrame, max_pieces: int = MAX_VOCAB_PIECES) -> Vocabulary:
-    """Collect a ``(piece_id, piece)`` table after checking its size and ids."""
-    fetched = vocab.select("piece_id", "piece").limit(max_pieces + 1).collect()
-    if len(fetched) > max_pieces:
-        raise ValueError(f"vocabulary has more pieces than the limit of {max_pieces}")
+def load_vocabulary(vocab: DataFrame) -> Vocabulary:
+    """Collect a ``(piece_id, piece)`` table after checking its ids; every tokenizing task holds it."""
+    fetched = vocab.select("piece_id", "piece").collect()
     rows = sorted((r.piece_id, r.piece) for r in fetched)
     if [i for i, _ in rows] != list(range(len(rows))):
         raise ValueError("vocabulary ids must run 0..n-1 without gaps")

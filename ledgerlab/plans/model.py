@@ -32,7 +32,7 @@ from ledgerlab.operators.sampling import train_test_split
 from ledgerlab.plans.review import corrections_writeback_merge
 from ledgerlab.plans.training_data import labelled_extract_cache, source_key, unlabelled_extract_cache
 from ledgerlab.session import reliable_checkpoint, work_dir
-from ledgerlab.sources.datasets import job_table, new_attempt, save_dataset
+from ledgerlab.sources.datasets import content_key, job_table, new_attempt, save_dataset
 from ledgerlab.sources.tables import read_wordpiece_vocab
 
 SETTINGS = TrainingSettings()
@@ -183,12 +183,13 @@ def retrain_with_corrections(spark: SparkSession, data_dir: str, run_id: int = D
     The merged transaction table is written and read back first; its
     labelled pool is split and trained on.  The old model's hidden layer is
     kept and its output layer re-drawn for the new dictionary; the new model's
-    checkpoints are stored next to the old.
+    checkpoints are stored next to the old, under a key of the pool's rows, so
+    that new decisions start a new training.
     """
     old_root = ensure_trained(spark, data_dir, settings)
     merged = corrections_writeback_merge(spark, data_dir, run_id)
     stored_pool = job_table(spark, "corrected_labelled_pool", as_examples(labelled_pool(merged)))
-    root = model_root(spark, data_dir, f"classifier-corrected-{run_id}", settings)
+    root = model_root(spark, data_dir, f"classifier-corrected-{run_id}-{content_key(stored_pool)}", settings)
     if last_complete_epoch(spark, root, settings.epochs) < settings.epochs:
         _train_on_pool(spark, data_dir, stored_pool, root, settings, base_root=old_root)
     metrics = epoch_metrics(spark, root, settings.epochs)

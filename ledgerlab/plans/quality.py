@@ -12,6 +12,7 @@ from ledgerlab.operators.pools import labelled_pool, unlabelled_pool
 from ledgerlab.operators.validation import invalid_lines as invalid_line_rows
 from ledgerlab.operators.validation import load_quality
 from ledgerlab.plans.reports import current_ledger
+from ledgerlab.session import reliable_checkpoint
 from ledgerlab.sources.datasets import job_table
 from ledgerlab.sources.tables import read_ledger_lines
 
@@ -97,18 +98,19 @@ def description_majority_suggest(spark: SparkSession, data_dir: str,
     """Model-free suggestion for 'Other' lines: the majority rule label of the same text.
 
     Pool lines are counted per (text, label), reduced by one aggregation to
-    one row per text (most frequent label, ties to the smallest label), then
-    joined to the unlabelled lines by text.
+    one row per text (most frequent label, ties to the smallest label), stored,
+    and joined to the unlabelled lines by text; being stored, a hot text's
+    lines can be spread over tasks.
     """
     cur = current_ledger(spark, data_dir, ("description", "rule_based_label"))
     cells = (_pool_texts(labelled_pool(cur, sentinel=sentinel))
              .groupBy("text_norm", "rule_based_label").agg(F.count(F.lit(1)).alias("n")))
     # Most frequent label first, then the smallest label: the minimum of (-n, label).
     best = F.min_by(F.struct("n", "rule_based_label"), F.struct(-F.col("n"), F.col("rule_based_label")))
-    per_text = (cells.groupBy("text_norm").agg(best.alias("_best"), F.sum("n").alias("support"))
-                .select("text_norm", F.col("_best.rule_based_label").alias("suggested_label"),
-                        F.col("support").cast("long"),
-                        (F.col("_best.n") / F.col("support")).cast("double").alias("agreement")))
+    per_text = reliable_checkpoint(
+        cells.groupBy("text_norm").agg(best.alias("_best"), F.sum("n").alias("support"))
+        .select("text_norm", F.col("_best.rule_based_label").alias("suggested_label"), F.col("support").cast("long"),
+                (F.col("_best.n") / F.col("support")).cast("double").alias("agreement")))
     others = _pool_texts(unlabelled_pool(cur, sentinel=sentinel)).select("tx_id", "text_norm")
     return others.join(per_text, "text_norm").select("tx_id", "text_norm", "suggested_label", "support",
                                                      "agreement")

@@ -17,9 +17,6 @@ from ledgerlab.operators.pools import labelled_pool, unlabelled_pool
 from ledgerlab.session import reliable_checkpoint
 from ledgerlab.sources.tables import read_ledger_lines, read_model_runs, read_wordpiece_vocab
 
-# Refuse to turn a run registry larger than this into per-run columns.
-MAX_RUNS = 10_000
-
 
 def wordpiece(spark: SparkSession, data_dir: str) -> WordPiece:
     """Tokenizer over the stored vocabulary."""
@@ -63,26 +60,21 @@ def padded_ids(spark: SparkSession, data_dir: str, max_length: int = DEFAULT_MAX
 def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and pool label: examples, mean and max pieces, and lines cut at the run's limit.
 
-    The registry is a handful of rows: each run becomes one conditional count
-    in a single pass over the pool, and the per-run columns are unpivoted.
+    Pool lines are counted per label and length first; the runs then meet that
+    small table, so any number of runs costs one pass over the pool.
     """
-    runs = read_model_runs(spark, data_dir).select("run_id", "max_length").limit(MAX_RUNS + 1).collect()
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} model runs")
-    limits = [(r.run_id, r.max_length) for r in runs]
+    runs = read_model_runs(spark, data_dir).select("run_id", "max_length")
     wp = wordpiece(spark, data_dir)
-    pool = labelled_pool(_current(spark, data_dir)).select(
-        F.col("rule_based_label").alias("label_string"), F.size(wp.tokens("description").ids).alias("n"))
-    per_run = [F.count_if(F.col("n") + 2 > F.lit(limit)).alias(f"_cut_{i}") for i, (_, limit) in enumerate(limits)]
-    per_label = pool.groupBy("label_string").agg(
-        F.count(F.lit(1)).alias("examples"), F.avg("n").alias("mean_pieces"), F.max("n").alias("max_pieces"),
-        *per_run)
-    cells = F.array(*[F.struct(F.lit(run_id).cast("long").alias("run_id"), F.col(f"_cut_{i}").alias("truncated"))
-                      for i, (run_id, _) in enumerate(limits)])
-    return per_label.select("label_string", "examples", "mean_pieces", "max_pieces",
-                            F.explode(cells).alias("_c")).select(
-        "_c.run_id", "label_string", "examples", F.col("mean_pieces").cast("double"),
-        F.col("max_pieces").cast("int"), F.col("_c.truncated").cast("long").alias("truncated"))
+    lengths = (labelled_pool(_current(spark, data_dir))
+               .select(F.col("rule_based_label").alias("label_string"), F.size(wp.tokens("description").ids).alias("n"))
+               .groupBy("label_string", "n").agg(F.count(F.lit(1)).alias("lines")))
+    per_label = lengths.groupBy("label_string").agg(F.collect_list(F.struct("n", "lines")).alias("_lengths"))
+    cells = runs.join(per_label, F.lit(True)).select("*", F.explode("_lengths").alias("_l"))
+    lines = F.col("_l.lines")
+    return cells.groupBy("run_id", "label_string").agg(
+        F.sum(lines).alias("examples"), (F.sum(F.col("_l.n") * lines) / F.sum(lines)).cast("double").alias("mean_pieces"),
+        F.max("_l.n").cast("int").alias("max_pieces"),
+        F.sum(F.when(F.col("_l.n") + 2 > F.col("max_length"), lines).otherwise(0)).cast("long").alias("truncated"))
 
 
 def unknown_piece_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,13 +14,13 @@ from ledgerlab.operators.padding import pad_sequences
 from ledgerlab.operators.pools import as_examples, encode_labels, label_dictionary, labelled_pool, unlabelled_pool
 from ledgerlab.operators.sampling import train_test_split as seeded_split
 from ledgerlab.session import reliable_checkpoint, work_dir
-from ledgerlab.sources.datasets import cached_dataset, load_dataset, new_attempt, save_dataset
+from ledgerlab.sources.datasets import cached_dataset, load_dataset, location_key, new_attempt, save_dataset
 from ledgerlab.sources.tables import read_ledger_lines, read_wordpiece_vocab
 
 
 def source_key(data_dir: str) -> str:
     """Short stable name of a source folder, used to key extracts by their source."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return location_key(data_dir)
 
 
 def extract_root(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -94,8 +92,10 @@ def split_text_overlap(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
         rows = split.where(F.col("split") == part).withColumn("text_norm", normalized_text("text"))
         return rows.where(F.col("text_norm").isNotNull() & (F.col("text_norm") != ""))
 
-    train = (normalized("train").groupBy("text_norm")
-             .agg(F.count(F.lit(1)).alias("train_matches"), F.collect_set("label_string").alias("_labels")))
+    # Stored before the join, so that the rows of one hot text can be spread over tasks.
+    train = reliable_checkpoint(
+        normalized("train").groupBy("text_norm")
+        .agg(F.count(F.lit(1)).alias("train_matches"), F.collect_set("label_string").alias("_labels")))
     test = normalized("test").select("tx_id", "text_norm", "label_string")
     return test.join(train, "text_norm").select(
         "tx_id", "text_norm", "train_matches",

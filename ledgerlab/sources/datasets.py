@@ -8,15 +8,35 @@ never has to be deleted, and a refresh is a new attempt next to the old ones.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlab.session import run_token, work_dir
 
 ATTEMPT_PREFIX = "attempt="
 
 
+def location_key(path: str) -> str:
+    """Short stable name of a folder, to key what was built from it.
+
+    A URI is taken as it is; only a plain local path depends on where the
+    process runs.
+    """
+    whole = path if ":/" in path else os.path.abspath(path)
+    return hashlib.sha1(whole.rstrip("/").encode()).hexdigest()[:12]
+
+
+def content_key(df: DataFrame) -> str:
+    """Short name of a table's rows, whatever their order: equal rows, equal name."""
+    whole = F.xxhash64(*df.columns)
+    n, mixed, total = df.agg(F.count(F.lit(1)), F.bit_xor(whole), F.sum(whole.cast("decimal(20,0)"))).first()
+    return hashlib.sha1(f"{n}:{mixed}:{total}".encode()).hexdigest()[:12]
+
+
 def filesystem(spark: SparkSession, path: str):
     """Hadoop file system and path object for ``path`` (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm

@@ -25,7 +25,6 @@ processes new input.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -40,7 +39,7 @@ from ledgerlab.operators.current import current_lines
 from ledgerlab.operators.review import apply_decisions, decision_reasons, valid_decisions
 from ledgerlab.operators.validation import invalid_lines, is_late, line_checks
 from ledgerlab.session import work_dir
-from ledgerlab.sources.datasets import job_table
+from ledgerlab.sources.datasets import job_table, location_key
 from ledgerlab.sources.tables import LABEL_DECISIONS, LEDGER_LINES, check_schema
 from ledgerlab.streaming.batches import (
     batch_id_of,
@@ -52,6 +51,10 @@ from ledgerlab.streaming.batches import (
 )
 
 
+# Feed files taken into one batch: enough to keep a cluster busy, few enough to restart cheaply.
+FILES_PER_BATCH = 1000
+
+
 def stream_root(spark: SparkSession, job: str, source: str, *schemas: T.StructType) -> str:
     """Folder of a streaming job's checkpoint and outputs, keyed by its source.
 
@@ -59,7 +62,7 @@ def stream_root(spark: SparkSession, job: str, source: str, *schemas: T.StructTy
     a changed layout starts a fresh stream instead of failing to restore an
     old checkpoint.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    key = location_key(source)
     layout = hashlib.sha1("".join(sc.json() for sc in schemas).encode()).hexdigest()[:6]
     return f"{work_dir(spark)}/streams/{job}-{key}-{layout}"
 
@@ -79,7 +82,7 @@ def _checkpointed(stream: DataFrame, root: str, handler):
 # -- current table ---------------------------------------------------------------------------
 
 def current_table_upsert(spark: SparkSession, feed_path: str, root: str | None = None,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Merge each feed batch into the stored current transaction table; return the table.
 
     Each micro-batch stores its newest line per transaction as that batch's
@@ -192,7 +195,7 @@ def report_from_state(report: DataFrame) -> DataFrame:
 
 def streaming_monthly_spend(spark: SparkSession, feed_path: str, root: str | None = None,
                             categories: Sequence[str] = REPORT_CATEGORIES,
-                            max_files_per_trigger: int = 1) -> DataFrame:
+                            max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the monthly category report current as feed lines stream in."""
     root = root or stream_root(spark, "monthly_spend", feed_path, VERSION_STATE, CONTRIBUTION, REPORT_STATE)
     lines = read_stream(spark, feed_path, LEDGER_LINES, max_files_per_trigger)
@@ -235,7 +238,7 @@ LINE_TALLY = T.StructType([
 
 
 def streaming_load_quality(spark: SparkSession, feed_path: str, root: str | None = None,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Per-load quality counts and a quarantine, kept current as lines stream in."""
     root = root or stream_root(spark, "load_quality", feed_path, LINE_TALLY)
     checks = line_checks()
@@ -284,7 +287,7 @@ VALID_DECISION = T.StructType([
 
 def streaming_decision_apply(spark: SparkSession, data_dir: str, decisions_path: str | None = None,
                              run_id: int = DEFAULT_RUN_ID, root: str | None = None,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Apply reviewer decisions to the run's scored 'Other' transactions as they are logged.
 
     The review universe (static tables) is computed and stored once; each
@@ -327,7 +330,7 @@ SUGGESTION_ROW = T.StructType([
 
 def streaming_suggestions(spark: SparkSession, data_dir: str, feed_path: str | None = None,
                           root: str | None = None, sentinel: str = UNLABELLED,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Score new and restated 'Other' transactions with the trained model as lines stream in.
 
     The model is the final checkpoint of the classifier trained on

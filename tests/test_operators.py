@@ -187,10 +187,19 @@ def test_map_batches_adds_and_replaces(spark):
 
 
 def test_sql_source(spark, edge):
-    out = sql_source(spark, "SELECT count(*) AS n FROM t WHERE rule_based_label = 'Other'", {"t": edge})
+    out = sql_source(spark, "SELECT count(*) AS n FROM {t} WHERE rule_based_label = :label", {"t": edge}, {"label": "Other"})
     assert out.collect()[0].n == 2
 
 
+def test_sql_source_reads_catalog_tables_and_leaves_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("t")
+    spark.sql("CREATE DATABASE IF NOT EXISTS sql_source_test")
+    spark.sql("CREATE TABLE IF NOT EXISTS sql_source_test.numbers USING parquet AS SELECT 7 AS n")
+    out = sql_source(spark, "SELECT n FROM sql_source_test.numbers JOIN {t} ON true", {"t": spark.range(1)})
+    assert [r.n for r in out.collect()] == [7] and spark.table("t").count() == 3
+    spark.sql("DROP TABLE sql_source_test.numbers")
+
+
 def test_weighted_f1_agrees_with_mllib(spark):
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
