@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from ledgerlab.llm.subwords import SubwordEncoder
 from ledgerlab.llm.tables import store
-from ledgerlab.session import reliable_checkpoint
 
 ROUNDS = 6
 
@@ -109,10 +108,16 @@ def write_sequences(docs: DataFrame, folder: str, ranks: bytes, order_key: str,
         if rows:
             yield encoded(part, first, rows)
 
+    def zstd(ids: bytes) -> bytes:
+        """Sequences travel compressed, through the stored copy and the shuffle."""
+        import zstandard
+
+        return zstandard.compress(ids)
+
     def encoded(part: int, first: int, rows: list[tuple[bytes, list[int | None]]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([part] * len(rows), pa.int32()), pa.array(range(first, first + len(rows)), pa.int64()),
-             pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))],
+             pa.array([zstd(r[0]) for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))],
             names=["part", "number", "ids", "doc_ids"])
 
     sequences = store(docs.select(F.col(key).cast("long"), text).mapInArrow(
@@ -127,9 +132,12 @@ def write_sequences(docs: DataFrame, folder: str, ranks: bytes, order_key: str,
         return pd.Series(permuted_slots(part.map(first).to_numpy() + number.to_numpy(), total, order_key))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
         shard, rows = None, []
         for batch in batches:
             for row in batch.to_pylist():
+                row["ids"] = zstandard.decompress(row["ids"])
                 if rows and row["shard"] != shard:
                     yield finish(shard, rows)
                     rows = []
@@ -152,8 +160,8 @@ def write_sequences(docs: DataFrame, folder: str, ranks: bytes, order_key: str,
               .withColumn("shard", F.floor(F.col("slot") / slots_per_shard).cast("int")))
     shards = max(1, -(-total // slots_per_shard))
     ordered = placed.repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
-    return reliable_checkpoint(ordered.mapInArrow(
-        write, "slot long, shard int, file string, offset long, crc32 long, doc_ids array<long>"))
+    return store(ordered.mapInArrow(
+        write, "slot long, shard int, file string, offset long, crc32 long, doc_ids array<long>"), "sequence-index")
 
 
 def read_sequences(folder: str, first_slot: int, count: int, length: int = 2048,
