@@ -17,14 +17,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KEY = "tx_id"
 VERSION = "load_id"
 
+# Columns of these types alone are aggregated by hash; any other makes Spark sort all lines by key first.
+FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
+
 
 def current_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``tx_id``: the columns of its line with the largest ``load_id``."""
     wanted = [c for c in (columns or lines.columns) if c != KEY]
+    if all(isinstance(lines.schema[c].dataType, FIXED_WIDTH) for c in wanted):
+        # All columns follow the same comparison, so they come from the same line.
+        return lines.groupBy(KEY).agg(F.max(VERSION).alias("_version"), *(
+            F.max_by(c, VERSION).alias(c) for c in wanted)).drop("_version")
     carried = list(dict.fromkeys([VERSION, *wanted]))
     latest = F.max_by(F.struct(*[F.col(c) for c in carried]), F.col(VERSION))
     return (lines.groupBy(KEY)

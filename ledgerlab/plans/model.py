@@ -32,7 +32,7 @@ from ledgerlab.operators.sampling import train_test_split
 from ledgerlab.plans.review import corrections_writeback_merge
 from ledgerlab.plans.training_data import labelled_extract_cache, source_key, unlabelled_extract_cache
 from ledgerlab.session import reliable_checkpoint, work_dir
-from ledgerlab.sources.datasets import content_key, job_table, new_attempt, save_dataset
+from ledgerlab.sources.datasets import content_key, job_table, latest_attempt, load_dataset, new_attempt, save_dataset
 from ledgerlab.sources.tables import read_wordpiece_vocab
 
 SETTINGS = TrainingSettings()
@@ -145,6 +145,11 @@ def relabel_suggestions(spark: SparkSession, data_dir: str, root: str | None = N
     return job_table(spark, "relabel_suggestions", out)
 
 
+def retargeted_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the networks retargeted to the labels of ``data_dir``."""
+    return f"{work_dir(spark)}/models/retargeted-{source_key(data_dir)}"
+
+
 def model_retarget(spark: SparkSession, data_dir: str, source_root: str | None = None,
                    settings: TrainingSettings = SETTINGS) -> DataFrame:
     """Give a stored network a fresh output layer sized for the labelled pool's dictionary.
@@ -160,7 +165,7 @@ def model_retarget(spark: SparkSession, data_dir: str, source_root: str | None =
     layers = list(base.getLayers())
     weights = fresh_output_layer(np.asarray(base.weights.toArray()), layers, n_classes, settings.seed)
     new_layers = layers[:-1] + [n_classes]
-    path = new_attempt(f"{work_dir(spark)}/models/retargeted-{source_key(data_dir)}")
+    path = new_attempt(retargeted_root(spark, data_dir))
     save_dataset(dictionary, path + "/dictionary")
     summary = []
     offset = 0
@@ -176,6 +181,30 @@ def model_retarget(spark: SparkSession, data_dir: str, source_root: str | None =
                                           "l2_norm double")
 
 
+def retarget_weights_check(spark: SparkSession, data_dir: str, settings: TrainingSettings = SETTINGS) -> DataFrame:
+    """Compare a retargeted network with its source, both as stored: one row.
+
+    ``changed`` of the source's ``hidden_weights`` have another value, or none,
+    in the retargeted network; ``classes`` is the number of its outputs.
+    """
+    source_root = ensure_trained(spark, data_dir, settings)
+    model_retarget(spark, data_dir, source_root, settings)
+    path = latest_attempt(spark, retargeted_root(spark, data_dir), "initial_weights")
+    stored = load_dataset(spark, f"{path}/initial_weights").first()
+    source = load_epoch_model(spark, source_root, settings.epochs)
+
+    def hidden(layers: list[int], weights) -> np.ndarray:
+        size = sum((n_in + 1) * n_out for n_in, n_out in zip(layers[:-2], layers[1:-1]))
+        return np.asarray(weights)[:size]
+
+    old, new = hidden(list(source.getLayers()), source.weights.toArray()), hidden(stored.layers, stored.weights)
+    both = min(len(old), len(new))
+    gaps = np.abs(old[:both] - new[:both])
+    row = (len(old), len(old) - int((gaps == 0).sum()), float(gaps.max(initial=0.0)), stored.layers[-1])
+    checked = spark.createDataFrame([row], "hidden_weights bigint, changed bigint, max_abs_diff double, classes bigint")
+    return job_table(spark, "retarget_weights_check", checked)
+
+
 def retrain_with_corrections(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,
                              settings: TrainingSettings = SETTINGS) -> DataFrame:
     """Retrain on the labelled pool of the corrected transactions, warm-started from the old model.

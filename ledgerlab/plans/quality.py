@@ -9,6 +9,7 @@ from ledgerlab.constants import UNLABELLED
 from ledgerlab.functions.text import normalized_text
 from ledgerlab.operators.current import current_with_history
 from ledgerlab.operators.pools import labelled_pool, unlabelled_pool
+from ledgerlab.operators.sampling import train_test_split
 from ledgerlab.operators.validation import invalid_lines as invalid_line_rows
 from ledgerlab.operators.validation import load_quality
 from ledgerlab.plans.reports import current_ledger
@@ -116,6 +117,33 @@ def description_majority_suggest(spark: SparkSession, data_dir: str,
                                                      "agreement")
 
 
+def rule_candidates(spark: SparkSession, data_dir: str, min_lines: int = 20,
+                    min_precision: float = 0.95) -> DataFrame:
+    """Words that would make good keyword rules, with their effect on held-out and 'Other' lines.
+
+    A word qualifies when at least ``min_lines`` train lines hold it and at
+    least ``min_precision`` of them share one label.  Lines are counted per
+    word and label first, so a frequent word is a few rows when words are
+    compared.
+    """
+    current = reliable_checkpoint(current_ledger(spark, data_dir, ("description", "rule_based_label")))
+    lines = (train_test_split(labelled_pool(current)).drop("position")
+             .unionByName(unlabelled_pool(current).withColumn("split", F.lit("other"))))
+    words = lines.select(F.col("rule_based_label").alias("label"), "split",
+                         F.explode(F.array_distinct(F.split(normalized_text("description"), " "))).alias("word"))
+    cells = words.where("word <> ''").groupBy("word", "label").agg(
+        *(F.count_if(F.col("split") == part).alias(part) for part in ("train", "test", "other")))
+    # Most train lines first, then the smallest label.
+    best = F.min_by(F.struct("label", "train", "test"), F.struct(-F.col("train"), F.col("label")))
+    per_word = cells.groupBy("word").agg(best.alias("_best"), F.sum("train").alias("lines"),
+                                         F.sum("test").alias("test_lines"), F.sum("other").alias("other_lines"))
+    precision = F.col("_best.train") / F.col("lines")
+    return (per_word.where((F.col("lines") >= min_lines) & (precision >= min_precision))
+            .select("word", "_best.label", "lines", precision.alias("precision"), "test_lines",
+                    F.when(F.col("test_lines") > 0, F.col("_best.test") / F.col("test_lines")).alias("test_precision"),
+                    "other_lines"))
+
+
 def uncovered_descriptions(spark: SparkSession, data_dir: str, top: int = 50,
                            sentinel: str = UNLABELLED) -> DataFrame:
     """The ``top`` normalized descriptions the rules most often leave as 'Other'.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlab.constants import REPORT_CATEGORIES
@@ -30,7 +30,22 @@ def current_ledger(spark: SparkSession, data_dir: str, columns: Sequence[str]) -
     return current_lines(read_ledger_lines(spark, data_dir), columns)
 
 
-REPORT_COLUMNS = ("tx_date", "amount", "rule_based_label")
+def category_names(categories: Sequence[str]) -> Column:
+    """The report categories as an array, in which a label's place is its number."""
+    return F.array(*map(F.lit, categories)).cast("array<string>")
+
+
+def category_ledger(spark: SparkSession, data_dir: str, categories: Sequence[str]) -> DataFrame:
+    """``tx_date, amount, rule_based_label`` of the current lines; labels outside ``categories`` become NULL.
+
+    Labels are carried as their number in ``categories``: with fixed-width
+    columns only, the current lines are found by hash, without a sort of the
+    whole ledger.
+    """
+    names, label = category_names(categories), F.col("rule_based_label")
+    lines = read_ledger_lines(spark, data_dir).withColumn("rule_based_label", F.array_position(names, label))
+    return current_lines(lines, ("tx_date", "amount", "rule_based_label")).withColumn(
+        "rule_based_label", F.get(names, (label - 1).cast("int")))
 
 
 def monthly_spend_report(spark: SparkSession, data_dir: str,
@@ -40,7 +55,7 @@ def monthly_spend_report(spark: SparkSession, data_dir: str,
 
     Written as the report table; the returned rows are read back from it.
     """
-    report = monthly_category_spend(current_ledger(spark, data_dir, REPORT_COLUMNS), categories)
+    report = monthly_category_spend(category_ledger(spark, data_dir, categories), categories)
     ranked = bounded_position(report, report_order())
     return job_table(spark, "monthly_spend_report", ranked, root=output_root)
 
@@ -48,7 +63,7 @@ def monthly_spend_report(spark: SparkSession, data_dir: str,
 def category_series_report(spark: SparkSession, data_dir: str,
                            categories: Sequence[str] = REPORT_CATEGORIES) -> DataFrame:
     """Per category, the chart series of monthly amounts, newest first, gaps unfilled."""
-    report = monthly_category_spend(current_ledger(spark, data_dir, REPORT_COLUMNS), categories)
+    report = monthly_category_spend(category_ledger(spark, data_dir, categories), categories)
     return category_series(report).select("category", "points", "n_points")
 
 
@@ -62,7 +77,7 @@ def account_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_spend_share(spark: SparkSession, data_dir: str,
                          categories: Sequence[str] = REPORT_CATEGORIES) -> DataFrame:
     """Each category's share of the month's spend across the report categories."""
-    cur = current_ledger(spark, data_dir, REPORT_COLUMNS)
+    cur = category_ledger(spark, data_dir, categories)
     lines = report_lines(cur, categories).where(F.col("tx_date").isNotNull() & F.col("amount").isNotNull())
     per_cell = (lines.groupBy(month_bucket().alias("timebucket"), F.col("rule_based_label").alias("category"))
                 .agg(F.sum("amount").cast(MONEY).alias("amount")))
@@ -76,7 +91,7 @@ def category_spend_share(spark: SparkSession, data_dir: str,
 def refunds_and_spend(spark: SparkSession, data_dir: str,
                       categories: Sequence[str] = REPORT_CATEGORIES) -> DataFrame:
     """Spend and refunds shown apart per month and category, with their net."""
-    cur = current_ledger(spark, data_dir, REPORT_COLUMNS)
+    cur = category_ledger(spark, data_dir, categories)
     a = F.col("amount")
     out = (report_lines(cur, categories)
            .groupBy(month_bucket().alias("timebucket"), F.col("rule_based_label").alias("category"))
@@ -91,7 +106,7 @@ def refunds_and_spend(spark: SparkSession, data_dir: str,
 def month_over_month_change(spark: SparkSession, data_dir: str,
                             categories: Sequence[str] = REPORT_CATEGORIES) -> DataFrame:
     """Change in each category's spend against its previous month with activity."""
-    report = monthly_category_spend(current_ledger(spark, data_dir, REPORT_COLUMNS), categories)
+    report = monthly_category_spend(category_ledger(spark, data_dir, categories), categories)
     dated = report.where(F.col("timebucket").isNotNull())
     w = Window.partitionBy("category").orderBy("timebucket")
     return dated.select(
@@ -101,6 +116,43 @@ def month_over_month_change(spark: SparkSession, data_dir: str,
     ).withColumn("change", (F.col("amount") - F.col("previous_amount")).cast("decimal(29,2)"))
 
 
+def report_revisions(spark: SparkSession, data_dir: str,
+                     categories: Sequence[str] = REPORT_CATEGORIES) -> DataFrame:
+    """How the monthly report changed as late and restated lines came in.
+
+    One row per month, category and posting month (``as_of``) that changed the
+    group's amount or line count, with the values the report had then.  Each
+    transaction is reduced to its newest line per posting month; where a newer
+    line replaces an older one, the old values leave their group and the new
+    ones enter theirs.  Running totals are taken over the groups alone.
+    """
+    names, fields = category_names(categories), ("tx_date", "amount", "label")
+    newest = (read_ledger_lines(spark, data_dir)
+              .withColumn("label", F.array_position(names, F.col("rule_based_label")))
+              .groupBy("tx_id", F.trunc(F.col("posted_at").cast("date"), "month").alias("posted"))
+              .agg(F.max("load_id").alias("load_id"), *(F.max_by(c, "load_id").alias(c) for c in fields)))
+    history = Window.partitionBy("tx_id").orderBy("posted")
+    versions = (newest.select("tx_id", "posted", F.max(F.struct("load_id", *fields)).over(history).alias("now"))
+                .withColumn("before", F.lag("now").over(history))
+                .where(~F.col("now.load_id").eqNullSafe(F.col("before.load_id"))))
+    moves = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("line")),
+                    F.struct(F.lit(-1).alias("sign"), F.col("before").alias("line")))
+    changes = versions.select("posted", F.inline(moves)).select("posted", "sign", "line.*").where("label > 0")
+    amount, sign = F.col("amount"), F.col("sign")
+    sums = (changes.groupBy(month_bucket().alias("timebucket"), "label", "posted")
+            .agg(F.sum(F.when(sign > 0, amount).otherwise(-amount)).alias("amount"),
+                 F.sum(F.when(amount.isNotNull(), sign)).alias("amounts"), F.sum(sign).alias("transactions")))
+    so_far = Window.partitionBy("timebucket", "label").orderBy("posted")
+    totals = sums.select(
+        "timebucket", "label", "posted", F.sum("transactions").over(so_far).alias("transactions"),
+        F.when(F.sum("amounts").over(so_far) > 0, F.sum("amount").over(so_far)).cast(MONEY).alias("amount"))
+    compared = totals.withColumns({"_amount": F.lag("amount").over(so_far),
+                                   "_transactions": F.lag("transactions", 1, 0).over(so_far)})
+    return (compared.where(~amount.eqNullSafe(F.col("_amount")) | (F.col("transactions") != F.col("_transactions")))
+            .select("timebucket", F.get(names, (F.col("label") - 1).cast("int")).alias("category"),
+                    F.date_format("posted", "yyyy-MM").alias("as_of"), "amount", "transactions"))
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str,
                             categories: Sequence[str] = REPORT_CATEGORIES,
                             accuracy: int = 10000) -> DataFrame:
@@ -109,7 +161,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str,
     ``percentile_approx`` keeps a bounded sketch per group and merges partial
     sketches across partitions; rank error is at most n / ``accuracy``.
     """
-    cur = current_ledger(spark, data_dir, ("amount", "rule_based_label"))
+    cur = category_ledger(spark, data_dir, categories)
     spends = report_lines(cur, categories).where(F.col("amount") < 0)
     q = F.percentile_approx((-F.col("amount")).cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (spends.groupBy(F.col("rule_based_label").alias("category"))
@@ -227,5 +279,5 @@ ORDER BY month DESC NULLS LAST, category DESC NULLS LAST
 def sql_monthly_report(spark: SparkSession, data_dir: str,
                        categories: Sequence[str] = REPORT_CATEGORIES) -> DataFrame:
     """The monthly report run as Spark SQL text over the current lines."""
-    return sql_source(spark, MONTHLY_REPORT_SQL, {"transactions": current_ledger(spark, data_dir, REPORT_COLUMNS)},
+    return sql_source(spark, MONTHLY_REPORT_SQL, {"transactions": category_ledger(spark, data_dir, categories)},
                       {"categories": F.array(*map(F.lit, categories))})

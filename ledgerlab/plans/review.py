@@ -145,17 +145,19 @@ def pending_reviews(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RU
     return inputs.universe.join(inputs.valid.select("tx_id").distinct(), "tx_id", "left_anti")
 
 
-def _queue_rows(spark: SparkSession, data_dir: str, pending: DataFrame) -> DataFrame:
+def _queue_rows(spark: SparkSession, data_dir: str, ranked: DataFrame) -> DataFrame:
     wp = WordPiece(spark, load_vocabulary(read_wordpiece_vocab(spark, data_dir)))
-    return pending.select("tx_id", F.col("description").alias("text"),
-                          wp.tokens("description").pieces.alias("pieces"), "suggested_label", "score")
+    return ranked.select("position", "tx_id", F.col("description").alias("text"),
+                         wp.tokens("description").pieces.alias("pieces"), "suggested_label", "score")
 
 
 def review_queue(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
-    """Pending review queue: scored 'Other' transactions without a valid decision, in tx order."""
-    rows = _queue_rows(spark, data_dir, pending_reviews(spark, data_dir, run_id))
-    return global_position(rows, [F.col("tx_id")]).select("position", "tx_id", "text", "pieces",
-                                                            "suggested_label", "score")
+    """Pending review queue: scored 'Other' transactions without a valid decision, in tx order.
+
+    Rows are ranked before their texts are split into pieces, since ranking reads its input twice.
+    """
+    pending = pending_reviews(spark, data_dir, run_id).select("tx_id", "description", "suggested_label", "score")
+    return _queue_rows(spark, data_dir, global_position(pending, [F.col("tx_id")]))
 
 
 def review_queue_page(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,
@@ -171,9 +173,7 @@ def review_queue_page(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_
     page = queue_page(pending, after_tx_id, size)
     before = 0 if after_tx_id is None else pending.where(F.col("tx_id") <= F.lit(after_tx_id)).count()
     ranked = page.withColumn("position", (F.row_number().over(Window.orderBy("tx_id")) + before).cast("long"))
-    rows = _queue_rows(spark, data_dir, ranked)
-    return rows.join(ranked.select("tx_id", "position"), "tx_id").select(
-        "position", "tx_id", "text", "pieces", "suggested_label", "score")
+    return _queue_rows(spark, data_dir, ranked)
 
 
 def low_confidence_queue(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,

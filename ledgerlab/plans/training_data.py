@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlab.constants import DEFAULT_MAX_LENGTH, DEFAULT_SEED, DEFAULT_TEST_SIZE
 from ledgerlab.functions.text import normalized_text
 from ledgerlab.functions.wordpiece import WordPiece, load_vocabulary
+from ledgerlab.operators.batches import map_batches
 from ledgerlab.operators.current import current_lines
 from ledgerlab.operators.padding import pad_sequences
 from ledgerlab.operators.pools import as_examples, encode_labels, label_dictionary, labelled_pool, unlabelled_pool
 from ledgerlab.operators.sampling import train_test_split as seeded_split
 from ledgerlab.session import reliable_checkpoint, work_dir
-from ledgerlab.sources.datasets import cached_dataset, load_dataset, location_key, new_attempt, save_dataset
+from ledgerlab.sources.datasets import cached_dataset, job_table, load_dataset, location_key, new_attempt, save_dataset
 from ledgerlab.sources.tables import read_ledger_lines, read_wordpiece_vocab
 
 
@@ -63,16 +68,24 @@ def split_pool(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     return seeded_split(_pool_examples(spark, data_dir, True), seed, test_size)
 
 
+def split_labels(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                 test_size: float = DEFAULT_TEST_SIZE) -> DataFrame:
+    """:func:`split_pool` without the texts, which are then never read."""
+    current = current_lines(read_ledger_lines(spark, data_dir), ("rule_based_label",))
+    pool = labelled_pool(current).select("tx_id", F.col("rule_based_label").alias("label_string"))
+    return seeded_split(pool, seed, test_size)
+
+
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                      test_size: float = DEFAULT_TEST_SIZE) -> DataFrame:
     """Seeded shuffle position and train/test split of every labelled pool line."""
-    return split_pool(spark, data_dir, seed, test_size).select("tx_id", "position", "split")
+    return split_labels(spark, data_dir, seed, test_size).select("tx_id", "position", "split")
 
 
 def training_label_balance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                            test_size: float = DEFAULT_TEST_SIZE) -> DataFrame:
     """Examples per label in each split, and their share of the split."""
-    split = split_pool(spark, data_dir, seed, test_size)
+    split = split_labels(spark, data_dir, seed, test_size)
     cells = split.groupBy("split", "label_string").agg(F.count(F.lit(1)).alias("examples"))
     split_total = F.sum("examples").over(Window.partitionBy("split"))
     return cells.select("split", "label_string", "examples",
@@ -116,6 +129,29 @@ def split_export(spark: SparkSession, data_dir: str, export_root: str | None = N
     return load_dataset(spark, path).select("tx_id", "split", "label_string", "text")
 
 
+NUMBER = re.compile("[0-9]+")
+MASKED = T.StructType([T.StructField("text", T.StringType()), T.StructField("numbers", T.LongType())])
+
+
+def mask_numbers(batch: pd.DataFrame) -> dict[str, list]:
+    """``text`` with every run of digits 0-9 as one '#', and ``numbers``, how many there were."""
+    masked = [NUMBER.subn("#", t) if isinstance(t, str) else (None, 0) for t in batch["text"]]
+    return {"text": [t for t, _ in masked], "numbers": [n for _, n in masked]}
+
+
+def custom_text_preparation(spark: SparkSession, data_dir: str,
+                            prepare: Callable[[pd.DataFrame], pd.DataFrame | dict] = mask_numbers,
+                            added: T.StructType = MASKED, output_root: str | None = None) -> DataFrame:
+    """The labelled pool with its texts prepared by a function of the caller's, stored for training.
+
+    ``prepare`` gets batches of ``tx_id, label_string, text`` and returns the
+    columns of ``added``, a value per row; they replace those of the same name.
+    Card and store numbers are masked by default.
+    """
+    prepared = map_batches(_pool_examples(spark, data_dir, True), prepare, added)
+    return job_table(spark, "prepared_pool", prepared, root=output_root)
+
+
 def tokenized_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                        test_size: float = DEFAULT_TEST_SIZE, max_length: int = DEFAULT_MAX_LENGTH,
                        pool: DataFrame | None = None) -> tuple[DataFrame, DataFrame, WordPiece]:

@@ -10,6 +10,7 @@ BATCH_JOBS = {
     "category_spend_share": reports.category_spend_share,
     "refunds_and_spend": reports.refunds_and_spend,
     "month_over_month_change": reports.month_over_month_change,
+    "report_revisions": reports.report_revisions,
     "late_lines_by_month": reports.late_lines_by_month,
     "label_counts": reports.label_counts,
     "label_coverage_by_month": reports.label_coverage_by_month,

@@ -67,6 +67,13 @@ def test_retarget_keeps_hidden_layer(spark, sf001, trained):
     assert len(new) == kept + base.getLayers()[1] * 3 + 3
 
 
+def test_stored_retargeted_network_keeps_the_hidden_weights(spark, sf001, trained):
+    row = model.retarget_weights_check(spark, sf001).first()
+    pool = brute.read(sf001, brute.CURRENT_SQL)["rule_based_label"].dropna()
+    assert row.hidden_weights > 0 and (row.changed, row.max_abs_diff) == (0, 0.0)
+    assert row.classes == pool[pool != "Other"].nunique()
+
+
 def test_retrain_with_corrections_reaches_its_bar(spark, sf001, trained):
     rows = {r.epoch: r for r in model.retrain_with_corrections(spark, sf001).collect()}
     assert sorted(rows) == [1, 2, 3, 4, 5]

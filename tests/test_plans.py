@@ -10,13 +10,14 @@ def _plan(df) -> str:
 
 
 def test_report_reads_only_needed_columns_without_python(spark, sf001):
+    from ledgerlab.constants import REPORT_CATEGORIES
     from ledgerlab.operators.report import monthly_category_spend
-    from ledgerlab.plans.reports import REPORT_COLUMNS, current_ledger
 
-    plan = _plan(monthly_category_spend(current_ledger(spark, sf001, REPORT_COLUMNS)))
+    plan = _plan(monthly_category_spend(reports.category_ledger(spark, sf001, REPORT_CATEGORIES)))
     assert "ReadSchema: struct<tx_id:bigint,load_id:bigint,tx_date:date,amount:decimal(18,2),rule_based_label:string>" in plan
     assert "EvalPython" not in plan
     assert "partial_max_by" in plan
+    assert "Sort" not in plan  # neither the lines nor their aggregation are sorted
 
 
 def test_sql_expressible_jobs_stay_in_the_jvm(spark, sf001):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import collections
 import math
+import re
 
 import pytest
+from pyspark.sql import types
 
 from ledgerlab.functions.text import normalize_description
 from ledgerlab.plans import quality, reports, training_data
@@ -139,6 +141,40 @@ def test_approx_quantiles_rank_within_one_percent(spark, folder, current):
             assert min(abs(r - target) for r in ranks) <= slack
 
 
+def test_rule_candidates(spark, folder, current):
+    split = {r.tx_id: r.split for r in training_data.train_test_split(spark, folder).collect()}
+    seen = collections.defaultdict(lambda: collections.defaultdict(collections.Counter))
+    for tx, text, label in zip(current["tx_id"], current["text_norm"], current["label"]):
+        part = "other" if label == "Other" else split.get(tx)
+        for word in set((text or "").split()) if part else ():
+            seen[word][part][label] += 1
+    want = {}
+    for word, parts in seen.items():
+        lines, tested = sum(parts["train"].values()), sum(parts["test"].values())
+        label, top = min(parts["train"].items(), key=lambda kv: (-kv[1], kv[0]), default=(None, 0))
+        if lines >= 5 and top / lines >= 0.9:
+            want[word] = (word, label, lines, top / lines, tested, parts["test"][label] / tested if tested else None,
+                          parts["other"]["Other"])
+    rows = quality.rule_candidates(spark, folder, min_lines=5, min_precision=0.9).collect()
+    assert len(rows) == len(want) > 0 and {r.word: tuple(r) for r in rows} == want
+
+
+def test_custom_text_preparation(spark, folder, current):
+    rows = {r.tx_id: (r.label_string, r.text, r.numbers) for r in training_data.custom_text_preparation(
+        spark, folder).collect()}
+    want = {}
+    for tx, label, text in zip(_pool(current)["tx_id"], _pool(current)["label"], _pool(current)["description"]):
+        text = text if isinstance(text, str) else None
+        want[tx] = (label, text and re.sub("[0-9]+", "#", text), len(re.findall("[0-9]+", text or "")))
+    assert rows == want
+    lengths = types.StructType([types.StructField("size", types.IntegerType())])
+    sized = training_data.custom_text_preparation(spark, folder, lambda b: {"size": [len(t or "") for t in b["text"]]},
+                                                  lengths)
+    assert sized.columns == ["tx_id", "label_string", "text", "size"] and sized.count() == len(want)
+    with pytest.raises(Exception, match="[Ll]ength"):
+        training_data.custom_text_preparation(spark, folder, lambda b: {"size": [1] * (len(b) + 1)}, lengths)
+
+
 def test_uncovered_descriptions(spark, folder, current):
     others = current[(current["label"] == "Other")]
     texts = others[others["text_norm"].notna() & (others["text_norm"] != "")]
