@@ -150,12 +150,14 @@ def save_checkpoint(model, dictionary: DataFrame, vocabulary: DataFrame, metrics
 
 def train_epochs(spark: SparkSession, train: DataFrame, test: DataFrame, dictionary: DataFrame,
                  vocabulary: DataFrame, n_classes: int, wp: WordPiece, root: str,
-                 settings: TrainingSettings, initial_weights: np.ndarray | None = None) -> DataFrame:
+                 settings: TrainingSettings, initial_weights: np.ndarray | None = None,
+                 first_epoch: int = 1) -> DataFrame:
     """Train ``settings.epochs`` epochs with a checkpoint after each; resume after a stop.
 
-    ``train`` and ``test`` carry ``features`` and ``labels``.  Returns the
-    per-epoch metrics (epoch, examples, weighted_f1, log_loss) read from the
-    checkpoints.
+    ``train`` and ``test`` carry ``features`` and ``labels``.  With
+    ``first_epoch`` 0 the network of ``initial_weights`` is stored and graded
+    too, before any training.  Returns the per-epoch metrics (epoch, examples,
+    weighted_f1, log_loss) read from the checkpoints.
     """
     layers = layer_sizes(wp.vocabulary, n_classes, settings.hidden, settings.hashed_features)
     done = last_complete_epoch(spark, root, settings.epochs)
@@ -163,8 +165,8 @@ def train_epochs(spark: SparkSession, train: DataFrame, test: DataFrame, diction
     if done:
         weights = load_epoch_model(spark, root, done).weights
     labelled_train = train.withColumn("label", F.col("labels").cast("double"))
-    for epoch in range(done + 1, settings.epochs + 1):
-        mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=settings.iterations_per_epoch,
+    for epoch in range(done + 1 if done else first_epoch, settings.epochs + 1):
+        mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=settings.iterations_per_epoch if epoch else 0,
                                              blockSize=settings.block_size, seed=settings.seed + epoch,
                                              featuresCol="features", labelCol="label")
         if weights is not None:
@@ -173,12 +175,12 @@ def train_epochs(spark: SparkSession, train: DataFrame, test: DataFrame, diction
         weights = model.weights
         metrics = held_out_metrics(model, test).select(F.lit(epoch).cast("int").alias("epoch"), "*")
         save_checkpoint(model, dictionary, vocabulary, metrics, root, epoch)
-    return epoch_metrics(spark, root, settings.epochs)
+    return epoch_metrics(spark, root, settings.epochs, first_epoch)
 
 
-def epoch_metrics(spark: SparkSession, root: str, epochs: int) -> DataFrame:
-    """Stored metrics of epochs 1..``epochs``, one row each."""
-    parts = [load_dataset(spark, epoch_checkpoint(spark, root, e) + "/metrics") for e in range(1, epochs + 1)]
+def epoch_metrics(spark: SparkSession, root: str, epochs: int, first: int = 1) -> DataFrame:
+    """Stored metrics of epochs ``first``..``epochs``, one row each."""
+    parts = [load_dataset(spark, epoch_checkpoint(spark, root, e) + "/metrics") for e in range(first, epochs + 1)]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

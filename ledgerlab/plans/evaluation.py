@@ -30,6 +30,7 @@ from ledgerlab.operators.scoring import (
 )
 from ledgerlab.plans.reports import current_ledger
 from ledgerlab.sources.datasets import job_table
+from ledgerlab.sources.runs import read_run
 from ledgerlab.sources.tables import read_model_runs, read_scorer_outputs
 
 RUN_EPOCH = ("run_id", "epoch")
@@ -59,18 +60,28 @@ def softmax_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
                           top_probability("logits").alias("max_prob"))
 
 
-def held_out_rows(spark: SparkSession, data_dir: str, last_epoch_only: bool = False) -> DataFrame:
-    """Distinct valid 'test' outputs with true class, predicted class and log loss."""
-    outputs = read_scorer_outputs(spark, data_dir)
+def held_out_rows(spark: SparkSession, data_dir: str, last_epoch_only: bool = False,
+                  run_id: int | None = None) -> DataFrame:
+    """Distinct valid 'test' outputs with true class, predicted class and log loss.
+
+    All delivered runs, or the one delivered or published run ``run_id``.
+    """
+    if run_id is None:
+        runs, outputs = read_model_runs(spark, data_dir), read_scorer_outputs(spark, data_dir)
+    else:
+        runs, outputs = read_run(spark, data_dir, run_id)
     test = last_epoch_rows(outputs, "test") if last_epoch_only else outputs.where(F.col("split") == "test")
-    rows = with_run(distinct_outputs(test), read_model_runs(spark, data_dir)).where(valid_for_run())
+    rows = with_run(distinct_outputs(test), runs).where(valid_for_run())
     truth = current_ledger(spark, data_dir, ("rule_based_label", "tx_date"))
     return labelled_outputs(rows, truth)
 
 
-def run_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out examples, accuracy, weighted F1 and mean log loss per run and epoch."""
-    rows = held_out_rows(spark, data_dir)
+def run_epoch_metrics(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Held-out examples, accuracy, weighted F1 and mean log loss per run and epoch.
+
+    Covers all delivered runs, or only ``run_id``, which may be a published one.
+    """
+    rows = held_out_rows(spark, data_dir, run_id=run_id)
     return summary_metrics(class_tallies(rows, RUN_EPOCH), RUN_EPOCH)
 
 

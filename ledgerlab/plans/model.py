@@ -8,8 +8,10 @@ same checkpoints instead of starting over.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from ledgerlab.operators.classifier import (
     train_epochs,
 )
 from ledgerlab.operators.pools import as_examples, encode_labels, label_dictionary, labelled_pool
-from ledgerlab.operators.sampling import train_test_split
+from ledgerlab.operators.sampling import shuffle_rows, train_test_split
 from ledgerlab.plans.review import corrections_writeback_merge
 from ledgerlab.plans.training_data import labelled_extract_cache, source_key, unlabelled_extract_cache
 from ledgerlab.session import reliable_checkpoint, work_dir
@@ -49,14 +51,19 @@ def model_root(spark: SparkSession, data_dir: str, name: str = "classifier",
     return f"{work_dir(spark)}/models/{name}-{source_key(data_dir)}-{fingerprint}"
 
 
-def _dictionary_labels(dictionary: DataFrame) -> list[str]:
+def dictionary_labels(dictionary: DataFrame) -> list[str]:
     """Label strings in id order (the dictionary has one row per class)."""
     return [r.label_string for r in dictionary.orderBy("label_id").collect()]
 
 
 def _train_on_pool(spark: SparkSession, data_dir: str, pool: DataFrame, root: str,
-                   settings: TrainingSettings, base_root: str | None = None) -> DataFrame:
-    """Split, encode and featurize ``pool`` (tx_id, label_string, text) and train on it."""
+                   settings: TrainingSettings, base_root: str | None = None,
+                   initial: np.ndarray | None = None) -> DataFrame:
+    """Split, encode and featurize ``pool`` (tx_id, label_string, text) and train on it.
+
+    Training starts from the hidden layers of the model under ``base_root``,
+    from the ``initial`` weights, which are then graded as epoch 0, or from nothing.
+    """
     vocab_df = read_wordpiece_vocab(spark, data_dir)
     wp = WordPiece(spark, load_vocabulary(vocab_df))
     dictionary = reliable_checkpoint(label_dictionary(pool))
@@ -67,12 +74,13 @@ def _train_on_pool(spark: SparkSession, data_dir: str, pool: DataFrame, root: st
                   hashed_features=settings.hashed_features).select("split", "labels", "features"))
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test")
-    initial = None
+    first_epoch = 1 if initial is None else 0
     if base_root is not None:
         base = load_epoch_model(spark, base_root, settings.epochs)
         initial = fresh_output_layer(np.asarray(base.weights.toArray()), list(base.getLayers()), n_classes,
                                      settings.seed)
-    return train_epochs(spark, train, test, dictionary, vocab_df, n_classes, wp, root, settings, initial)
+    return train_epochs(spark, train, test, dictionary, vocab_df, n_classes, wp, root, settings, initial,
+                        first_epoch)
 
 
 def ensure_trained(spark: SparkSession, data_dir: str, settings: TrainingSettings = SETTINGS,
@@ -109,7 +117,7 @@ class Scorer:
         self.settings = settings
         self.wp = WordPiece(spark, load_vocabulary(read_wordpiece_vocab(spark, data_dir)))
         self.model = load_epoch_model(spark, root, settings.epochs)
-        self.labels = _dictionary_labels(load_epoch_dictionary(spark, root, settings.epochs))
+        self.labels = dictionary_labels(load_epoch_dictionary(spark, root, settings.epochs))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``input_ids`` and ``classification`` (label, probability).
@@ -205,6 +213,62 @@ def retarget_weights_check(spark: SparkSession, data_dir: str, settings: Trainin
     return job_table(spark, "retarget_weights_check", checked)
 
 
+def retargeted_training_run(spark: SparkSession, data_dir: str, source_root: str | None = None,
+                            settings: TrainingSettings = SETTINGS) -> DataFrame:
+    """Fine-tune the stored retargeted network on the labelled pool: metrics of epochs 0 (untrained) to the last.
+
+    ``source_root`` is the folder of the network to start from, by default the
+    classifier of ``data_dir``.  The run is keyed by the starting weights, so
+    it resumes after a stop and starts anew from another network.
+    """
+    model_retarget(spark, data_dir, source_root, settings)
+    path = latest_attempt(spark, retargeted_root(spark, data_dir), "initial_weights")
+    start = load_dataset(spark, f"{path}/initial_weights")
+    root = model_root(spark, data_dir, f"fine-tuned-{content_key(start)}", settings)
+    if last_complete_epoch(spark, root, settings.epochs) < settings.epochs:
+        _train_on_pool(spark, data_dir, labelled_extract_cache(spark, data_dir), root, settings,
+                       initial=np.asarray(start.first().weights))
+    metrics = epoch_metrics(spark, root, settings.epochs, first=0)
+    return job_table(spark, "retargeted_training_metrics", metrics).select(
+        "epoch", "examples", "weighted_f1", "log_loss")
+
+
+def cross_validated_labels(spark: SparkSession, data_dir: str, folds: int = 5,
+                           settings: TrainingSettings = SETTINGS) -> DataFrame:
+    """Predict every rule-labelled line with a classifier that never saw it, to find doubtful rule labels.
+
+    Each fold's classifier is a naive Bayes model over word pieces, fitted in
+    one pass over the other folds.  A line whose prediction differs from its
+    label is ``suspect``; these rows are also stored for review.  With nothing
+    to learn from, a line keeps its label, with probability 0.
+    """
+    wp = WordPiece(spark, load_vocabulary(read_wordpiece_vocab(spark, data_dir)))
+    placed = shuffle_rows(labelled_extract_cache(spark, data_dir), settings.seed)
+    rows = reliable_checkpoint(
+        featurize(placed, wp, "text", settings.max_length, hashed_features=settings.hashed_features)
+        .select("tx_id", ((F.col("position") - 1) % folds).cast("int").alias("fold"), "label_string", "features"))
+    seen = rows.groupBy("label_string").agg(F.collect_set("fold").alias("folds")).orderBy("label_string").collect()
+    parts = []
+    for fold in range(folds):
+        labels = [r.label_string for r in seen if set(r.folds) != {fold}]
+        mine = rows.where(F.col("fold") == fold)
+        if not labels:
+            parts.append(mine.select("tx_id", "fold", "label_string", F.col("label_string").alias("predicted_label"),
+                                     F.lit(0.0).alias("label_probability")))
+            continue
+        known = F.array(*map(F.lit, labels))
+        place = F.array_position(known, F.col("label_string")).cast("int")
+        others = rows.where(F.col("fold") != fold).select("features", (place - 1).cast("double").alias("label"))
+        scored = predict(NaiveBayes(smoothing=0.1).fit(others), mine)
+        parts.append(scored.select(
+            "tx_id", "fold", "label_string", F.element_at(known, F.col("pred_class") + 1).alias("predicted_label"),
+            F.when(place > 0, F.get("probs", place - 1)).otherwise(0.0).alias("label_probability")))
+    checked = job_table(spark, "cross_validated_labels", reduce(DataFrame.unionByName, parts).withColumn(
+        "suspect", F.col("predicted_label") != F.col("label_string")))
+    job_table(spark, "suspect_labels", checked.where("suspect"))
+    return checked
+
+
 def retrain_with_corrections(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,
                              settings: TrainingSettings = SETTINGS) -> DataFrame:
     """Retrain on the labelled pool of the corrected transactions, warm-started from the old model.

@@ -34,11 +34,10 @@ from ledgerlab.operators.review import (
 from ledgerlab.operators.sampling import shuffle_key
 from ledgerlab.operators.scoring import run_suggestions
 from ledgerlab.sources.datasets import job_table
+from ledgerlab.sources.runs import read_run
 from ledgerlab.sources.tables import (
     read_label_decisions,
     read_ledger_lines,
-    read_model_runs,
-    read_scorer_outputs,
     read_wordpiece_vocab,
 )
 
@@ -63,8 +62,8 @@ def review_inputs(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_
     """
     if current is None:
         current = current_lines(read_ledger_lines(spark, data_dir), columns)
-    runs = read_model_runs(spark, data_dir)
-    suggestions = run_suggestions(read_scorer_outputs(spark, data_dir), runs, run_id)
+    runs, outputs = read_run(spark, data_dir, run_id)
+    suggestions = run_suggestions(outputs, runs, run_id)
     universe = review_universe(current, suggestions)
     decisions = read_label_decisions(spark, data_dir)
     return ReviewInputs(current, runs, decisions, universe, valid_decisions(decisions, universe))

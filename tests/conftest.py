@@ -26,7 +26,7 @@ def spark():
     session = get_session(
         "ledgerlab-tests", master="local[8]",
         conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
-              "spark.checkpoint.dir": scratch + "/checkpoints"})
+              "spark.checkpoint.dir": scratch + "/checkpoints", "spark.sql.warehouse.dir": scratch + "/warehouse"})
     session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
