@@ -84,18 +84,25 @@ def _order(content: Column, epoch: Column, seed: int) -> Column:
     return F.xxhash64(content, epoch, F.lit(seed))
 
 
+def _bucket(place: Column) -> Column:
+    """The leading bits of a place."""
+    return F.shiftright(place, 64 - BUCKET_BITS)
+
+
 def epoch_cuts(measured: DataFrame, granted: DataFrame, levels: Sequence[str], seed: int) -> DataFrame:
-    """Per leaf its ``full`` epochs and ``cut``, the last place of the next epoch that still fits (or null).
+    """Per leaf its ``full`` epochs and where the next epoch ends.
 
-    Tokens are summed by the leading bits of the order first; only the one
-    bucket in which the budget ends is put in exact order.
+    All buckets of the order below ``_cut_bucket`` fit, and of that one the
+    places up to ``_cut_inside`` (null: none).  Tokens are summed by the
+    leading bits of the order first; only the one bucket in which the budget
+    ends is put in exact order.
     """
     leaf = (granted.withColumn("full", F.floor(F.col("grant") / F.greatest(F.col("supply"), F.lit(1))).cast("int"))
             .withColumn("rest", F.col("grant") - F.col("full") * F.col("supply")).drop("grant", "supply"))
     placed = (measured.join(lookup_table(leaf), levels)
               .withColumn("place", _order(F.col("content"), F.col("full"), seed))
               .groupBy(*levels, "rest", "place").agg(F.sum("tokens").alias("tokens"))
-              .withColumn("bucket", F.shiftright("place", 64 - BUCKET_BITS)))
+              .withColumn("bucket", _bucket(F.col("place"))))
     placed = reliable_checkpoint(placed)
     before = Window.partitionBy(*levels).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (placed.groupBy(*levels, "rest", "bucket").agg(F.sum("tokens").alias("_sum"))
@@ -107,9 +114,8 @@ def epoch_cuts(measured: DataFrame, granted: DataFrame, levels: Sequence[str], s
             .withColumn("_upto", F.col("_before") + F.sum("tokens").over(upto))
             .groupBy(*levels).agg(F.max(F.when(F.col("_upto") <= F.col("rest"), F.col("place"))).alias("_inside"),
                                   F.min("bucket").alias("_bucket")))
-    # With no document of that bucket inside, the prefix ends where the bucket starts.
-    cut = F.coalesce("_inside", F.shiftleft(F.col("_bucket"), 64 - BUCKET_BITS) - 1)
-    return leaf.join(last, levels, "left").select(*levels, "full", cut.alias("cut"))
+    return leaf.join(last, levels, "left").select(*levels, "full", F.col("_bucket").alias("_cut_bucket"),
+                                                  F.col("_inside").alias("_cut_inside"))
 
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, float], key: str = "doc_id",
@@ -131,8 +137,10 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, flo
     granted = reliable_checkpoint(leaf_budgets(leaves, names, weights, budget, max_epochs))
     cuts = reliable_checkpoint(epoch_cuts(measured, granted, names, seed))
     marked = docs.withColumns(node).join(lookup_table(cuts), names)
-    extra = (_order(F.xxhash64(key, text), F.col("full"), seed) <= F.col("cut")).cast("int")
-    times = F.col("full") + F.coalesce(extra, F.lit(0))
+    place = _order(F.xxhash64(key, text), F.col("full"), seed)
+    extra = (_bucket(place) < F.col("_cut_bucket")) | (place <= F.col("_cut_inside"))
+    # Documents without words fit into any budget, but not into more epochs.
+    times = F.least(F.col("full") + F.coalesce(extra.cast("int"), F.lit(0)), F.lit(max_epochs))
     columns = [c for c in docs.columns if c != "epoch"]
     return (marked.withColumn("_times", times).where(F.col("_times") > 0)
             .select(*columns, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch")))

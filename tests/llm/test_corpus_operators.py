@@ -104,6 +104,15 @@ def test_mix_moves_shortages_to_siblings_first(spark):
     assert mixing.mix(docs.limit(0), levels, {}).count() == 0
 
 
+def test_used_up_source_with_many_documents_stays_within_its_epochs(spark):
+    # So many documents that some come first in the order of the epoch that no longer fits.
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 100 > 0, "word").otherwise("")
+                                      .alias("text"), F.lit("a").alias("source"))
+    mix = mixing.mix(docs, {"source": F.col("source")}, {}, budget=10**6, max_epochs=2)
+    times = mix.groupBy("doc_id").count().groupBy("count").count().collect()
+    assert [tuple(r) for r in times] == [(2, 40_000)]
+
+
 def test_shard_files_hold_every_document_once(spark, documents):
     folder = tempfile.mkdtemp(prefix="shards-", dir="/tmp")
     ranks = read_ranks()
