@@ -39,6 +39,13 @@ PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}(?!\w)
 CANDIDATE = r"(?<![\w.%+/-])(?:" + "|".join(
     (EMAIL, ACCESS_KEY, SECRET, IPV4, DATE_ISO, DATE_SLASH, DATE_DOT, SSN, CARD, PHONE)) + ")"
 
+# Digit groups with single spaces or hyphens between them, 13 digits or more: a card and its neighbours.
+DIGIT_GROUPS = r"(?<![\w.%+/-])(?=\d(?:[ -]?\d){12})\d++(?![\w@])(?:[ -]\d++(?![\w@]))*+"
+# A card inside them: groups of four digits or more, the last of any length.
+CARD_GROUPS = r"^[ -]?(?:\d{4,}[ -])*\d+$"
+# Where several lengths pass the checksum, the first of these is taken.
+CARD_LENGTHS = (16, 15, 19, 18, 17, 14, 13)
+
 # 270 * 271 days from 1900-01-01 (to 2100-05-02): the domain of dates.
 FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1900-01-01", 270, 271
 
@@ -137,6 +144,54 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda a, x: a + x)
 
 
+def is_card(digits: Column) -> Column:
+    """Whether a digit string passes the checksum of cards."""
+    return (luhn_sum(digits) % 10 == 0) & ~digits.rlike("^0+$")
+
+
+def mark_cards(groups: Column, marker: Column) -> Column:
+    """``struct(marked, cards)`` of digit groups: each card replaced by ``marker``, and the cards in order.
+
+    A card may start and end at any group, so a security code, an expiry date
+    or an order number beside it does not hide it.
+    """
+    parts = F.regexp_extract_all(groups, F.lit(r"[ -]?\d+"), F.lit(0))
+
+    def card_size(p: Column, i: Column) -> Column:
+        """How many groups from the ``i``-th on form a card; null for none."""
+        def reading(k: Column) -> Column:
+            return let(F.array_join(F.slice(p, i, k), ""), lambda r: let(
+                F.regexp_replace(r, "[ -]", ""), lambda d: F.when(
+                    r.rlike(CARD_GROUPS) & F.length(d).between(13, 19), F.when(is_card(d), F.struct(
+                        F.array_position(F.array(*map(F.lit, CARD_LENGTHS)), F.length(d)).alias("rank"),
+                        k.alias("size"))))))
+
+        sizes = F.sequence(F.lit(1), F.least(F.lit(5), F.size(p) - i + 1))
+        return F.array_min(F.transform(sizes, reading))["size"]
+
+    def walk(p: Column) -> Column:
+        start = F.struct(F.lit("").alias("marked"), F.array().cast("array<string>").alias("cards"),
+                         F.lit(1).alias("next"))
+
+        def step(s: Column, i: Column) -> Column:
+            part = F.get(p, i - 1)
+            passed = F.struct(F.concat(s["marked"], part).alias("marked"), s["cards"].alias("cards"),
+                              (i + 1).alias("next"))
+
+            def taken(size: Column) -> Column:
+                card = F.array_join(F.slice(p, i, size), "")
+                return F.when(size.isNull(), passed).otherwise(F.struct(
+                    F.concat(s["marked"], F.regexp_extract(part, "^[ -]?", 0), marker).alias("marked"),
+                    F.concat(s["cards"], F.array(F.regexp_replace(card, "^[ -]", ""))).alias("cards"),
+                    (i + size).alias("next")))
+
+            return F.when(i < s["next"], s).otherwise(let(card_size(p, i), taken))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(p)), start, step)
+
+    return let(parts, walk)
+
+
 def _card(value: Column, key: str) -> Column:
     """First digit kept, the rest permuted, check digit renewed; other numbers unchanged."""
     def renewed(d: Column) -> Column:
@@ -145,7 +200,7 @@ def _card(value: Column, key: str) -> Column:
             body, ((10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string")))
 
     return let(F.regexp_replace(value, "[^0-9]", ""), lambda d: F.when(
-        (luhn_sum(d) % 10 == 0) & ~d.rlike("^0+$"), refill(value, renewed(d))).otherwise(value))
+        is_card(d), refill(value, renewed(d))).otherwise(value))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -219,15 +274,8 @@ def pseudonym(value: Column, key: str) -> Column:
             .otherwise(value))
 
 
-def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Replace the personal data in ``text`` and add ``pseudonyms``, the replacements in text order.
-
-    A null text stays null with an empty list, like a text without personal
-    data.  Candidates that fail their check (a 16-digit number with a wrong
-    checksum, 2023-02-31) stay as they are and are not listed.  All other
-    columns are kept; a column named ``pseudonyms`` is replaced.
-    """
-    value = F.col(text)
+def _replaced(value: Column, key: str) -> Column:
+    """``struct(text, pseudonyms)`` of a text, each candidate replaced where it stands."""
     found = F.regexp_extract_all(value, F.lit(CANDIDATE), F.lit(0))
     pairs = F.transform(found, lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("new")))
 
@@ -238,8 +286,47 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
                 piece, F.coalesce(F.get(x, i)["new"], F.lit("")))), "").alias("text"),
             F.transform(F.filter(x, lambda p: p["old"] != p["new"]), lambda p: p["new"]).alias("pseudonyms"))
 
+    return let(pairs, woven)
+
+
+def _replaced_around_cards(value: Column, key: str) -> Column:
+    """Like ``_replaced``, with the cards among longer digit groups taken out first."""
+    def marked(marker: Column) -> Column:
+        runs = F.transform(F.regexp_extract_all(value, F.lit(DIGIT_GROUPS), F.lit(0)), lambda g: mark_cards(g, marker))
+
+        def joined(r: Column) -> Column:
+            text = F.array_join(F.transform(F.split(value, DIGIT_GROUPS, -1), lambda piece, i: F.concat(
+                piece, F.coalesce(F.get(r, i)["marked"], F.lit("")))), "")
+            cards = F.transform(F.flatten(F.transform(r, lambda x: x["cards"])), lambda c: _card(c, key))
+            pieces = F.transform(F.split(text, marker, -1), lambda piece: _replaced(piece, key))
+            return let(F.struct(pieces.alias("pieces"), cards.alias("cards")), woven)
+
+        return let(runs, joined)
+
+    def woven(x: Column) -> Column:
+        return F.struct(
+            F.array_join(F.transform(x["pieces"], lambda piece, i: F.concat(
+                piece["text"], F.coalesce(F.get(x["cards"], i), F.lit("")))), "").alias("text"),
+            F.flatten(F.transform(x["pieces"], lambda piece, i: F.concat(
+                piece["pseudonyms"], F.filter(F.array(F.get(x["cards"], i)), lambda c: c.isNotNull()))))
+            .alias("pseudonyms"))
+
+    # No text holds its own digest.
+    return let(F.concat(F.lit("<"), F.sha2(value, 256), F.lit(">")), marked)
+
+
+def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """Replace the personal data in ``text`` and add ``pseudonyms``, the replacements in text order.
+
+    A null text stays null with an empty list, like a text without personal
+    data.  Candidates that fail their check (a 16-digit number with a wrong
+    checksum, 2023-02-31) stay as they are and are not listed.  All other
+    columns are kept; a column named ``pseudonyms`` is replaced.
+    """
+    value = F.col(text)
     # Every format holds one of these characters: one cheap scan passes over most texts.
-    result = F.when(value.rlike("[0-9@=:]"), let(pairs, woven))
+    result = (F.when(value.rlike(DIGIT_GROUPS), _replaced_around_cards(value, key))
+              .when(value.rlike("[0-9@=:]"), _replaced(value, key)))
     unchanged = F.struct(value.alias("text"), F.array().cast("array<string>").alias("pseudonyms"))
     done = docs.withColumn("pseudonyms", F.coalesce(result, unchanged))
     return done.withColumn(text, F.col("pseudonyms.text")).withColumn("pseudonyms", F.col("pseudonyms.pseudonyms"))

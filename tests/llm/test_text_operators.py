@@ -38,6 +38,24 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert pseudonyms.pseudonymise(docs.limit(0), "key").count() == 0
 
 
+def test_cards_are_found_beside_other_numbers(spark):
+    # All values are made up for the test.
+    card, code = "4111 1111 1111 1111", r"(4\d{3} \d{4} \d{4} \d{4})"
+    forms = ["%s", "%s 123", "%s 12/26", "%s-123.", "no 12 %s 7", "%s 625-555-7196", "%s 12ab"]
+    docs = spark.createDataFrame([(i, f % card, None) for i, f in enumerate(forms)], DOC)
+    out = [r for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    new = out[0].text
+    assert re.fullmatch(code, new) and new != card and luhn_ok(new.replace(" ", ""))
+    for form, row in zip(forms, out):
+        if "625" not in form:
+            assert (row.text, row.pseudonyms) == (form % new, [new])
+    assert out[5].text == " ".join(out[5].pseudonyms) and out[5].pseudonyms[0] == new
+    assert re.fullmatch(r"6\d\d-\d{3}-\d{4}", out[5].pseudonyms[1]) and "625-555-7196" not in out[5].text
+    pair = spark.createDataFrame([(0, f"{card} 5500 0000 0000 0004 x", None)], DOC)
+    both = pseudonyms.pseudonymise(pair, "key").first()
+    assert len(both.pseudonyms) == 2 and both.pseudonyms[0] == new and both.text == " ".join(both.pseudonyms) + " x"
+
+
 def test_digit_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert numbers.select(pseudonyms.permute_digits(F.col("d"), "k", "t").alias("p")).distinct().count() == 1000
