@@ -6,7 +6,8 @@ same format.  Replacements come from a keyed Feistel permutation of the
 format's own domain, so
 
 * equal values get equal pseudonyms in every document and stay linked;
-* different values of a format never share one;
+* different values of a format never share one (day-first and month-first
+  dates are two formats);
 * a card still passes its checksum, a date is still a date.
 
 The key is the only secret: whoever holds it can invert the permutation.
@@ -28,8 +29,8 @@ ACCESS_KEY = r"AKIA[0-9A-Z]{16}(?!\w)"
 SECRET_NAME = r"(?:token|secret|password|passwd|api_?key)[ ]?[=:][ ]?[\"']?"
 SECRET = SECRET_NAME + r"[A-Za-z0-9]{12,}"
 IPV4 = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
-DATE_ISO = r"(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])"
-DATE_SLASH = r"[01]?\d/[0-3]?\d/(?:19|20)\d\d(?![\w/])"
+DATE_ISO = r"(?:19|20)\d\d-[01]\d-[0-3]\d(?:(?=[Tt]\d\d)|(?![\w-]))"
+DATE_SLASH = r"[0-3]?\d/[0-3]?\d/(?:19|20)\d\d(?![\w/])"
 DATE_DOT = r"[0-3]?\d\.[01]?\d\.(?:19|20)\d\d(?!\w)"
 SSN = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 CARD = r"\d(?:[ -]?\d){12,18}(?!\w)"
@@ -255,6 +256,12 @@ def _date(value: Column, key: str, pattern: str) -> Column:
         day.isNotNull() & F.datediff(day, first).between(0, DAYS_HIGH * DAYS_LOW - 1), moved(day)).otherwise(value))
 
 
+def _slash_date(value: Column, key: str) -> Column:
+    """Month first where that gives a month, so 05/03/2020 is the 3rd of May; day first otherwise (25/03/2020)."""
+    first = F.substring_index(value, "/", 1).cast("int")
+    return F.when(first <= 12, _date(value, key, "MM/dd/yyyy")).otherwise(_date(value, key, "dd/MM/yyyy"))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one candidate value; a value that fails its format's check is returned unchanged."""
     at = F.instr(value, "@")
@@ -264,7 +271,7 @@ def pseudonym(value: Column, key: str) -> Column:
                                                           permute_text(F.substr(value, F.lit(5)), key, "credential")))
             .when(value.rlike("^" + IPV4 + "$"), _ipv4(value, key))
             .when(value.rlike("^" + DATE_ISO + "$"), _date(value, key, "yyyy-MM-dd"))
-            .when(value.rlike("^" + DATE_SLASH + "$"), _date(value, key, "MM/dd/yyyy"))
+            .when(value.rlike("^" + DATE_SLASH + "$"), _slash_date(value, key))
             .when(value.rlike("^" + DATE_DOT + "$"), _date(value, key, "dd.MM.yyyy"))
             .when(value.rlike("^" + SSN + "$"), _ssn(value, key))
             .when(value.rlike("^" + CARD + "$"), _card(value, key))

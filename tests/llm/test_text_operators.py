@@ -56,6 +56,17 @@ def test_cards_are_found_beside_other_numbers(spark):
     assert len(both.pseudonyms) == 2 and both.pseudonyms[0] == new and both.text == " ".join(both.pseudonyms) + " x"
 
 
+def test_each_date_form_is_replaced_and_linked(spark):
+    # All values are made up for the test.
+    texts = ["2020-03-25", "25/03/2020", "03/25/2020", "25.03.2020", "2020-03-25T10:15", "15/03/2020", "31/02/2020"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOC)
+    out = [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    year, month, day = out[0].split("-")
+    assert out[0] != texts[0] and out[4] == out[0] + "T10:15"
+    assert out[1:4] == [f"{day}/{month}/{year}", f"{month}/{day}/{year}", f"{day}.{month}.{year}"]
+    assert out[5] != texts[5] and out[6] == texts[6]
+
+
 def test_digit_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert numbers.select(pseudonyms.permute_digits(F.col("d"), "k", "t").alias("p")).distinct().count() == 1000
