@@ -12,14 +12,16 @@ overlapping windows: each window scores its second half, with the first half
 as context, so every word is scored once, in batches of masked attention.
 
 Counts cover every training document and are joined by word, with the frequent
-words sent to the tasks and the rare ones shuffled.  Only the attention
-weights, a few thousand numbers, are fitted on a bounded sample.
+words sent to the tasks and the rare ones shuffled.  The groups come from the
+company that subwords keep in all training documents.  The attention weights
+start from a fit on a sample; then every task goes on with all training
+documents of its partition, and the weights are averaged.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +38,8 @@ GROUPS, WIDTH = 32, 16
 # Leading subwords told apart: the most frequent ones, one for all others, and the end of a text.
 N_IDS = 4096
 SAMPLE_DOCS, STEPS, BATCH = 4000, 200, 256
+# Frequent subwords whose nearness tells the others apart.
+COMMON = 256
 FREQUENT_WORDS = 50_000
 COUNTER_WORDS = 400_000
 SMOOTHING = 0.1
@@ -65,21 +69,18 @@ class AttentionModel:
                         "mixed": mixed, "distance": distance}
 
 
-def train_attention(windows: np.ndarray, group: np.ndarray, seed: int = 0) -> AttentionModel:
-    """Fit the head on rows of ``WINDOW + 1`` subword ids with Adam."""
-    rng, n_ids = np.random.default_rng(seed), len(group)
-    shape = {"query": (n_ids, WIDTH), "key": (n_ids, WIDTH), "value": (n_ids, WIDTH), "near": (WINDOW,),
-             "out": (WIDTH, GROUPS), "last": (n_ids, GROUPS)}
-    w = {k: (rng.normal(size=s) * (0.0 if k in ("near", "last") else 0.3)).astype(np.float32)
-         for k, s in shape.items()}
-    model = AttentionModel(group, w)
-    if not len(windows):
-        return model
-    share = np.bincount(group[windows].ravel(), minlength=GROUPS) + 1.0
-    w["last"] += np.log(share / share.sum()).astype(np.float32)
+def sum_by_id(ids: np.ndarray, values: np.ndarray, n_ids: int) -> np.ndarray:
+    """Sum the last axis' vectors of ``values`` per id."""
+    width = values.shape[-1]
+    cells = ids.reshape(-1, 1) * width + np.arange(width)
+    return np.bincount(cells.ravel(), values.ravel(), n_ids * width).reshape(n_ids, width).astype(np.float32)
+
+
+def fit(model: AttentionModel, batches: Iterable[np.ndarray], rate: Callable[[int], float]) -> int:
+    """Improve the weights in place with Adam, one step per batch of windows; returns the number of windows."""
+    w, group, n_windows = model.weights, model.group, 0
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
-    for step in range(1, STEPS + 1):
-        rows = windows[rng.integers(len(windows), size=BATCH)]
+    for step, rows in enumerate(batches, 1):
         ids, target = rows[:, :-1], group[rows[:, 1:]]
         logs, s = model.forward(ids, 0)
         attention = s["scores"] / s["total"]
@@ -89,39 +90,64 @@ def train_attention(windows: np.ndarray, group: np.ndarray, seed: int = 0) -> At
         d_mixed = d_logits @ w["out"].T
         d_attention = d_mixed @ s["values"].transpose(0, 2, 1)
         d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True))
-        grads = {k: np.zeros_like(v) for k, v in w.items()}
-        np.add.at(grads["query"], ids, d_scores @ s["keys"])
-        np.add.at(grads["key"], ids, d_scores.transpose(0, 2, 1) @ s["query"])
-        np.add.at(grads["value"], ids, attention.transpose(0, 2, 1) @ d_mixed)
-        np.add.at(grads["last"], ids, d_logits)
+        n_ids = len(group)
+        grads = {"query": sum_by_id(ids, d_scores @ s["keys"], n_ids),
+                 "key": sum_by_id(ids, d_scores.transpose(0, 2, 1) @ s["query"], n_ids),
+                 "value": sum_by_id(ids, attention.transpose(0, 2, 1) @ d_mixed, n_ids),
+                 "last": sum_by_id(ids, d_logits, n_ids)}
         causal = s["distance"] >= 0
         grads["near"] = np.bincount(s["distance"][causal], d_scores.sum(axis=0)[causal], WINDOW).astype(np.float32)
         grads["out"] = np.einsum("btw,btg->wg", s["mixed"], d_logits)
-        rate = 0.02 * min(1.0, 2 * (1 - step / (STEPS + 1)))
         for k, g in grads.items():
             m, v = moment[k]
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
-            w[k] -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            w[k] -= (rate(step) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+        n_windows += len(rows)
+    return n_windows
+
+
+def train_attention(windows: np.ndarray, group: np.ndarray, seed: int = 0) -> AttentionModel:
+    """Fit a new head on random rows of ``windows``, each ``WINDOW + 1`` subword ids."""
+    rng, n_ids = np.random.default_rng(seed), len(group)
+    shape = {"query": (n_ids, WIDTH), "key": (n_ids, WIDTH), "value": (n_ids, WIDTH), "near": (WINDOW,),
+             "out": (WIDTH, GROUPS), "last": (n_ids, GROUPS)}
+    w = {k: (rng.normal(size=s) * (0.0 if k in ("near", "last") else 0.3)).astype(np.float32)
+         for k, s in shape.items()}
+    model = AttentionModel(group, w)
+    if not len(windows):
+        return model
+    share = np.bincount(group[windows].ravel(), minlength=GROUPS) + 1.0
+    w["last"] += np.log(share / share.sum()).astype(np.float32)
+    batches = (windows[rng.integers(len(windows), size=BATCH)] for _ in range(STEPS))
+    fit(model, batches, lambda step: 0.02 * min(1.0, 2 * (1 - step / (STEPS + 1))))
     return model
 
 
-def subword_groups(sequences: list[np.ndarray], n_ids: int = N_IDS, seed: int = 0) -> np.ndarray:
-    """Group the ids by the company they keep: k-means on their co-occurrence with frequent ids.
+def company(sequences: Iterable[np.ndarray], n_ids: int = N_IDS) -> np.ndarray:
+    """Per id how often it stands near each of the ``COMMON`` most frequent ones, and in the last column its count.
 
-    The last id is the end of a text and has the last group to itself.
+    Ids are ranks by frequency, but the last two stand for all rare subwords and the end of a text.
     """
-    seen = np.bincount(np.concatenate([*sequences, [0]]), minlength=n_ids).astype(float)
-    common = np.argsort(-seen, kind="stable")[:256]
     column = np.full(n_ids, -1)
-    column[common] = np.arange(len(common))
-    together = np.zeros((n_ids, len(common)))
+    column[:COMMON - 2], column[-2:] = np.arange(COMMON - 2), (COMMON - 2, COMMON - 1)
+    found = np.zeros((n_ids, COMMON + 1))
     for ids in sequences:
         for part in range(0, len(ids), 256):
             near = ids[part:part + 256]
-            profile = np.bincount(column[near][column[near] >= 0], minlength=len(common))
+            columns = column[near]
+            profile = np.append(np.bincount(columns[columns >= 0], minlength=COMMON), 1)
             inside, times = np.unique(near, return_counts=True)
-            together[inside] += times[:, None] * profile
+            found[inside] += times[:, None] * profile
+    return found
+
+
+def subword_groups(found: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Group the ids by the company they keep: k-means on their co-occurrence with frequent ids.
+
+    The last id is the end of a text and has the last group to itself.
+    """
+    together, seen, n_ids = found[:, :-1], found[:, -1], len(found)
     expected = together.sum(axis=1, keepdims=True) * together.sum(axis=0) / max(together.sum(), 1)
     lift = np.log((together + 5 * together.sum(axis=0) / max(together.sum(), 1) + 1e-9)
                   / (expected + 5 * together.sum(axis=0) / max(together.sum(), 1) + 1e-9))
@@ -200,6 +226,46 @@ def text_windows(ids: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 1)[::step]
 
 
+def each_word_once(sequences: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Batches of windows in which every word of every text is to be predicted once."""
+    rows, n_rows = [], 0
+    for ids in sequences:
+        windows = text_windows(ids)
+        for start in range((len(windows) - 1) % 2, len(windows), 2 * BATCH):
+            rows.append(windows[start:start + 2 * BATCH:2])
+            n_rows += len(rows[-1])
+            if n_rows >= BATCH:
+                yield np.concatenate(rows)
+                rows, n_rows = [], 0
+    if rows:
+        yield np.concatenate(rows)
+
+
+def sum_over_tasks(sequences: DataFrame, measure: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray | float:
+    """Sum of ``measure`` over the partitions of ``ids``, added up in the executors; 0 without partitions."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (ids.values.to_numpy().astype(np.int64) for batch in batches for ids in batch.column(0))
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([measure(texts).astype(np.float64).tobytes()], pa.binary())})
+
+    sums = sequences.select("ids").mapInArrow(run, "sums binary").rdd.map(lambda r: np.frombuffer(r[0]))
+    return sums.treeAggregate(0.0, np.add, np.add)
+
+
+def train_on_all(model: AttentionModel, sequences: DataFrame) -> AttentionModel:
+    """Go on training with every text: each task with its own, then the mean weights by number of windows."""
+    def trained(texts: Iterator[np.ndarray]) -> np.ndarray:
+        own = AttentionModel(model.group, {k: v.copy() for k, v in model.weights.items()})
+        n = fit(own, each_word_once(texts), lambda step: 0.01 / step**0.5)
+        return np.concatenate([*(v.ravel() * float(n) for v in own.weights.values()), [n]])
+
+    sums = sum_over_tasks(sequences, trained)
+    if not np.any(sums):
+        return model
+    sizes = np.cumsum([v.size for v in model.weights.values()])
+    means = np.split((sums / sums[-1]).astype(np.float32), sizes)
+    return AttentionModel(model.group, {k: m.reshape(v.shape) for (k, v), m in zip(model.weights.items(), means)})
+
+
 def group_scores(model: AttentionModel, texts: list[np.ndarray], offset: np.ndarray) -> np.ndarray:
     """Per text the sum of log10 P(group of the next word) plus the group's ``offset``, each word once."""
     step = WINDOW - CONTEXT
@@ -234,17 +300,20 @@ def score_texts(docs: DataFrame, training: Column, ranks: bytes, key: str = "doc
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead = LeadingSubwords(ranks, rank)
         for batch in batches:
+            ids = []
             for value in batch.column(0):
                 words = tokens_of(value.as_py())
                 lead.learn(dict.fromkeys(words))
-                yield pa.RecordBatch.from_pydict({"ids": pa.array([[lead[w] for w in words]], pa.list_(pa.int32()))})
-
-    sample = (docs.where(training).select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"), key)
-              .orderBy(F.xxhash64(key)).limit(SAMPLE_DOCS).select("text"))
-    sequences = [np.array(r.ids) for r in sample.mapInArrow(leading, "ids array<int>").collect()]
-    group = subword_groups(sequences)
-    model = train_attention(np.concatenate([text_windows(s) for s in sequences]) if sequences else np.empty((0, 0)),
-                            group)
+                ids.append(np.fromiter(map(lead.__getitem__, words), np.int16, len(words)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.list_(pa.int16())), batch.column(1)],
+                                             names=["ids", "place"])
+
+    texts = docs.where(training).select(F.coalesce(F.col(text), F.lit("")).cast("binary"), F.xxhash64(key))
+    sequences = store(texts.mapInArrow(leading, "ids array<short>, place long"), "leading_subwords")
+    found = sum_over_tasks(sequences, lambda texts: company(texts).ravel())
+    group = subword_groups((found + np.zeros(N_IDS * (COMMON + 1))).reshape(N_IDS, COMMON + 1))
+    sample = [text_windows(np.array(r.ids)) for r in sequences.orderBy("place").limit(SAMPLE_DOCS).collect()]
+    model = train_on_all(train_attention(np.concatenate(sample) if sample else np.empty((0, 0)), group), sequences)
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead, totals = LeadingSubwords(ranks, rank), np.zeros((GROUPS, 2))

@@ -150,3 +150,19 @@ def test_scores_beat_word_counts_on_held_out_texts(spark, documents):
         assert math.isclose(scored[i].base_score, base, rel_tol=1e-9) and scored[i].n_tokens == len(t)
         assert scored[i].n_known == sum(w in seen for w in t) and scored[i].train_tokens == n
     assert sum(scored[i].score for i in held) > sum(scored[i].base_score for i in held) * 0.97
+
+
+def test_every_training_text_shapes_the_model(spark):
+    # Ids made up for the test: long and short texts, in several partitions.
+    texts = [list(range(i % 7, i % 7 + n)) for i, n in enumerate([1, 15, 16, 17, 40, 4000])]
+    windows = np.concatenate(list(attention.each_word_once(map(np.array, texts))))
+    targets = Counter(windows[:, 1:].ravel().tolist())
+    del targets[attention.N_IDS - 1]
+    assert targets == Counter(i for t in texts for i in t)
+    stored = spark.createDataFrame([(t,) for t in texts], "ids array<short>").repartition(3)
+    found = attention.sum_over_tasks(stored, lambda t: attention.company(t).ravel()).reshape(attention.N_IDS, -1)
+    assert np.array_equal(found, attention.company(map(np.array, texts)))
+    start = attention.train_attention(windows[:0], np.arange(attention.N_IDS) % attention.GROUPS)
+    last = attention.train_on_all(start, stored.where("size(ids) < 4000")).weights["last"]
+    moved = np.flatnonzero((last != start.weights["last"]).any(axis=1))
+    assert set(range(43)) <= set(moved.tolist())
