@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlab.llm.tables import store
+
 PAIRS = 200_000
 STEPS = 30
 
@@ -38,8 +40,8 @@ def traits(s: Column) -> dict[str, Column]:
     }
 
 
-def fit_preferences(values: np.ndarray, better: np.ndarray, seed: int = 0) -> tuple[np.ndarray, float]:
-    """Weights and threshold from labelled trait rows; ``better`` is true for label 1.
+def fit_preferences(values: np.ndarray, better: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Weights from labelled trait rows; ``better`` is true for label 1.
 
     Newton steps on the logistic loss of ``PAIRS`` random (better, worse)
     pairs.  With one label only there is no preference: all weights are 0.
@@ -55,23 +57,29 @@ def fit_preferences(values: np.ndarray, better: np.ndarray, seed: int = 0) -> tu
             slope = diff.T @ wrong / PAIRS - penalty @ weights
             bend = (diff * (wrong * (1 - wrong))[:, None]).T @ diff / PAIRS + penalty
             weights = weights + np.linalg.solve(bend, slope)
-    scores = values @ weights
-    return weights, float(np.quantile(scores, 1 - better.mean())) if len(scores) else 0.0
+    return weights
 
 
 def rank_quality(docs: DataFrame, signals: str, labelled: DataFrame, label: str,
-                 max_labelled: int = 100_000) -> DataFrame:
+                 max_labelled: int = 100_000, key: str = "doc_id") -> DataFrame:
     """Add ``score`` (0 to 1; 0.5 at the threshold) to ``docs``.
 
     ``docs`` and ``labelled`` both carry the ``signals`` column of
-    ``text_signals``; ``labelled`` also a 0/1 ``label``.  If there are more than
-    ``max_labelled`` such rows, those with the smallest hash are used.
+    ``text_signals``; ``labelled`` also a ``key`` and a 0/1 ``label``.  If there are
+    more than ``max_labelled`` such rows, the weights are fitted on those whose
+    key has the smallest hash; the threshold always comes from all of them.
     """
     named = traits(F.col(signals))
-    rows = (labelled.where(F.col(label).isin(0, 1))
-            .select(F.col(label).alias("_label"), F.array(*(c.cast("double") for c in named.values())).alias("_x"))
-            .orderBy(F.xxhash64("_x", "_label")).limit(max_labelled).collect())
-    values = np.array([r[1] for r in rows]).reshape(-1, len(named))
-    weights, threshold = fit_preferences(values, np.array([r[0] == 1 for r in rows], bool))
+    rows = store(labelled.where(F.col(label).isin(0, 1)).select(
+        F.xxhash64(key).alias("_place"), F.col(label).cast("int").alias("_label"),
+        F.array(*(c.cast("double") for c in named.values())).alias("_x")), "labelled_traits")
+    sample = rows.orderBy("_place", "_label", "_x").limit(max_labelled).collect()
+    weights = fit_preferences(np.array([r["_x"] for r in sample]).reshape(-1, len(named)),
+                              np.array([r["_label"] == 1 for r in sample], bool))
+    threshold = 0.0
+    if sample:
+        share = rows.agg(F.avg("_label")).first()[0]
+        scores = sum((F.col("_x")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+        threshold = rows.agg(F.percentile_approx(scores, 1 - share, 1_000_000)).first()[0]
     total = sum((c * float(w) for c, w in zip(named.values(), weights)), F.lit(-threshold))
     return docs.withColumn("score", 1 / (1 + F.exp(-total)))

@@ -135,3 +135,18 @@ def test_preferences_rank_held_out_documents(spark, sf001):
     scored = pairwise_quality.rank_quality(test, "_signals", train, "quality")
     assert scored.where((F.col("score") >= 0.5) == (F.col("quality") == 1)).count() >= 0.95 * test.count()
     assert pairwise_quality.rank_quality(docs, "_signals", train.limit(0), "quality").first().score == 0.5
+
+
+def test_copies_do_not_fill_the_preference_sample(spark, monkeypatch):
+    # Made-up texts: half of the labelled rows are copies of one of them.
+    texts = spark.range(400).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("quality"), F.when(
+        F.col("id") % 4 < 2, "the same words").otherwise(F.repeat(F.lit("more words "), F.col("id").cast("int") + 1))
+        .alias("text"))
+    seen, fit = [], pairwise_quality.fit_preferences
+    monkeypatch.setattr(pairwise_quality, "fit_preferences", lambda v, b: seen.append((v, b)) or fit(v, b))
+    rows = quality_rules.with_signals(texts)
+    pairwise_quality.rank_quality(rows, "_signals", rows, "quality", max_labelled=100)
+    (values, better), = seen
+    _, place, times = np.unique(values, axis=0, return_inverse=True, return_counts=True)
+    copies = better[place.ravel() == times.argmax()]
+    assert len(values) == 100 and 35 <= len(copies) <= 65 and 10 <= copies.sum() <= len(copies) - 10
