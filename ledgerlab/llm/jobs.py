@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlab.llm import (attention, contamination, mixing, pairwise_quality, pseudonyms, quality_rules, sequences,
-                           sharding, simhash)
+from ledgerlab.llm import (attention, byte_pairs, contamination, mixing, pairwise_quality, pseudonyms, quality_rules,
+                           repetitions, sequences, sharding, simhash, whitening)
 from ledgerlab.llm.subwords import read_ranks
 from ledgerlab.llm.tables import store
 from ledgerlab.session import run_token, work_dir
@@ -114,3 +114,43 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labelled = counted.where(fold != 1).join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
     return pairwise_quality.rank_quality(counted, "_signals", labelled, "quality").select(
         "doc_id", (fold == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs in figures: how many, the one with most periods, and digests of the results."""
+    found = repetitions.collapse_runs(docs)
+    # The earlier run stays unless the next one has more periods: lengths are compared across periods, exactly.
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda top, run: F.when(
+        run["length"] * top["period"] > top["length"] * run["period"], run).otherwise(top))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    return found.withColumn("_best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "_best.start", "_best.length", "_best.period",
+        F.floor(1000 * F.col("_best.length") / F.col("_best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every usable embedding, one row each."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point("embedding").alias("x")) \
+        .where(F.col("x").isNotNull())
+    model = whitening.fit_whitening(store(rows.select("x").distinct(), "distinct-vectors"), "x", components=4)
+    sums = F.array(*map(F.lit, model.sums)).cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda x, s: F.coalesce(x, F.lit(0)) * model.n - s)
+    shares = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return rows.select(
+        "vec_id", F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap * gap).alias("deviation"),
+        F.posexplode(model.apply("x")).alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded as subword ids and decoded again: number of ids and digests of both."""
+    ranks = read_ranks(name="byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return encoded.select("doc_id", "ids", byte_pairs.decoded("ids", ranks).alias("decoded")).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
