@@ -12,7 +12,7 @@ place agree from there on.  That allows a long text to be split by many tasks:
 4. encode the pieces between these places and join the ids in order.
 
 A text in which two chunks never meet (one word longer than the overlap) is
-split in one go.  Ids are stored packed, as little-endian unsigned 32-bit
+split in one go.  Shorter texts are one chunk and stay where they are.  Ids are stored packed, as little-endian unsigned 32-bit
 integers, the form that trainers read.
 """
 
@@ -30,12 +30,15 @@ from pyspark.sql import functions as F
 from ledgerlab.llm.subwords import SPLIT
 from ledgerlab.llm.tables import store
 
-CHUNK = 16384  # characters of a chunk
+# Characters of a chunk: some hundredths of a second of work.  Smaller ones cost more to move than they save.
+CHUNK = 65536
 OVERLAP = 256  # characters that a chunk reaches into the next one
 # A piece that ends closer than this to a chunk's end might go on behind it: the longest suffix is "'re".
 UNSURE = 3
 # Pieces whose ids a task remembers, and the longest of them.
-REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 100_000, 40
+# Results handed back at once; a whole batch of long texts would have to fit into memory a second time.
+SLICE = 256
 
 PACKED = "<u4"
 
@@ -63,6 +66,12 @@ class PieceIds(dict):
         return ids
 
 
+def _slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in batches:
+        for first in range(0, len(batch), SLICE):
+            yield batch.iloc[first:first + SLICE]
+
+
 def _encoder(ranks: bytes):
     """A column function: the packed ids of whole texts; null stays null."""
     @F.pandas_udf("binary")
@@ -70,7 +79,7 @@ def _encoder(ranks: bytes):
         import regex
 
         split, ids = regex.compile(SPLIT).findall, PieceIds(ranks).__getitem__
-        for texts in batches:
+        for texts in _slices(batches):
             yield pd.Series([None if t is None else b"".join(map(ids, split(t))) for t in texts], dtype=object)
 
     return encode
@@ -121,7 +130,7 @@ def _segment_encoder(ranks: bytes):
 
 
 def stitched_ids(texts: DataFrame, ranks: bytes, chunk: int, overlap: int) -> DataFrame:
-    """``key, ids`` of each distinct text of ``key, text`` whose chunks all meet."""
+    """``key, ids`` of each distinct text of ``key, text``."""
     parts = cut_texts(texts, chunk, overlap).distinct()
     parts = store(parts.withColumn("starts", _piece_starts(chunk)("text", "place")), "text-chunks")
     behind = (F.col("place") + 1) * chunk
@@ -139,7 +148,9 @@ def stitched_ids(texts: DataFrame, ranks: bytes, chunk: int, overlap: int) -> Da
     whole = parts.join(spans, ["key", "place"]).join(torn, "key", "left_anti").withColumn(
         "end", F.when(F.col("last"), F.lit(2**62)).otherwise(F.col("end")))
     encoded = whole.select("key", "place", _segment_encoder(ranks)("text", "starts", "first", "end").alias("ids"))
-    return encoded.groupBy("key").agg(F.expr("listagg(ids, X'') WITHIN GROUP (ORDER BY place)").alias("ids"))
+    joined = encoded.groupBy("key").agg(F.expr("listagg(ids, X'') WITHIN GROUP (ORDER BY place)").alias("ids"))
+    at_once = texts.join(torn, "key", "left_semi").distinct().select("key", _encoder(ranks)("text").alias("ids"))
+    return joined.unionByName(at_once)
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids", chunk: int = CHUNK,
@@ -157,9 +168,8 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "
     long = docs.where(is_long)
     found = store(stitched_ids(long.select(key.alias("key"), content.alias("text")), ranks, chunk, overlap), "text-ids")
     found = found.select(F.col("key").alias("_text_key"), F.col("ids").alias("_text_ids"))
-    joined = long.join(found, key == F.col("_text_key"), "left")
-    rest = encode(F.when(F.col("_text_ids").isNull(), content))
-    return short.unionByName(joined.withColumn(ids, F.coalesce("_text_ids", rest)).select(*short.columns))
+    joined = long.join(found, key == F.col("_text_key"), "left").withColumn(ids, F.col("_text_ids"))
+    return short.unionByName(joined.select(*short.columns))
 
 
 def decoded(ids: str | Column, ranks: bytes) -> Column:
@@ -167,7 +177,7 @@ def decoded(ids: str | Column, ranks: bytes) -> Column:
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         piece = {rank: content for content, rank in parse_ranks(ranks).items()}.__getitem__
-        for packed in batches:
+        for packed in _slices(batches):
             yield pd.Series([None if p is None else b"".join(map(piece, np.frombuffer(p, PACKED).tolist()))
                              for p in packed], dtype=object)
 

@@ -152,22 +152,26 @@ def _scaled(model: Whitening) -> np.ndarray:
     return model.components / np.sqrt(model.eigenvalues)[:, None]
 
 
-def matrix_of(vectors: list, d: int) -> np.ndarray:
+def matrix_of(vectors: list | pa.ListArray, d: int) -> np.ndarray:
     """Vectors as rows; one shorter than ``d`` ends in zeros."""
+    if isinstance(vectors, pa.ListArray):
+        if (np.diff(vectors.offsets) == d).all():
+            return vectors.flatten().to_numpy().reshape(-1, d)
+        vectors = vectors.to_pylist()
     if all(len(v) == d for v in vectors):
         return np.array(vectors, np.int64).reshape(-1, d)
     return np.array([np.pad(np.asarray(v, np.int64), (0, d - len(v))) for v in vectors], np.int64).reshape(-1, d)
 
 
-def centred(vectors: list, n: int, sums: np.ndarray) -> np.ndarray:
+def centred(vectors: list | pa.ListArray, n: int, sums: np.ndarray) -> np.ndarray:
     """``x - sums / n`` of each vector, rounded once."""
     return (matrix_of(vectors, len(sums)) * n - sums) / n
 
 
-def summed(fit: DataFrame, part: Callable[[list], np.ndarray], kind: str, cells: int) -> np.ndarray:
+def summed(fit: DataFrame, part: Callable[[pa.ListArray], np.ndarray], kind: str, cells: int) -> np.ndarray:
     """The sum over all vectors of an array with ``cells`` entries that ``part`` computes for a batch of them."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(part(batch.column(0).to_pylist()).ravel() for batch in batches if batch.num_rows)
+        total = sum(part(batch.column(0)).ravel() for batch in batches if batch.num_rows)
         if isinstance(total, np.ndarray):
             yield pa.RecordBatch.from_pydict({"cell": np.arange(cells, dtype=np.int32), "v": total})
 
@@ -189,7 +193,7 @@ def fit_whitening(fit: DataFrame, vector: str, components: int = 4) -> Whitening
     n, d = fit.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size(vector)), F.lit(0))).first()
     sums = summed(fit, lambda rows: matrix_of(rows, d).sum(axis=0), "long", d)
 
-    def products(rows: list) -> np.ndarray:
+    def products(rows: pa.ListArray) -> np.ndarray:
         x = centred(rows, n, sums)
         return x.T @ x
 
@@ -198,7 +202,7 @@ def fit_whitening(fit: DataFrame, vector: str, components: int = 4) -> Whitening
     model = Whitening(n, sums.tolist(), values, vectors, (values / max(np.trace(covariance), EPS)).tolist(), 0.0)
     k, scaled = len(values), _scaled(model)
 
-    def moments(rows: list) -> np.ndarray:
+    def moments(rows: pa.ListArray) -> np.ndarray:
         w = centred(rows, n, sums) @ scaled.T
         return np.vstack([w.sum(axis=0), w.T @ w])
 

@@ -36,11 +36,11 @@ def test_chunked_texts_encode_like_whole_ones(spark):
     assert byte_pairs.encode_texts(docs.limit(0), ranks).count() == 0
 
 
-def test_most_chunks_of_ordinary_text_meet(spark):
+def test_one_word_longer_than_the_overlap_is_encoded_too(spark):
     rng = random.Random(6)
     text = " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randrange(1, 9))) for _ in range(5000))
     texts = spark.createDataFrame([("t", text), ("u", "x" * 900)], "key string, text string")
     ranks = read_ranks(name="byte_bpe_50k.tiktoken")
     found = {r.key: r.ids for r in byte_pairs.stitched_ids(texts, ranks, 256, 40).collect()}
-    assert found == {"t": whole(text, ranks)}
+    assert found == {"t": whole(text, ranks), "u": whole("x" * 900, ranks)}
     assert byte_pairs.cut_texts(texts, 256, 40).agg(F.max(F.length("text"))).first()[0] < 3 * 256
