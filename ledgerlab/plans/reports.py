@@ -265,14 +265,14 @@ def label_drift_by_month(spark: SparkSession, data_dir: str, sentinel: str = "Ot
                     F.col("other_share").cast("double")))
 
 
-# The monthly report for teams that keep their reports as SQL.  The inner query
-# names what a transaction counts under, the outer one adds it up.
+# The monthly report for teams that keep their reports as SQL.
 MONTHLY_REPORT_SQL = """
-SELECT month AS timebucket, category, CAST(SUM(amount) AS DECIMAL(28, 2)) AS amount, COUNT(*) AS transactions
-FROM (SELECT date_format(tx_date, 'yyyy-MM') AS month, rule_based_label AS category, amount FROM {transactions})
-WHERE array_contains(:categories, category)
-GROUP BY month, category
-ORDER BY month DESC NULLS LAST, category DESC NULLS LAST
+SELECT date_format(tx_date, 'yyyy-MM') AS timebucket, rule_based_label AS category,
+       CAST(SUM(amount) AS DECIMAL(28, 2)) AS amount, COUNT(*) AS transactions
+FROM {transactions}
+WHERE array_contains(:categories, rule_based_label)
+GROUP BY ALL
+ORDER BY timebucket DESC NULLS LAST, category DESC NULLS LAST
 """
 
 

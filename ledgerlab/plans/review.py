@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlab.constants import DEFAULT_RUN_ID, DEFAULT_SEED, REPORT_CATEGORIES, UNLABELLED
 from ledgerlab.functions.dates import month_bucket
@@ -33,12 +34,16 @@ from ledgerlab.operators.review import (
 )
 from ledgerlab.operators.sampling import shuffle_key
 from ledgerlab.operators.scoring import run_suggestions
-from ledgerlab.sources.datasets import job_table
+from ledgerlab.session import work_dir
+from ledgerlab.sources.buckets import BucketTable, buckets_for
+from ledgerlab.sources.datasets import job_table, location_key
 from ledgerlab.sources.runs import read_run
 from ledgerlab.sources.tables import (
+    LEDGER_LINES,
     read_label_decisions,
     read_ledger_lines,
     read_wordpiece_vocab,
+    table_path,
 )
 
 
@@ -186,23 +191,48 @@ def low_confidence_queue(spark: SparkSession, data_dir: str, run_id: int = DEFAU
         "position", "tx_id", "suggested_label", "score", "margin")
 
 
-def corrected_transactions(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
-    """Current transactions with reviewed labels merged in (not written)."""
-    current = current_lines(read_ledger_lines(spark, data_dir))
-    inputs = review_inputs(spark, data_dir, run_id, current=current)
-    return merge_corrections(current, applied_reviews(inputs))
+def scored_reviews(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
+    """Every transaction the run scored, with the decision on it; needs no transaction lines.
+
+    Decisions count only for lines still labelled 'Other', which the caller
+    checks where it has the lines at hand.
+    """
+    runs, outputs = read_run(spark, data_dir, run_id)
+    suggestions = run_suggestions(outputs, runs, run_id)
+    valid = valid_decisions(read_label_decisions(spark, data_dir), suggestions)
+    return apply_decisions(suggestions.select("tx_id", "suggested_label"), valid)
+
+
+def corrected_transactions(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,
+                           columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Current transactions (or some of their columns) with reviewed labels merged in, from one pass over the lines."""
+    current = current_lines(read_ledger_lines(spark, data_dir), columns)
+    return merge_corrections(current, scored_reviews(spark, data_dir, run_id))
+
+
+def corrected_table(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,
+                    root: str | None = None) -> BucketTable:
+    """The stored transaction table that reviewed labels are merged into."""
+    root = root or f"{work_dir(spark)}/tables/transactions_corrected-{location_key(data_dir)}-{run_id}"
+    schema = T.StructType([*LEDGER_LINES.fields, T.StructField("label_source", T.StringType())])
+    return BucketTable(spark, root, schema, buckets_for(spark, table_path(data_dir, "ledger_lines")))
 
 
 def corrections_writeback_merge(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,
                                 output_root: str | None = None) -> DataFrame:
-    """Merge reviewed labels into the transaction table and store it."""
-    merged = corrected_transactions(spark, data_dir, run_id)
-    return job_table(spark, "transactions_corrected", merged, root=output_root)
+    """Merge reviewed labels into the stored transaction table and return its rows.
+
+    Only buckets with a changed transaction are written: none when lines and
+    decisions are those of the last merge.
+    """
+    table = corrected_table(spark, data_dir, run_id, output_root)
+    table.replace(corrected_transactions(spark, data_dir, run_id))
+    return table.read()
 
 
 def report_with_corrections(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
     """The monthly category report over the corrected transactions, with reviewed line counts."""
-    merged = corrected_transactions(spark, data_dir, run_id)
+    merged = corrected_transactions(spark, data_dir, run_id, ("tx_date", "amount", "rule_based_label"))
     report = monthly_category_spend(
         merged, REPORT_CATEGORIES,
         extra_aggs=[F.count_if(F.col("label_source") == "review").alias("reviewed")])
@@ -212,9 +242,8 @@ def report_with_corrections(spark: SparkSession, data_dir: str, run_id: int = DE
 
 def relabel_yield_by_month(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
     """Per month: 'Other' lines, how many were scored, decided, relabelled by a reviewer, pending."""
-    current = current_lines(read_ledger_lines(spark, data_dir), ("tx_date", "description", "rule_based_label"))
-    inputs = review_inputs(spark, data_dir, run_id, current=current)
-    applied = applied_reviews(inputs).select("tx_id", "decided", "source", F.lit(True).alias("_scored"))
+    current = current_lines(read_ledger_lines(spark, data_dir), ("tx_date", "rule_based_label"))
+    applied = scored_reviews(spark, data_dir, run_id).select("tx_id", "decided", "source", F.lit(True).alias("_scored"))
     others = current.where(F.col("rule_based_label") == UNLABELLED).join(applied, "tx_id", "left")
     out = others.groupBy(month_bucket().alias("timebucket")).agg(
         F.count(F.lit(1)).alias("other_lines"),

@@ -22,12 +22,6 @@ def batch_root(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
 
 
-def batch_id_of(attempt_path: str) -> int:
-    """Batch id of an attempt folder ``.../batch=<id>/attempt=...``."""
-    folder = attempt_path.rstrip("/").rsplit("/", 2)[-2]
-    return int(folder[len(BATCH_PREFIX):])
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=()) -> str:
     """Write a micro-batch's rows as a new attempt of that batch; return its folder."""
     path = new_attempt(batch_root(root, batch_id))

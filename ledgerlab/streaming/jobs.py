@@ -8,12 +8,11 @@ an attempt folder keyed by its id (see :mod:`ledgerlab.streaming.batches`), so
 a restart neither loses nor double counts rows and running a job again only
 processes new input.
 
-* ``current_table_upsert``: each batch stores its newest line per
-  transaction; the table is the newest line per transaction over all batches.
-* ``streaming_monthly_spend``: keeps the current version of each transaction
-  in the state store (``applyInPandasWithState``); a new version emits a
-  retraction of the old version's contribution and the new one, and each batch
-  folds these deltas into the stored report (a few rows per month).
+* ``current_table_upsert``: each batch is merged into the stored table, of
+  which only the buckets it touches are written.
+* ``streaming_monthly_spend``: keeps what each transaction's current version
+  counts for; a newer version takes the old contribution back and adds its own,
+  and each batch folds these changes into the stored report.
 * ``streaming_load_quality``: per batch, lines are counted per (load, tx) with
   their check results; quarantined lines are written as they arrive.
 * ``streaming_decision_apply``: valid decisions of each batch are stored; the
@@ -25,25 +24,23 @@ processes new input.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlab.constants import DEFAULT_RUN_ID, REPORT_CATEGORIES, UNLABELLED
 from ledgerlab.functions.dates import month_bucket
+from ledgerlab.operators.classifier import epoch_checkpoint
 from ledgerlab.operators.current import current_lines
 from ledgerlab.operators.review import apply_decisions, decision_reasons, valid_decisions
 from ledgerlab.operators.validation import invalid_lines, is_late, line_checks
 from ledgerlab.session import work_dir
+from ledgerlab.sources.buckets import BucketTable, buckets_for
 from ledgerlab.sources.datasets import job_table, location_key
 from ledgerlab.sources.tables import LABEL_DECISIONS, LEDGER_LINES, check_schema
 from ledgerlab.streaming.batches import (
-    batch_id_of,
-    batch_ids,
     latest_batch,
     read_batches,
     run_until_caught_up,
@@ -85,143 +82,89 @@ def current_table_upsert(spark: SparkSession, feed_path: str, root: str | None =
                          max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Merge each feed batch into the stored current transaction table; return the table.
 
-    Each micro-batch stores its newest line per transaction as that batch's
-    changes; once the stream has caught up, the stored table and the changes
-    after it are merged into a new version of the table.
+    A line replaces the stored row of its transaction only if its ``load_id``
+    is larger, so repeated lines, batches and late older versions change nothing.
     """
     root = root or stream_root(spark, "current_table", feed_path, LEDGER_LINES)
+    table = BucketTable(spark, root + "/table", LEDGER_LINES, buckets_for(spark, feed_path))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(current_lines(batch), root + "/changes", batch_id)
+        if table.batch is None or batch_id > table.batch:
+            table.upsert(table.newer(batch), batch_id)
 
     run_until_caught_up(_checkpointed(read_stream(spark, feed_path, LEDGER_LINES, max_files_per_trigger),
                                       root, upsert))
-    return merge_changes(spark, root + "/table", root + "/changes", LEDGER_LINES)
-
-
-def merge_changes(spark: SparkSession, table_root: str, changes_root: str, schema: T.StructType) -> DataFrame:
-    """Fold stored per-batch changes into a versioned table keyed by ``tx_id``.
-
-    Table versions are ``<table_root>/batch=<last batch merged>/attempt=...``.
-    The newest version is read with the changes of later batches, the newest
-    line per transaction is kept (a smaller ``load_id`` never replaces a larger
-    one, and a repeated line changes nothing), and the result is written as the
-    version of the last batch merged.  With no new changes the newest version
-    is returned as it is.
-    """
-    newest = latest_batch(spark, table_root)
-    through = batch_id_of(newest) if newest else None
-    table = spark.read.schema(schema).parquet(newest) if newest else spark.createDataFrame([], schema)
-    pending = batch_ids(spark, changes_root)
-    newer = [b for b in pending if through is None or b > through]
-    if not newer:
-        return table
-    changes = read_batches(spark, changes_root, schema, after=through)
-    merged = current_lines(table.unionByName(changes))
-    write_batch(merged, table_root, newer[-1])
-    return spark.read.schema(schema).parquet(latest_batch(spark, table_root)).select(*schema.fieldNames())
+    return table.read()
 
 
 # -- monthly report with retractions -----------------------------------------------------------
 
-VERSION_STATE = T.StructType([
+# What the current version of a transaction counts for in the report.
+REPORTED_VERSION = T.StructType([
+    T.StructField("tx_id", T.LongType()),
     T.StructField("load_id", T.LongType()),
     T.StructField("timebucket", T.StringType()),
     T.StructField("category", T.StringType()),
-    T.StructField("cents", T.LongType()),
-])
-
-CONTRIBUTION = T.StructType([
-    T.StructField("timebucket", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("cents", T.LongType()),
-    T.StructField("amounts", T.LongType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
 ])
 
 REPORT_STATE = T.StructType([
     T.StructField("timebucket", T.StringType()),
     T.StructField("category", T.StringType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("cents", T.LongType()),
+    T.StructField("amount", T.DecimalType(38, 2)),
     T.StructField("amounts", T.LongType()),
+    T.StructField("transactions", T.LongType()),
 ])
 
 
-def _none_if_na(value):
-    return None if pd.isna(value) else value
-
+def report_changes(newer: DataFrame) -> DataFrame:
+    """What new versions of transactions (``new``, ``old`` structs) change in the report, per month and category.
 
-def track_current_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit report contributions when a transaction's current version changes.
-
-    The state holds the current version's load id and its (month, category,
-    cents).  A newer version retracts the old contribution (negative line and
-    amount) and adds its own; an older or equal version changes nothing.
+    The old version's contribution is taken back and the new one's added;
+    ``amounts`` counts the lines that have an amount.
     """
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["load_id"].idxmax()]
-            if best is None or row["load_id"] > best["load_id"]:
-                best = row
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and int(best["load_id"]) <= old[0]:
-        return
-    events = []
-    if old is not None and old[2] is not None:
-        has_amount = old[3] is not None
-        events.append((old[1], old[2], -1, -old[3] if has_amount else 0, -1 if has_amount else 0))
-    category = _none_if_na(best["category"])
-    cents = _none_if_na(best["cents"])
-    timebucket = _none_if_na(best["timebucket"])
-    if category is not None:
-        events.append((timebucket, category, 1, int(cents) if cents is not None else 0,
-                       1 if cents is not None else 0))
-    state.update((int(best["load_id"]), timebucket, category, int(cents) if cents is not None else None))
-    if events:
-        yield pd.DataFrame(events, columns=[f.name for f in CONTRIBUTION.fields])
-
-
-def report_from_state(report: DataFrame) -> DataFrame:
-    """Report rows from the stored sums: amount is NULL when no line had an amount."""
-    return report.select(
-        "timebucket", "category",
-        F.when(F.col("amounts") > 0, (F.col("cents").cast("decimal(38,0)") / 100)).cast("decimal(28,2)").alias("amount"),
-        F.col("lines").alias("transactions"))
+    sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("version")),
+                    F.struct(F.lit(-1).alias("sign"), F.col("old").alias("version")))
+    counted = newer.select(F.inline(sides)).select("sign", "version.*").where(F.col("category").isNotNull())
+    return counted.groupBy("timebucket", "category").agg(
+        F.coalesce(F.sum(F.col("sign") * F.col("amount")), F.lit(0)).cast("decimal(38,2)").alias("amount"),
+        F.coalesce(F.sum(F.when(F.col("amount").isNotNull(), F.col("sign"))), F.lit(0)).cast("long").alias("amounts"),
+        F.sum("sign").cast("long").alias("transactions"))
 
 
 def streaming_monthly_spend(spark: SparkSession, feed_path: str, root: str | None = None,
                             categories: Sequence[str] = REPORT_CATEGORIES,
                             max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """Keep the monthly category report current as feed lines stream in."""
-    root = root or stream_root(spark, "monthly_spend", feed_path, VERSION_STATE, CONTRIBUTION, REPORT_STATE)
-    lines = read_stream(spark, feed_path, LEDGER_LINES, max_files_per_trigger)
+    """Keep the monthly category report current as feed lines stream in.
+
+    Each batch is joined with the stored versions of its transactions; what
+    changes is added to the report of the batch before, a few rows per month.
+    """
+    root = root or stream_root(spark, "monthly_spend", feed_path, REPORTED_VERSION, REPORT_STATE)
+    versions = BucketTable(spark, root + "/versions", REPORTED_VERSION, buckets_for(spark, feed_path))
     label = F.col("rule_based_label")
-    prepared = lines.select(
-        "tx_id", "load_id", month_bucket().alias("timebucket"),
-        F.when(label.isin(list(categories)), label).alias("category"),
-        (F.col("amount") * 100).cast("long").alias("cents"))
-    contributions = prepared.groupBy("tx_id").applyInPandasWithState(
-        track_current_version, CONTRIBUTION, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+
+    def report(before: int | None = None) -> DataFrame:
+        found = latest_batch(spark, root + "/report", before)
+        return spark.read.schema(REPORT_STATE).parquet(found) if found else spark.createDataFrame([], REPORT_STATE)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_batch(spark, root + "/report", before=batch_id)
-        base = (spark.read.schema(REPORT_STATE).parquet(previous) if previous
-                else spark.createDataFrame([], REPORT_STATE))
-        merged = (base.unionByName(batch.select(*[f.name for f in REPORT_STATE.fields]))
-                  .groupBy("timebucket", "category")
-                  .agg(F.sum("lines").alias("lines"), F.sum("cents").alias("cents"),
-                       F.sum("amounts").alias("amounts"))
-                  .where(F.col("lines") > 0))
-        write_batch(merged.coalesce(1), root + "/report", batch_id)
-
-    run_until_caught_up(_checkpointed(contributions, root, fold))
-    final = latest_batch(spark, root + "/report")
-    state = spark.read.schema(REPORT_STATE).parquet(final) if final else spark.createDataFrame([], REPORT_STATE)
-    return job_table(spark, "streaming_monthly_spend", report_from_state(state))
+        # The versions are stored last: a batch they include has its report, any other one is done again.
+        if versions.batch is not None and batch_id <= versions.batch:
+            return
+        newer = versions.newer(batch.select(
+            "tx_id", "load_id", month_bucket().alias("timebucket"),
+            F.when(label.isin(list(categories)), label).alias("category"), "amount"))
+        total = report(batch_id).unionByName(report_changes(newer)).groupBy("timebucket", "category").agg(
+            *(F.sum(c).cast(REPORT_STATE[c].dataType).alias(c) for c in ("amount", "amounts", "transactions")))
+        write_batch(total.where(F.col("transactions") > 0).coalesce(1), root + "/report", batch_id)
+        versions.upsert(newer, batch_id)
+
+    run_until_caught_up(_checkpointed(read_stream(spark, feed_path, LEDGER_LINES, max_files_per_trigger),
+                                      root, fold))
+    return job_table(spark, "streaming_monthly_spend", report().select(
+        "timebucket", "category", F.when(F.col("amounts") > 0, F.col("amount")).cast("decimal(28,2)").alias("amount"),
+        "transactions"))
 
 
 # -- load quality ------------------------------------------------------------------------------
@@ -341,8 +284,11 @@ def streaming_suggestions(spark: SparkSession, data_dir: str, feed_path: str | N
     from ledgerlab.plans.model import SETTINGS, Scorer, ensure_trained
 
     feed_path = feed_path or f"{data_dir.rstrip('/')}/ledger_lines.parquet"
-    root = root or stream_root(spark, "suggestions", feed_path, SUGGESTION_ROW)
-    scorer = Scorer(spark, data_dir, ensure_trained(spark, data_dir, SETTINGS), SETTINGS)
+    trained = ensure_trained(spark, data_dir, SETTINGS)
+    # Another model starts a stream of its own, so scores of two models never mix.
+    model_key = location_key(epoch_checkpoint(spark, trained, SETTINGS.epochs))
+    root = root or stream_root(spark, f"suggestions-{model_key}", feed_path, SUGGESTION_ROW)
+    scorer = Scorer(spark, data_dir, trained, SETTINGS)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         newest = current_lines(batch, ("load_id", "description", "rule_based_label")).withColumn(

@@ -54,7 +54,7 @@ def test_catalog_tables_hold_the_delivered_rows(spark, odd):
     assert sorted(described, key=lambda c: described[c].position) == list(lines.columns)
     for column, row in described.items():
         assert (row.rows, row.nulls) == (len(lines), lines[column].isna().sum())
-    corrected = [r for r in found if r.table_name == "silver_labelled"]
+    corrected = [r for r in found if r.table_name == "reviewed_transactions"]
     assert {r.rows for r in corrected} == {lines["tx_id"].nunique()}
 
 
