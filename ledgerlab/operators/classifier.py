@@ -1,16 +1,12 @@
 """Text classifier on Spark MLlib: description pieces -> category.
 
-Features are piece counts over the fixed WordPiece vocabulary (a
-``CountVectorizerModel`` built from the vocabulary, so feature ``i`` is piece
-id ``i``), L2-normalized.  The network is MLlib's multilayer perceptron with
-one hidden layer; its gradient passes are distributed over the partitions of
-the training rows and only the weight vector lives on the driver.
-
-MLlib stacks the rows of each partition into dense blocks of
-``block_size x features`` doubles and keeps them for all iterations (memory,
-spilling to disk).  For very large pools set ``hashed_features`` to hash the
-pieces into fewer dimensions; at 256 the held-out F1 stays above 0.95 on the
-test tables while the stacked data shrinks five-fold.
+Features are piece counts, L2-normalized.  The pieces are hashed into a few
+hundred dimensions, since MLlib stacks the rows of each partition into dense
+blocks of ``block_size x features`` doubles for all iterations; set
+``hashed_features`` to None for one feature per vocabulary piece.  The network is
+MLlib's multilayer perceptron with one hidden layer; its gradient passes are
+distributed over the partitions of the training rows and only the weight vector
+lives on the driver.
 
 An *epoch* is one warm-started fit of a few L-BFGS iterations, seeded with the
 previous epoch's weights.  After each epoch the model, the label dictionary,
@@ -52,7 +48,7 @@ class TrainingSettings:
     block_size: int = 128
     seed: int = 42
     max_length: int = 512
-    hashed_features: int | None = None
+    hashed_features: int | None = 256
 
 
 def featurize(df: DataFrame, wp: WordPiece, text: str = "text", max_length: int = 512,

@@ -16,9 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerlab.constants import DEFAULT_SEED
 from ledgerlab.functions.scores import argmax_first, encode_label, log_probability
 
 
@@ -78,3 +82,33 @@ def weighted_f1(df: DataFrame, label: str, prediction: str, group: Sequence[str]
                      F.lit(0.0).alias("row_loss"))
     return summary_metrics(class_tallies(rows, list(group)), list(group)).select(*group, "examples",
                                                                                "weighted_f1")
+
+
+def f1_intervals(cells: DataFrame, group: Sequence[str], resamples: int = 10_000, level: float = 0.95,
+                 seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per group: ``examples``, ``weighted_f1`` and its bootstrap interval ``low`` to ``high``.
+
+    ``cells`` counts the rows ``n`` per ``true_class`` and ``pred_class``.  The
+    score depends on these counts alone, and drawing rows with replacement
+    draws the counts from a multinomial distribution; so resampling costs the
+    same for a thousand rows and for a billion.
+    """
+    schema = T.StructType([*(cells.schema[c] for c in group), T.StructField("examples", T.LongType()),
+                           *(T.StructField(c, T.DoubleType()) for c in ("weighted_f1", "low", "high"))])
+
+    def resample(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["true_class", "pred_class"])
+        n, classes = int(rows["n"].sum()), sorted({*rows["true_class"], *rows["pred_class"]})
+        true, predicted = (rows[c].to_numpy()[:, None] == np.array(classes) for c in ("true_class", "pred_class"))
+
+        def score(counts: np.ndarray) -> np.ndarray:
+            support = counts @ true
+            both = support + counts @ predicted
+            return (support * 2 * (counts @ (true & predicted)) / np.maximum(both, 1)).sum(axis=1) / n
+
+        draws = np.random.default_rng([seed, *(int(k) & 0xFFFFFFFFFFFFFFFF for k in key)]).multinomial(
+            n, rows["n"].to_numpy() / n, resamples)
+        low, high = np.quantile(score(draws), [(1 - level) / 2, (1 + level) / 2])
+        return pd.DataFrame([[*key, n, score(rows["n"].to_numpy()[None, :])[0], low, high]], columns=schema.names)
+
+    return cells.groupBy(*group).applyInPandas(resample, schema)

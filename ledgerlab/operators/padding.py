@@ -2,8 +2,8 @@
 
 The width of a group is the longest array in it, computed by an aggregation
 (one row per group), so it never depends on how rows are batched or
-partitioned.  The per-group widths are broadcast when their count is within a
-checked bound and joined as a table otherwise.
+partitioned.  The per-group widths are stored, and Spark broadcasts them while
+they are small.
 
 Padding can multiply the size of a row many times (a short text padded to
 512 ids), after the partition count was chosen for the unpadded rows.  The
@@ -18,15 +18,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlab.functions.wordpiece import attention_mask, pad_to
+from ledgerlab.operators.ranking import global_position
+from ledgerlab.sources.datasets import sized
 
 
-# Group widths up to this many rows are broadcast to the padding tasks.
-MAX_BROADCAST_GROUPS = 100_000
-
 # Bytes per padded array element: one int id plus one int mask value.
 PADDED_ELEMENT_BYTES = 8
 
@@ -41,13 +40,27 @@ def pad_sequences(df: DataFrame, ids: str = "input_ids", by: Sequence[str] = (),
                 math.ceil(padded_bytes * PADDED_ELEMENT_BYTES / target_partition_bytes))
     spread = df.repartition(parts)
     if not by:
-        sized = spread
+        padded = spread
         width = F.lit(stats.first()["_width"] or 0)
     else:
-        groups = stats.select(*by, "_width")
-        small = groups.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
-        sized = spread.join(F.broadcast(groups) if small else groups, list(by))
+        padded = spread.join(sized(stats.select(*by, "_width")), list(by))
         width = F.col("_width")
     columns = [c for c in df.columns if c != ids]
-    out = sized.select(*columns, pad_to(ids, width, pad_id).alias(ids), attention_mask(ids, width).alias(mask))
+    out = padded.select(*columns, pad_to(ids, width, pad_id).alias(ids), attention_mask(ids, width).alias(mask))
     return out.select(*df.columns, mask)
+
+
+def length_batches(df: DataFrame, batch_size: int = 16, by: str = "split", ids: str = "input_ids", key: str = "tx_id",
+                   pad_id: int = 0, mask: str = "attention_mask") -> DataFrame:
+    """``df`` in batches of similar length: adds ``batch`` (from 0 in each ``by``) and ``mask``, and pads ``ids``.
+
+    Rows are ranked by length, then key; each batch is padded only to its own
+    longest row, which is the least padding that batches of this size allow.
+    """
+    ranked = global_position(df.withColumn("_size", F.size(ids)), [F.col(by), F.col("_size"), F.col(key)], "_place")
+    first = ranked.groupBy(by).agg(F.min("_place").alias("_first"))  # one row per split
+    batch = F.floor((F.col("_place") - F.col("_first")) / batch_size).cast("long")
+    dealt = ranked.join(F.broadcast(first), by).withColumn("batch", batch)
+    width = F.max("_size").over(Window.partitionBy(by, "batch"))
+    return dealt.withColumn("_width", width).withColumns({
+        ids: pad_to(ids, "_width", pad_id), mask: attention_mask(ids, "_width")}).select(*df.columns, "batch", mask)

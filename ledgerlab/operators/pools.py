@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlab.constants import REPORT_CATEGORIES, UNLABELLED
+from ledgerlab.sources.datasets import sized
 
 LABEL = "rule_based_label"
 
@@ -65,22 +66,14 @@ def label_dictionary(pool: DataFrame, label: str = "label_string", key: str = "t
                          "label_string", F.col("first_tx_id").cast("long"))
 
 
-# A label dictionary up to this size is broadcast to the encoding tasks.
-MAX_BROADCAST_LABELS = 100_000
-
-
 def encode_labels(df: DataFrame, dictionary: DataFrame, label: str = "label_string",
                   out: str = "labels") -> DataFrame:
     """Add the class id of ``label``; a label outside the dictionary is an error.
 
-    The dictionary has one row per class; after a size check it is broadcast,
-    so the rows keep their partitioning instead of being shuffled by label (a
-    few labels would make a few huge partitions).  Pass a checkpointed
-    dictionary to avoid computing it twice.
+    The dictionary is stored, so that Spark broadcasts it while it is small and
+    the rows keep their partitioning.
     """
-    ids = dictionary.select(F.col("label_string").alias("_dict_label"), F.col("label_id").alias(out))
-    if ids.limit(MAX_BROADCAST_LABELS + 1).count() <= MAX_BROADCAST_LABELS:
-        ids = F.broadcast(ids)
+    ids = sized(dictionary.select(F.col("label_string").alias("_dict_label"), F.col("label_id").alias(out)))
     joined = df.join(ids, df[label].eqNullSafe(ids["_dict_label"]), "left")
     checked = F.when(F.col("_dict_label").isNull(),
                      F.raise_error(F.concat(F.lit("label outside the dictionary: "),
@@ -90,8 +83,6 @@ def encode_labels(df: DataFrame, dictionary: DataFrame, label: str = "label_stri
 
 def decode_labels(df: DataFrame, dictionary: DataFrame, label_id: str = "prediction",
                   out: str = "predicted_label") -> DataFrame:
-    """Add the label string of a class id (the dictionary broadcast after a size check)."""
-    names = dictionary.select(F.col("label_id").alias("_dict_id"), F.col("label_string").alias(out))
-    if names.limit(MAX_BROADCAST_LABELS + 1).count() <= MAX_BROADCAST_LABELS:
-        names = F.broadcast(names)
+    """Add the label string of a class id (the dictionary is stored, as in :func:`encode_labels`)."""
+    names = sized(dictionary.select(F.col("label_id").alias("_dict_id"), F.col("label_string").alias(out)))
     return df.join(names, df[label_id].cast("long") == names["_dict_id"], "left").drop("_dict_id")

@@ -13,6 +13,7 @@ executor cannot recompute a partition with a different range split.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,11 +27,20 @@ def bounded_position(df: DataFrame, order: Sequence[Column | str], name: str = "
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+# Rows sorted by one task.
+ROWS_PER_PARTITION = 1_000_000
+
+
 def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based rank of each row under ``order`` (a unique key)."""
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Add ``name``: the 1-based rank of each row under ``order`` (a unique key).
+
+    The rows are stored first: range partitioning reads them twice, and their
+    number sets the number of partitions.
+    """
+    df = reliable_checkpoint(df)
+    n_parts = partitions or max(df.sparkSession.sparkContext.defaultParallelism,
+                                math.ceil(df.count() / ROWS_PER_PARTITION))
     indexed = reliable_checkpoint(df.repartitionByRange(n_parts, *order)
                                   .sortWithinPartitions(*order)
                                   .withColumn("_part", F.spark_partition_id())

@@ -95,19 +95,21 @@ def apply_decisions(universe: DataFrame, valid: DataFrame, sentinel: str = UNLAB
             .drop("_d"))
 
 
-def merge_corrections(table: DataFrame, applied: DataFrame, sentinel: str = UNLABELLED) -> DataFrame:
+def merge_corrections(table: DataFrame, applied: DataFrame, sentinel: str | None = None) -> DataFrame:
     """Overwrite ``rule_based_label`` of decided transactions; every row is kept.
 
-    Only lines labelled ``sentinel`` take a decision, so ``applied`` may hold
-    scored transactions that the rules have labelled since.  ``label_source`` is 'review' for overwritten rows and 'rule' otherwise.
+    With ``sentinel`` only lines of that label take a decision; ``applied`` may
+    then hold scored transactions that the rules have labelled since.
+    ``label_source`` is 'review' for overwritten rows and 'rule' otherwise.
     The result depends only on ``table``'s rule labels and the decisions, so
     merging twice gives the same table.
     """
     reviewed = (applied.where(F.col("decided"))
                 .select("tx_id", F.col("label_string").alias("_reviewed_label")))
     merged = table.join(reviewed, "tx_id", "left")
-    from_review = F.col("_reviewed_label").isNotNull() & F.coalesce(
-        F.col("rule_based_label") == F.lit(sentinel), F.lit(False))
+    from_review = F.col("_reviewed_label").isNotNull()
+    if sentinel is not None:
+        from_review &= F.col("rule_based_label").eqNullSafe(F.lit(sentinel))
     return merged.withColumns({
         "rule_based_label": F.when(from_review, F.col("_reviewed_label")).otherwise(F.col("rule_based_label")),
         "label_source": F.when(from_review, F.lit("review")).otherwise(F.lit("rule"))}).drop("_reviewed_label")

@@ -19,7 +19,8 @@ from ledgerlab.functions.scores import (
     softmax,
     top_probability,
 )
-from ledgerlab.operators.metrics import class_tallies, labelled_outputs, summary_metrics
+from ledgerlab.operators.calibration import fit_temperatures
+from ledgerlab.operators.metrics import class_tallies, f1_intervals, labelled_outputs, summary_metrics
 from ledgerlab.operators.scoring import (
     distinct_outputs,
     has_logits,
@@ -29,6 +30,7 @@ from ledgerlab.operators.scoring import (
     with_run,
 )
 from ledgerlab.plans.reports import current_ledger
+from ledgerlab.session import reliable_checkpoint
 from ledgerlab.sources.datasets import job_table
 from ledgerlab.sources.runs import read_run
 from ledgerlab.sources.tables import read_model_runs, read_scorer_outputs
@@ -210,3 +212,33 @@ def suggestion_mix_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run_total = F.sum("rows").over(Window.partitionBy("run_id"))
     return mix.select("run_id", "suggested_label", "rows", (F.col("rows") / run_total).cast("double").alias("share"),
                       "mean_score")
+
+
+def run_f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's held-out weighted F1 at its last graded epoch, with a 95% bootstrap interval."""
+    cells = held_out_rows(spark, data_dir).groupBy(*RUN_EPOCH, "true_class", "pred_class").agg(
+        F.count(F.lit(1)).alias("n"))
+    last = F.max("epoch").over(Window.partitionBy("run_id"))  # over a few cells per run and epoch
+    return f1_intervals(cells.withColumn("_last", last).where(F.col("epoch") == F.col("_last")).drop("_last"), RUN_EPOCH)
+
+
+def calibrated_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's suggestions with their score as stored and as corrected by a temperature.
+
+    The temperature is fitted on the run's held-out rows at the last epoch
+    that has usable ones, and stored for later scoring.  It never changes a label.
+    """
+    runs = read_model_runs(spark, data_dir)
+    finite = F.forall("logits", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    usable = reliable_checkpoint(with_run(distinct_outputs(read_scorer_outputs(spark, data_dir)), runs).where(
+        valid_for_run() & finite))
+    graded = labelled_outputs(last_epoch_rows(usable, "test"), current_ledger(spark, data_dir, ("rule_based_label",)))
+    fitted = fit_temperatures(reliable_checkpoint(graded.select("run_id", "logits", "true_class")))
+    stored = job_table(spark, "run_temperatures", runs.select("run_id", F.coalesce(F.create_map(
+        *(F.lit(x) for pair in fitted.items() for x in pair)).cast("map<bigint,double>")[F.col("run_id")],
+        F.lit(1.0)).alias("temperature")))
+    rows = last_epoch_rows(usable, "predict").join(F.broadcast(stored), "run_id")  # a row per run
+    cooled = F.transform("logits", lambda x: x / F.col("temperature"))
+    return rows.select("run_id", "tx_id", decode_label("labels", argmax_first("logits")).alias("label"),
+                       top_probability("logits").alias("score"), "temperature",
+                       top_probability(cooled).alias("calibrated_score"))

@@ -29,7 +29,7 @@ from ledgerlab.operators.classifier import (
     predict,
     train_epochs,
 )
-from ledgerlab.operators.pools import as_examples, encode_labels, label_dictionary, labelled_pool
+from ledgerlab.operators.pools import as_examples, class_count, encode_labels, label_dictionary, labelled_pool
 from ledgerlab.operators.sampling import shuffle_rows, train_test_split
 from ledgerlab.plans.review import corrections_writeback_merge
 from ledgerlab.plans.training_data import labelled_extract_cache, source_key, unlabelled_extract_cache
@@ -67,7 +67,7 @@ def _train_on_pool(spark: SparkSession, data_dir: str, pool: DataFrame, root: st
     vocab_df = read_wordpiece_vocab(spark, data_dir)
     wp = WordPiece(spark, load_vocabulary(vocab_df))
     dictionary = reliable_checkpoint(label_dictionary(pool))
-    n_classes = dictionary.count()
+    n_classes = class_count(dictionary)
     split = encode_labels(train_test_split(pool, settings.seed), dictionary)
     feats = reliable_checkpoint(
         featurize(split.select("tx_id", "split", "labels", "text"), wp, "text", settings.max_length,
@@ -85,10 +85,15 @@ def _train_on_pool(spark: SparkSession, data_dir: str, pool: DataFrame, root: st
 
 def ensure_trained(spark: SparkSession, data_dir: str, settings: TrainingSettings = SETTINGS,
                    root: str | None = None) -> str:
-    """Train the classifier unless all its epochs are already checkpointed; return its folder."""
-    root = root or model_root(spark, data_dir, settings=settings)
+    """Train the classifier unless all its epochs are already checkpointed; return its folder.
+
+    A run is keyed by the rows it learns from: after new lines are extracted,
+    a new training starts.
+    """
+    pool = labelled_extract_cache(spark, data_dir)
+    root = root or model_root(spark, data_dir, f"classifier-{content_key(pool)}", settings)
     if last_complete_epoch(spark, root, settings.epochs) < settings.epochs:
-        _train_on_pool(spark, data_dir, labelled_extract_cache(spark, data_dir), root, settings)
+        _train_on_pool(spark, data_dir, pool, root, settings)
     return root
 
 

@@ -207,7 +207,7 @@ def corrected_transactions(spark: SparkSession, data_dir: str, run_id: int = DEF
                            columns: tuple[str, ...] | None = None) -> DataFrame:
     """Current transactions (or some of their columns) with reviewed labels merged in, from one pass over the lines."""
     current = current_lines(read_ledger_lines(spark, data_dir), columns)
-    return merge_corrections(current, scored_reviews(spark, data_dir, run_id))
+    return merge_corrections(current, scored_reviews(spark, data_dir, run_id), UNLABELLED)
 
 
 def corrected_table(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN_ID,

@@ -10,17 +10,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlab.constants import DEFAULT_MAX_LENGTH, DEFAULT_SEED, DEFAULT_TEST_SIZE
+from ledgerlab.constants import DEFAULT_MAX_LENGTH, DEFAULT_SEED, DEFAULT_TEST_SIZE, UNLABELLED
 from ledgerlab.functions.text import normalized_text
 from ledgerlab.functions.wordpiece import WordPiece, load_vocabulary
 from ledgerlab.operators.batches import map_batches
 from ledgerlab.operators.current import current_lines
-from ledgerlab.operators.padding import pad_sequences
+from ledgerlab.operators.padding import length_batches, pad_sequences
 from ledgerlab.operators.pools import as_examples, encode_labels, label_dictionary, labelled_pool, unlabelled_pool
+from ledgerlab.operators.sampling import group_split
 from ledgerlab.operators.sampling import train_test_split as seeded_split
 from ledgerlab.session import reliable_checkpoint, work_dir
-from ledgerlab.sources.datasets import cached_dataset, job_table, load_dataset, location_key, new_attempt, save_dataset
-from ledgerlab.sources.tables import read_ledger_lines, read_wordpiece_vocab
+from ledgerlab.sources.buckets import BucketTable, buckets_for
+from ledgerlab.sources.datasets import (
+    cached_dataset,
+    job_table,
+    load_dataset,
+    location_key,
+    new_attempt,
+    save_dataset,
+    save_if_changed,
+)
+from ledgerlab.sources.tables import read_ledger_lines, read_wordpiece_vocab, table_path
+from ledgerlab.streaming.batches import read_batches, write_batch
 
 
 def source_key(data_dir: str) -> str:
@@ -119,13 +130,12 @@ def split_export(spark: SparkSession, data_dir: str, export_root: str | None = N
                  seed: int = DEFAULT_SEED, test_size: float = DEFAULT_TEST_SIZE) -> DataFrame:
     """Write the seeded train and test splits to a folder partitioned by split.
 
-    Each run writes a new attempt of this export's own folder, which readers
-    take as the current export; the rows are returned as read back.
+    The newest attempt in this export's own folder is the current export.  A
+    run with unchanged rows writes nothing; the rows are returned as read back.
     """
     root = export_root or f"{work_dir(spark)}/exports/splits-{source_key(data_dir)}"
     rows = split_pool(spark, data_dir, seed, test_size).select("tx_id", "split", "label_string", "text")
-    path = new_attempt(root)
-    save_dataset(rows, path, partition_by=("split",))
+    path = save_if_changed(rows, root, partition_by=("split",))
     return load_dataset(spark, path).select("tx_id", "split", "label_string", "text")
 
 
@@ -152,26 +162,23 @@ def custom_text_preparation(spark: SparkSession, data_dir: str,
     return job_table(spark, "prepared_pool", prepared, root=output_root)
 
 
-def tokenized_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                       test_size: float = DEFAULT_TEST_SIZE, max_length: int = DEFAULT_MAX_LENGTH,
-                       pool: DataFrame | None = None) -> tuple[DataFrame, DataFrame, WordPiece]:
-    """Split, label-encoded, tokenized and padded examples of a labelled pool.
+def encoded_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                     test_size: float = DEFAULT_TEST_SIZE, max_length: int = DEFAULT_MAX_LENGTH,
+                     pool: DataFrame | None = None) -> tuple[DataFrame, DataFrame, WordPiece]:
+    """Split, label-encoded and tokenized examples of a labelled pool, not padded.
 
     Returns ``(examples, dictionary, tokenizer)``.  The dictionary is built on
-    the whole pool before the split.  Padding widths are per split; the
-    tokenized rows are checkpointed so the widths and the padded rows come
-    from one tokenization.
+    the whole pool before the split.  The rows are checkpointed, so that all
+    that follows comes from one tokenization.
     """
     pool = pool if pool is not None else labelled_extract_cache(spark, data_dir)
     dictionary = reliable_checkpoint(label_dictionary(pool))
     wp = WordPiece(spark, load_vocabulary(read_wordpiece_vocab(spark, data_dir)))
-    split = seeded_split(pool, seed, test_size)
-    encoded = encode_labels(split, dictionary)
+    encoded = encode_labels(seeded_split(pool, seed, test_size), dictionary)
     tokens = reliable_checkpoint(encoded.select(
         "tx_id", "split", "position", "label_string", "text", "labels",
         wp.model_ids(wp.tokens("text").ids, max_length).alias("input_ids")))
-    examples = pad_sequences(tokens, "input_ids", by=("split",), pad_id=wp.vocabulary.pad_id)
-    return examples, dictionary, wp
+    return tokens, dictionary, wp
 
 
 def training_examples_build(spark: SparkSession, data_dir: str, output_root: str | None = None,
@@ -182,9 +189,79 @@ def training_examples_build(spark: SparkSession, data_dir: str, output_root: str
     The labelled pool comes from (or is written to) its extract folder; the
     examples are written partitioned by split next to the dictionary.
     """
-    examples, dictionary, _ = tokenized_examples(spark, data_dir, seed, test_size, max_length)
+    tokens, dictionary, wp = encoded_examples(spark, data_dir, seed, test_size, max_length)
+    examples = pad_sequences(tokens, "input_ids", by=("split",), pad_id=wp.vocabulary.pad_id)
     root = output_root or f"{work_dir(spark)}/tables/training_examples-{source_key(data_dir)}"
     path = new_attempt(root)
     save_dataset(dictionary, path + "/dictionary")
     save_dataset(examples, path + "/examples", partition_by=("split",))
     return load_dataset(spark, path + "/examples").select(*examples.columns)
+
+
+def padded_batches(spark: SparkSession, data_dir: str, batch_size: int = 16, output_root: str | None = None,
+                   seed: int = DEFAULT_SEED, test_size: float = DEFAULT_TEST_SIZE,
+                   max_length: int = DEFAULT_MAX_LENGTH) -> DataFrame:
+    """The training examples in batches of similar length, each padded to its own longest text.
+
+    They are stored by split with the rows of a batch side by side, so that a
+    trainer reads one batch after the other.
+    """
+    tokens, _, wp = encoded_examples(spark, data_dir, seed, test_size, max_length)
+    batches = length_batches(tokens.select("tx_id", "split", "labels", "input_ids"), batch_size,
+                             pad_id=wp.vocabulary.pad_id)
+    ordered = batches.repartitionByRange("split", "batch").sortWithinPartitions("split", "batch", "tx_id")
+    return job_table(spark, f"padded_batches-{source_key(data_dir)}", ordered.select(
+        "tx_id", "split", "batch", "labels", "input_ids", "attention_mask"), ("split",), output_root)
+
+
+def text_group_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                     test_size: float = DEFAULT_TEST_SIZE) -> DataFrame:
+    """Train/test split of the labelled pool in which equal texts, after normalization, are never on both sides."""
+    norm = _pool_examples(spark, data_dir, True).select("tx_id", normalized_text("text").alias("norm"))
+    keyed = reliable_checkpoint(norm.select("tx_id", F.coalesce(F.nullif("norm", F.lit("")), F.col("tx_id").cast(
+        "string")).alias("group_key")))
+    return group_split(keyed, "group_key", seed, test_size)
+
+
+EXTRACT_CHANGE = T.StructType([T.StructField("load_id", T.LongType()), T.StructField("tx_id", T.LongType()),
+                               T.StructField("change", T.StringType()), T.StructField("label_string", T.StringType()),
+                               T.StructField("text", T.StringType())])
+
+
+def maintained_extract(spark: SparkSession, data_dir: str, root: str | None = None) -> BucketTable:
+    """The labelled extract kept current by :func:`extract_change_log`: each transaction's last change."""
+    root = root or extract_root(spark, data_dir, "maintained_pool")
+    return BucketTable(spark, f"{root}/extract", EXTRACT_CHANGE, buckets_for(spark, table_path(data_dir, "ledger_lines")))
+
+
+def extract_change_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the stored labelled extract up to date and return the log of all changes to it.
+
+    Only loads newer than the last one taken in are read.  A transaction is
+    'added', 'changed' or 'removed' by the load after which its extract row
+    differs from the one before.  Without new loads nothing is written.
+    """
+    root = root or extract_root(spark, data_dir, "maintained_pool")
+    extract = maintained_extract(spark, data_dir, root)
+    lines = read_ledger_lines(spark, data_dir).select("load_id", "tx_id", "rule_based_label", "description")
+    if extract.batch is not None:
+        lines = lines.where(F.col("load_id") > extract.batch)
+    last = lines.agg(F.max("load_id")).first()[0]
+    if last is not None:
+        in_pool = F.col("rule_based_label").isNotNull() & (F.col("rule_based_label") != F.lit(UNLABELLED))
+        versions = lines.distinct().select("load_id", "tx_id", F.when(in_pool, F.struct(
+            F.col("rule_based_label").alias("label_string"), F.col("description").alias("text"))).alias("row"))
+        stored = extract.read().select(
+            F.lit(None).cast("long").alias("load_id"), "tx_id",
+            F.when(F.col("change") != "removed", F.struct("label_string", "text")).alias("row"))
+        # What is stored comes first: it has no load here.
+        known = stored.join(versions.select("tx_id").distinct(), "tx_id", "left_semi").select("load_id", "tx_id", "row")
+        before = F.lag("row").over(Window.partitionBy("tx_id").orderBy(F.asc_nulls_first("load_id")))
+        change = F.when(F.col("row").eqNullSafe(F.col("before")), None).when(F.col("before").isNull(), "added") \
+            .when(F.col("row").isNull(), "removed").otherwise("changed")
+        changes = versions.unionByName(known).withColumn("before", before).where(F.col("load_id").isNotNull()).select(
+            "load_id", "tx_id", change.alias("change"), "row.label_string", "row.text").where(F.col("change").isNotNull())
+        # Keyed by where it starts: a run cut short before the extract is stored is replaced by the next one.
+        path = write_batch(changes, f"{root}/log", 0 if extract.batch is None else extract.batch + 1)
+        extract.upsert(extract.newer(load_dataset(spark, path, EXTRACT_CHANGE)), last)
+    return read_batches(spark, f"{root}/log", EXTRACT_CHANGE)

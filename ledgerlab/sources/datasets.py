@@ -32,7 +32,7 @@ def location_key(path: str) -> str:
 
 def content_key(df: DataFrame) -> str:
     """Short name of a table's rows, whatever their order: equal rows, equal name."""
-    whole = F.xxhash64(*df.columns)
+    whole = F.xxhash64(*df.columns, *(F.isnull(c) for c in df.columns))
     n, mixed, total = df.agg(F.count(F.lit(1)), F.bit_xor(whole), F.sum(whole.cast("decimal(20,0)"))).first()
     return hashlib.sha1(f"{n}:{mixed}:{total}".encode()).hexdigest()[:12]
 
@@ -109,6 +109,22 @@ def write_table(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> D
     return stored.select(*df.columns)
 
 
+def save_if_changed(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
+    """Store ``df`` as a new attempt under ``root`` unless the newest one has the same rows; return its folder."""
+    spark, columns = df.sparkSession, sorted(df.columns)
+    found = latest_attempt(spark, root)
+    if found and content_key(load_dataset(spark, found, df.schema).select(columns)) == content_key(df.select(columns)):
+        return found
+    path = new_attempt(root)
+    save_dataset(df, path, partition_by)
+    return path
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` stored and read back, so that Spark knows its size and broadcasts it in joins only if it is small."""
+    return job_table(df.sparkSession, "small", df)
+
+
 def job_table(spark: SparkSession, job: str, df: DataFrame,
               partition_by: Sequence[str] = (), root: str | None = None) -> DataFrame:
     """Write a job's result table below the working folder and read it back."""

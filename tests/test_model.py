@@ -26,7 +26,7 @@ def test_five_epochs_reach_the_quality_bar(trained):
 
 
 def test_rerun_resumes_without_retraining(spark, sf001, trained):
-    root = model.model_root(spark, sf001)
+    root = model.ensure_trained(spark, sf001)
     before = [epoch_checkpoint(spark, root, e) for e in range(1, 6)]
     again = {r.epoch: r.weighted_f1 for r in model.classifier_training_run(spark, sf001).collect()}
     assert [epoch_checkpoint(spark, root, e) for e in range(1, 6)] == before
@@ -59,7 +59,7 @@ def test_suggestions_agree_with_unambiguous_pool_texts(spark, sf001, trained):
 def test_retarget_keeps_hidden_layer(spark, sf001, trained):
     layers = {r.layer: r for r in model.model_retarget(spark, sf001).collect()}
     assert layers[1].origin == "kept" and layers[2].origin == "fresh"
-    base = load_epoch_model(spark, model.model_root(spark, sf001), 5)
+    base = load_epoch_model(spark, model.ensure_trained(spark, sf001), 5)
     weights = np.asarray(base.weights.toArray())
     new = fresh_output_layer(weights, list(base.getLayers()), 3, seed=1)
     kept = layers[1].weights
@@ -95,3 +95,20 @@ def test_training_resumes_after_a_stop(spark, sf0001, tmp_path):
     assert sorted(r.epoch for r in rows) == [1, 2, 3, 4, 5]
     assert [epoch_checkpoint(spark, root, e) for e in (1, 2)] == kept
     assert all(epoch_checkpoint(spark, root, e) is not None for e in (3, 4, 5))
+
+
+def test_new_lines_start_a_new_training(spark, sf0001, tmp_path):
+    from dataclasses import replace
+
+    from ledgerlab.plans.training_data import labelled_extract_cache
+    from ledgerlab.sources.tables import read_ledger_lines
+
+    lines = read_ledger_lines(spark, sf0001)
+    spark.read.parquet(f"{sf0001}/wordpiece_vocab.parquet").write.parquet(f"{tmp_path}/wordpiece_vocab.parquet")
+    lines.where("tx_id % 2 = 0").write.parquet(f"{tmp_path}/ledger_lines.parquet")
+    short = replace(model.SETTINGS, epochs=1, iterations_per_epoch=2)
+    first = model.ensure_trained(spark, str(tmp_path), short)
+    lines.where("tx_id % 2 = 1").write.mode("append").parquet(f"{tmp_path}/ledger_lines.parquet")
+    assert model.ensure_trained(spark, str(tmp_path), short) == first  # the stored extract is still the old one
+    labelled_extract_cache(spark, str(tmp_path), refresh=True)
+    assert model.ensure_trained(spark, str(tmp_path), short) != first
