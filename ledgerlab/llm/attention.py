@@ -42,6 +42,7 @@ SAMPLE_DOCS, STEPS, BATCH = 4000, 200, 256
 COMMON = 256
 FREQUENT_WORDS = 50_000
 COUNTER_WORDS = 400_000
+SUM_PARTS = 32
 SMOOTHING = 0.1
 END = b""  # no word is empty
 
@@ -242,13 +243,29 @@ def each_word_once(sequences: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def sum_over_tasks(sequences: DataFrame, measure: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray | float:
-    """Sum of ``measure`` over the partitions of ``ids``, added up in the executors; 0 without partitions."""
+    """Sum of ``measure`` over the partitions of ``ids``; 0 without partitions.
+
+    Every partition's array is cut into parts, and one task adds up each part;
+    so the driver receives one array, however many partitions there are.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (ids.values.to_numpy().astype(np.int64) for batch in batches for ids in batch.column(0))
-        yield pa.RecordBatch.from_pydict({"sums": pa.array([measure(texts).astype(np.float64).tobytes()], pa.binary())})
+        parts = np.array_split(measure(texts).astype(np.float64), SUM_PARTS)
+        yield pa.RecordBatch.from_pydict({"part": np.arange(SUM_PARTS, dtype=np.int32),
+                                          "sums": pa.array([p.tobytes() for p in parts], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                total[part] = total.get(part, 0.0) + np.frombuffer(sums)
+        yield pa.RecordBatch.from_pydict({"part": pa.array(total.keys(), pa.int32()),
+                                          "sums": pa.array([v.tobytes() for v in total.values()], pa.binary())})
 
-    sums = sequences.select("ids").mapInArrow(run, "sums binary").rdd.map(lambda r: np.frombuffer(r[0]))
-    return sums.treeAggregate(0.0, np.add, np.add)
+    schema = "part int, sums binary"
+    summed = sequences.select("ids").mapInArrow(run, schema).repartition(SUM_PARTS, "part").mapInArrow(add, schema)
+    parts = dict(summed.collect())
+    return np.concatenate([np.frombuffer(parts[i]) for i in sorted(parts)]) if parts else 0.0
 
 
 def train_on_all(model: AttentionModel, sequences: DataFrame) -> AttentionModel:
@@ -298,22 +315,35 @@ def score_texts(docs: DataFrame, training: Column, ranks: bytes, key: str = "doc
     rank = rank_subwords(ranks, list(known), list(known.values()))
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lead = LeadingSubwords(ranks, rank)
-        for batch in batches:
-            ids = []
-            for value in batch.column(0):
-                words = tokens_of(value.as_py())
-                lead.learn(dict.fromkeys(words))
-                ids.append(np.fromiter(map(lead.__getitem__, words), np.int16, len(words)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.list_(pa.int16())), batch.column(1)],
-                                             names=["ids", "place"])
-
-    texts = docs.where(training).select(F.coalesce(F.col(text), F.lit("")).cast("binary"), F.xxhash64(key))
-    sequences = store(texts.mapInArrow(leading, "ids array<short>, place long"), "leading_subwords")
-    found = sum_over_tasks(sequences, lambda texts: company(texts).ravel())
+        lead, row = LeadingSubwords(ranks, rank), TaskContext.get().partitionId() << 36
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                texts = [tokens_of(t) for t in batch.column(2).to_pylist()]
+                lead.learn(set().union(*texts))
+                found = [[x for x in map(logs.get, words) if x is not None] for words in texts]
+                rare = [[w for w in words if w not in logs] if len(own) < len(words) else []
+                        for words, own in zip(texts, found)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(row, row + len(texts)), pa.int64()), batch.column(0), batch.column(1),
+                     pa.array(map(len, texts), pa.int64()), pa.array(map(len, found), pa.int64()),
+                     pa.array(map(sum, found), pa.float64()),
+                     pa.array([np.fromiter(map(lead.__getitem__, words), np.int16, len(words)) for words in texts],
+                              pa.list_(pa.int16())), pa.array(rare, pa.list_(pa.binary()))],
+                    names=["row", key, "training", "n_tokens", "n_found", "found", "ids", "rare"])
+                row += len(texts)
+
+    # Every text is taken apart once; training and scoring both read the stored ids.
+    kind = docs.schema[key].dataType.simpleString()
+    sequences = store(docs.select(key, F.coalesce(training, F.lit(False)), F.coalesce(F.col(text), F.lit("")).cast("binary"))
+                      .mapInArrow(leading, f"row long, `{key}` {kind}, training boolean, n_tokens long, n_found long, "
+                                           "found double, ids array<short>, rare array<binary>"), "leading_subwords")
+    learned = sequences.where("training")
+    found = sum_over_tasks(learned, lambda texts: company(texts).ravel())
     group = subword_groups((found + np.zeros(N_IDS * (COMMON + 1))).reshape(N_IDS, COMMON + 1))
-    sample = [text_windows(np.array(r.ids)) for r in sequences.orderBy("place").limit(SAMPLE_DOCS).collect()]
-    model = train_on_all(train_attention(np.concatenate(sample) if sample else np.empty((0, 0)), group), sequences)
+    sample = [text_windows(np.array(r.ids)) for r in
+              learned.select("ids").orderBy(F.xxhash64(key)).limit(SAMPLE_DOCS).collect()]
+    model = train_on_all(train_attention(np.concatenate(sample) if sample else np.empty((0, 0)), group), learned)
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead, totals = LeadingSubwords(ranks, rank), np.zeros((GROUPS, 2))
@@ -331,33 +361,22 @@ def score_texts(docs: DataFrame, training: Column, ranks: bytes, key: str = "doc
     offset = -np.log10(size + SMOOTHING)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lead, row = LeadingSubwords(ranks, rank), TaskContext.get().partitionId() << 36
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                texts = [tokens_of(t) for t in batch.column(1).to_pylist()]
-                lead.learn(set().union(*texts))
-                ids = [np.fromiter(map(lead.__getitem__, words), np.int64, len(words)) for words in texts]
-                found = [[x for x in map(logs.get, words) if x is not None] for words in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(row, row + len(texts)), pa.int64()), batch.column(0),
-                     pa.array(map(len, texts), pa.int64()), pa.array(map(len, found), pa.int64()),
-                     pa.array(map(sum, found), pa.float64()), pa.array(group_scores(model, ids, offset)),
-                     pa.array([[w for w in words if w not in logs] for words in texts], pa.list_(pa.binary()))],
-                    names=["row", key, "n_tokens", "n_found", "found", "model", "rare"])
-                row += len(texts)
+                texts = [ids.values.to_numpy().astype(np.int64) for ids in batch.column(5)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(group_scores(model, texts, offset))],
+                                                 names=[*batch.schema.names[:5], "model"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    scored = store(docs.select(key, F.coalesce(F.col(text), F.lit("")).cast("binary")).mapInArrow(
-        score, f"row long, `{key}` {kind}, n_tokens long, n_found long, found double, model double, "
-               "rare array<binary>"), "scores")
+    scored = store(sequences.select("row", key, "n_tokens", "n_found", "found", "ids").mapInArrow(
+        score, f"row long, `{key}` {kind}, n_tokens long, n_found long, found double, model double"), "scores")
     # Rare words meet their counts in a shuffle; frequent ones, which would crowd it, are done already.
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+    rare = (sequences.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
             .groupBy("row").agg(F.count("n").alias("_known"),
                                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("_logs")))
     word_logs = F.col("found") + F.coalesce("_logs", F.lit(0.0))
     base = float(np.log10(n_all + SMOOTHING * (n_distinct + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         key, "n_tokens", (F.col("n_found") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(int(n_all)).cast("long").alias("train_tokens"),
         (word_logs - F.col("n_tokens") * base).alias("base_score"), (word_logs + F.col("model")).alias("score"))

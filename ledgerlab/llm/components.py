@@ -1,33 +1,12 @@
-"""Connected components of a link table, by repeated contraction."""
+"""Connected components of a link table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerlab.session import reliable_checkpoint
+from ledgerlab.operators.groups import connected_groups
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """``node, component`` for every node of ``links``; equal ``component`` means connected.
-
-    Each round points every node at the smallest node next to it, and then
-    replaces the nodes of all links by what they point at.  Links inside one
-    node vanish, so the graph shrinks quickly whatever its shape; the
-    remaining links are stored after each round.
-    """
-    pairs = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b")
-    links = reliable_checkpoint(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    found = reliable_checkpoint(nodes.withColumn("component", F.col("node")))
-    while not links.isEmpty():
-        both = links.union(links.select("b", "a"))
-        target = reliable_checkpoint(both.groupBy("a").agg(F.min("b").alias("_near"))
-                                     .select(F.col("a").alias("_node"), F.least("a", "_near").alias("_to")))
-        found = reliable_checkpoint(found.join(target, found["component"] == target["_node"], "left")
-                                    .select("node", F.coalesce("_to", "component").alias("component")))
-        moved = (links.join(target, links["a"] == target["_node"]).select(F.col("_to").alias("a"), "b")
-                 .join(target, F.col("b") == target["_node"]).select("a", F.col("_to").alias("b")))
-        links = reliable_checkpoint(moved.where("a <> b").select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return found
+    """``node, component`` for every node of ``links``; ``component`` is the smallest node connected to it."""
+    return connected_groups(links, a, b).withColumnRenamed("group", "component")

@@ -83,11 +83,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                                        ["doc_id"])
 
 
-def mixed(docs: DataFrame) -> DataFrame:
+def mixed(docs: DataFrame, epoch: str = "epoch") -> DataFrame:
     """``docs`` mixed to the target shares over domain, language and source, as large as ``docs`` in words."""
     levels = {"domain": F.when(F.col("source") == "src0", "crawl").otherwise("curated"), "lang": F.col("lang"),
               "source": F.col("source")}
-    return mixing.mix(docs, levels, MIX_WEIGHTS)
+    return mixing.mix(docs, levels, MIX_WEIGHTS, epoch=epoch)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,19 +114,20 @@ def epoch_cuts(measured: DataFrame, granted: DataFrame, levels: Sequence[str], s
             .withColumn("_upto", F.col("_before") + F.sum("tokens").over(upto))
             .groupBy(*levels).agg(F.max(F.when(F.col("_upto") <= F.col("rest"), F.col("place"))).alias("_inside"),
                                   F.min("bucket").alias("_bucket")))
-    return leaf.join(last, levels, "left").select(*levels, "full", F.col("_bucket").alias("_cut_bucket"),
+    return leaf.join(last, levels, "left").select(*levels, F.col("full").alias("_full"), F.col("_bucket").alias("_cut_bucket"),
                                                   F.col("_inside").alias("_cut_inside"))
 
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, float], key: str = "doc_id",
-        text: str = "text", budget: int | None = None, max_epochs: int = 4, seed: int = 0) -> DataFrame:
+        text: str = "text", budget: int | None = None, max_epochs: int = 4, seed: int = 0,
+        epoch: str = "epoch") -> DataFrame:
     """The mixed documents: all columns of ``docs`` plus ``epoch`` (from 0), one row per repetition.
 
     ``levels`` names the tree's levels and their expressions over ``docs``; a
     null level value forms a node of its own (``unknown``).  Rows equal in key
     and text have the same place in every epoch and are taken together.
     Documents without words cost nothing and follow their place.  An existing
-    column named ``epoch`` is replaced.
+    column of that name is replaced; ``epoch`` gives it another name.
     """
     names = [f"_level{i}" for i in range(len(levels))]
     node = dict(zip(names, (F.coalesce(c.cast("string"), F.lit("unknown")) for c in levels.values())))
@@ -137,10 +138,10 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, flo
     granted = reliable_checkpoint(leaf_budgets(leaves, names, weights, budget, max_epochs))
     cuts = reliable_checkpoint(epoch_cuts(measured, granted, names, seed))
     marked = docs.withColumns(node).join(lookup_table(cuts), names)
-    place = _order(F.xxhash64(key, text), F.col("full"), seed)
+    place = _order(F.xxhash64(key, text), F.col("_full"), seed)
     extra = (_bucket(place) < F.col("_cut_bucket")) | (place <= F.col("_cut_inside"))
     # Documents without words fit into any budget, but not into more epochs.
-    times = F.least(F.col("full") + F.coalesce(extra.cast("int"), F.lit(0)), F.lit(max_epochs))
-    columns = [c for c in docs.columns if c != "epoch"]
+    times = F.least(F.col("_full") + F.coalesce(extra.cast("int"), F.lit(0)), F.lit(max_epochs))
+    columns = [c for c in docs.columns if c != epoch]
     return (marked.withColumn("_times", times).where(F.col("_times") > 0)
-            .select(*columns, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch")))
+            .select(*columns, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias(epoch)))

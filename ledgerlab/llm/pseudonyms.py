@@ -24,7 +24,8 @@ from ledgerlab.llm.expressions import let
 ROUNDS = 10
 
 # Formats, each tried only where no word, number or path is already under way.
-EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+# A domain name has at most 127 parts; without a bound, longer ones exhaust the stack.
+EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,126}+"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}(?!\w)"
 SECRET_NAME = r"(?:token|secret|password|passwd|api_?key)[ ]?[=:][ ]?[\"']?"
 SECRET = SECRET_NAME + r"[A-Za-z0-9]{12,}"

@@ -66,6 +66,8 @@ def vote_pattern(signals: Column) -> Column:
 
 def fit_posteriors(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Posterior probability of a good document for each vote pattern, by expectation-maximisation."""
+    if not len(patterns):
+        return np.zeros(0)
     votes = patterns[:, None] // 3 ** np.arange(len(RULES)) % 3
     good = np.where((votes == BAD).any(axis=1), 0.2, 0.9)
     for _ in range(ITERATIONS):
@@ -79,19 +81,22 @@ def fit_posteriors(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return good
 
 
-def judge(docs: DataFrame, signals: str, least: float = 0.5) -> DataFrame:
-    """Add ``quality``, the posterior that a document is good, and ``good_quality`` (at least ``least``).
+def judge(docs: DataFrame, signals: str, least: float = 0.5, quality: str = "quality",
+          good: str = "good_quality") -> DataFrame:
+    """Add column ``quality``, the posterior that a document is good, and ``good`` (at least ``least``).
 
     ``signals`` names the column made by ``text_signals``.  The accuracies are
-    estimated from all rows of ``docs``, which is read twice.
+    estimated from all rows of ``docs``, repeated ones included; it is read
+    twice.  Null and empty texts get the posterior of their signals, like any
+    other.  Columns named like the two results are replaced.
     """
     pattern = vote_pattern(F.col(signals))
     rows = docs.groupBy(pattern.alias("pattern")).count().orderBy("pattern").collect()
     found = fit_posteriors(np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], float))
     known = F.create_map(*(F.lit(x) for r, p in zip(rows, found) for x in (r[0], float(p)))) if rows \
         else F.create_map(F.lit(0), F.lit(0.5))
-    judged = docs.withColumn("quality", F.element_at(known, pattern))
-    return judged.withColumn("good_quality", F.col("quality") >= least)
+    judged = docs.withColumn(quality, F.element_at(known, pattern))
+    return judged.withColumn(good, F.col(quality) >= least)
 
 
 def base_failed(signals: Column) -> Column:

@@ -150,3 +150,11 @@ def test_copies_do_not_fill_the_preference_sample(spark, monkeypatch):
     _, place, times = np.unique(values, axis=0, return_inverse=True, return_counts=True)
     copies = better[place.ravel() == times.argmax()]
     assert len(values) == 100 and 35 <= len(copies) <= 65 and 10 <= copies.sum() <= len(copies) - 10
+
+
+def test_long_lists_do_not_exhaust_the_stack(spark):
+    # Made up: an address with very many parts, and long lists of numbers.
+    texts = ["a@b" + ".c" * 100_000, "12 " * 100_000, "1234 " * 50_000, "1-" * 100_000, "a." * 100_000 + "@", "9" * 100_000]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOC)
+    assert pseudonyms.pseudonymise(docs, "key").select("doc_id", "text").count() == len(texts)
+    assert all(r.text for r in pseudonyms.pseudonymise(docs, "key").collect())
