@@ -16,9 +16,12 @@ from ledgerlab.llm.tables import lookup_table, store
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is long enough, not repetitive, and good by the votes of the quality rules."""
-    judged = quality_rules.judge(quality_rules.with_signals(docs), "_signals")
-    kept = judged.where(~quality_rules.base_failed(F.col("_signals")) & F.col("good_quality"))
+    """Documents whose text is long enough, not repetitive, and good by the votes of the quality rules.
+
+    Null and empty texts go; repeated rows are judged alike.
+    """
+    judged = quality_rules.judge(quality_rules.with_signals(docs), "_signals", quality="_quality", good="_good")
+    kept = judged.where(~quality_rules.base_failed(F.col("_signals")) & F.col("_good"))
     return kept.select(*docs.columns)
 
 
@@ -41,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
+    """Documents without a passage of the benchmark; null and empty texts hold none and stay."""
     identity = F.struct(F.xxhash64("text"), F.length("text"))
     marked = docs.withColumn("_text_id", identity)
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
@@ -50,12 +53,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents mixed to the target shares; a document may repeat."""
-    return jobs.mixed(docs).select(*docs.columns)
+    """The documents mixed to the target shares; a document may repeat, and a null text costs nothing."""
+    return jobs.mixed(docs, "_epoch").select(*docs.columns)
 
 
 def write_training_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Binary shards in training order; returns the index of their sequences."""
+    """Binary shards in training order; returns the index of their sequences.  Without documents it is empty."""
     return jobs.materialised(docs)
 
 
