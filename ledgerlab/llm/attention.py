@@ -309,7 +309,8 @@ def score_texts(docs: DataFrame, training: Column, ranks: bytes, key: str = "doc
     """
     counts = store(count_words(docs, training, text), "word_counts")
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    # Stored first: a collected limit would send every partition's top words to the driver.
+    frequent = store(counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS), "frequent_words").collect()
     known = {bytes(r.word): r.n for r in frequent}
     logs = {w: float(np.log10(n + SMOOTHING)) for w, n in known.items()}
     rank = rank_subwords(ranks, list(known), list(known.values()))
@@ -341,8 +342,8 @@ def score_texts(docs: DataFrame, training: Column, ranks: bytes, key: str = "doc
     learned = sequences.where("training")
     found = sum_over_tasks(learned, lambda texts: company(texts).ravel())
     group = subword_groups((found + np.zeros(N_IDS * (COMMON + 1))).reshape(N_IDS, COMMON + 1))
-    sample = [text_windows(np.array(r.ids)) for r in
-              learned.select("ids").orderBy(F.xxhash64(key)).limit(SAMPLE_DOCS).collect()]
+    drawn = F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int((1 << 30) * SAMPLE_DOCS / max(learned.count(), SAMPLE_DOCS))
+    sample = [text_windows(np.array(r.ids)) for r in learned.where(drawn).select("ids").collect()]
     model = train_on_all(train_attention(np.concatenate(sample) if sample else np.empty((0, 0)), group), learned)
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
