@@ -307,7 +307,7 @@ def score_texts(docs: DataFrame, training: Column, ranks: bytes, key: str = "doc
     ``base_score`` that of smoothed word counts alone.  Null texts are empty:
     one end.  Without training rows every count is 0.
     """
-    counts = store(count_words(docs, training, text), "word_counts")
+    counts = store(count_words(docs, training, text), "word_counts", level=1)
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     # Stored first: a collected limit would send every partition's top words to the driver.
     frequent = store(counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS), "frequent_words").collect()
@@ -370,7 +370,7 @@ def score_texts(docs: DataFrame, training: Column, ranks: bytes, key: str = "doc
                                                  names=[*batch.schema.names[:5], "model"])
 
     scored = store(sequences.select("row", key, "n_tokens", "n_found", "found", "ids").mapInArrow(
-        score, f"row long, `{key}` {kind}, n_tokens long, n_found long, found double, model double"), "scores")
+        score, f"row long, `{key}` {kind}, n_tokens long, n_found long, found double, model double"), "scores", level=1)
     # Rare words meet their counts in a shuffle; frequent ones, which would crowd it, are done already.
     rare = (sequences.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
             .groupBy("row").agg(F.count("n").alias("_known"),

@@ -19,11 +19,12 @@ def lookup_table(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df.hint("merge")
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, level: int = 9) -> DataFrame:
     """Write ``df`` below the shared working folder, compressed, and return the stored rows.
 
-    Like a checkpoint this cuts the lineage, at a fraction of the size.
+    Like a checkpoint this cuts the lineage, at a fraction of the size.  A
+    lower ``level`` of compression takes less time and more room.
     """
     path = f"{work_dir(df.sparkSession)}/{name}/{run_token()}"
-    df.write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": 9}).parquet(path)
+    df.write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": level}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
