@@ -250,7 +250,8 @@ def cross_validated_labels(spark: SparkSession, data_dir: str, folds: int = 5,
     wp = WordPiece(spark, load_vocabulary(read_wordpiece_vocab(spark, data_dir)))
     placed = shuffle_rows(labelled_extract_cache(spark, data_dir), settings.seed)
     rows = reliable_checkpoint(
-        featurize(placed, wp, "text", settings.max_length, hashed_features=settings.hashed_features)
+        # Counting needs neither the network's limit on text length nor its hashed features.
+        featurize(placed, wp, "text", max_length=2**31 - 1)
         .select("tx_id", ((F.col("position") - 1) % folds).cast("int").alias("fold"), "label_string", "features"))
     seen = rows.groupBy("label_string").agg(F.collect_set("fold").alias("folds")).orderBy("label_string").collect()
     parts = []
