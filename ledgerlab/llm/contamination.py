@@ -9,9 +9,11 @@ shingles (weights are the shingles' counts) reaches ``MIN_SIMILARITY``.
    so that the shared shingle has the same place in both.  A window without a
    shared shingle has similarity 0, so none is missed.
 3. Each window gets a SimHash fingerprint.  Multi-index blocks find every item
-   whose fingerprint lies within ``RADIUS`` bits: with 8 blocks and at most 23
-   differing bits, some block differs in at most 2.
-4. The exact similarity decides on each candidate.
+   of the window's own length whose fingerprint lies within ``RADIUS`` bits:
+   with 8 blocks and at most 23 differing bits, some block differs in at most 2.
+   The index holds fingerprints alone.
+4. The exact similarity decides on each candidate, whose shingles are fetched
+   only then.
 
 Everything is SQL functions; the texts are read once and never shuffled.
 """
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlab.llm.expressions import let
-from ledgerlab.llm.tables import lookup_table
+from ledgerlab.llm.tables import lookup_table, store
 from ledgerlab.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
@@ -32,8 +34,9 @@ MIN_SIMILARITY = 0.8
 BLOCKS, BLOCK_BITS, RADIUS = 8, 8, 23
 # Longer items are compared in parts of this size at most.
 PART_SHINGLES = 1000
-# A two-probe Bloom filter of the items' shingles passes over most documents.
-FILTER_WORDS = 1 << 16
+# A two-probe Bloom filter of the items' shingles passes over most documents.  It has 16 bits or more for each
+# shingle, up to 2^20 longs; beyond 4 million shingles more documents pass it, and the join with the items decides.
+MIN_FILTER_WORDS, MAX_FILTER_WORDS = 1 << 16, 1 << 20
 
 # Four counters of 16 bits in a long; bit 14 of a counter tells a majority.
 LANES, HALF = 0x0001000100010001, 1 << 14
@@ -93,37 +96,40 @@ def weighted_similarity(a: Column, b: Column) -> Column:
 
 
 def item_parts(items: DataFrame) -> DataFrame:
-    """``item_id, part, hashes, fingerprint`` of the benchmark items, long ones in equal parts; empty ones drop out."""
+    """``item_id, part, hashes, fingerprint, part_id`` of the items, long ones in equal parts; empty ones drop out."""
     hashed = items.select("item_id", shingle_hashes(words(F.col("text"))).alias("_all")).where(F.size("_all") > 0)
     parts = F.ceil(F.size("_all") / PART_SHINGLES).cast("int")
     length = F.ceil(F.size("_all") / parts).cast("int")
     cut = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.slice("_all", i * length + 1, length))
     return (hashed.select("item_id", F.posexplode(cut).alias("part", "hashes")).where(F.size("hashes") > 0)
-            .withColumn("fingerprint", window_simhash(F.col("hashes"))))
+            .withColumn("fingerprint", window_simhash(F.col("hashes")))
+            .withColumn("part_id", F.monotonically_increasing_id()))
 
 
-def filter_probes(h: Column) -> list[tuple[Column, Column]]:
+def filter_probes(h: Column, words: int) -> list[tuple[Column, Column]]:
     """Two places of a hash in the Bloom filter: the index of a long and a bit in it."""
-    return [(F.shiftright(h, by).bitwiseAND(F.lit(FILTER_WORDS - 1)).cast("int"),
-             F.shiftright(h, by + 16).bitwiseAND(F.lit(63)).cast("int")) for by in (0, 22)]
+    return [(F.shiftright(h, by).bitwiseAND(F.lit(words - 1)).cast("int"),
+             F.shiftright(h, by + 20).bitwiseAND(F.lit(63)).cast("int")) for by in (0, 26)]
 
 
-def bloom_filter(parts: DataFrame) -> Column:
-    """The items' shingles as a literal bit array; its size is fixed, whatever the number of items."""
-    probes = F.explode(F.array(*(F.struct(w.alias("word"), b.alias("bit")) for w, b in filter_probes(F.col("h")))))
+def bloom_filter(parts: DataFrame, shingles: int) -> tuple[Column, int]:
+    """The items' shingles as a literal bit array, and its number of longs."""
+    size = min(max(1 << (shingles // 4).bit_length(), MIN_FILTER_WORDS), MAX_FILTER_WORDS)
+    probes = F.explode(F.array(*(F.struct(w.alias("word"), b.alias("bit"))
+                                 for w, b in filter_probes(F.col("h"), size))))
     rows = (parts.select(F.explode("hashes").alias("h")).select(probes.alias("p")).groupBy("p.word")
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("p.bit"))).alias("value"))
             .collect())
-    table = [0] * FILTER_WORDS
+    table = [0] * size
     for r in rows:
         table[r.word] = r.value
-    return F.from_json(F.lit("[" + ",".join(map(str, table)) + "]"), "array<bigint>")
+    return F.from_json(F.lit("[" + ",".join(map(str, table)) + "]"), "array<bigint>"), size
 
 
-def maybe_known(h: Column, seen: Column) -> Column:
+def maybe_known(h: Column, seen: Column, size: int) -> Column:
     """Whether the Bloom filter holds a hash: always true for an item's shingle, rarely for another."""
     first, second = (F.call_function("shiftright", F.get(seen, word), bit).bitwiseAND(F.lit(1)) == 1
-                     for word, bit in filter_probes(h))
+                     for word, bit in filter_probes(h, size))
     return first & second
 
 
@@ -142,14 +148,34 @@ def _blocks(print_: Column) -> Column:
 
 
 def _block_index(parts: DataFrame) -> DataFrame:
-    """Item parts under every block value within ``RADIUS // BLOCKS`` bits of their own."""
+    """Item parts under every block value within ``RADIUS // BLOCKS`` bits of their own, without their shingles."""
     near = RADIUS // BLOCKS
     flips = [sum(1 << b for b in chosen) for n in range(near + 1) for chosen in combinations(range(BLOCK_BITS), n)]
-    return (parts.withColumn("_own", F.explode(_blocks(F.col("fingerprint"))))
+    return (parts.select("part_id", "fingerprint", F.size("hashes").alias("_length"),
+                         F.explode(_blocks(F.col("fingerprint"))).alias("_own"))
             .withColumn("_index", F.explode(F.transform(F.array(*map(F.lit, flips)),
                                                         lambda f: F.col("_own").bitwiseXOR(f)))).drop("_own"))
 
 
+def _first_near_block(a: Column, b: Column) -> Column:
+    """The first block in which two fingerprints differ in at most ``RADIUS // BLOCKS`` bits."""
+    apart, mask = a.bitwiseXOR(b), F.lit((1 << BLOCK_BITS) - 1)
+    return F.coalesce(*(F.when(F.bit_count(F.shiftrightunsigned(apart, k * BLOCK_BITS).bitwiseAND(mask))
+                               <= RADIUS // BLOCKS, k) for k in range(BLOCKS)))
+
+
+def near_items(windows: DataFrame, parts: DataFrame) -> DataFrame:
+    """``windows`` joined to the ``part_id`` of every item part of their length within ``RADIUS`` bits, once each.
+
+    ``windows`` needs ``_print`` and ``_length``.
+    """
+    return (windows.withColumn("_index", F.explode(_blocks(F.col("_print"))))
+            .join(lookup_table(_block_index(parts)), ["_index", "_length"])
+            .where((F.bit_count(F.col("_print").bitwiseXOR(F.col("fingerprint"))) <= RADIUS)
+                   & (F.shiftright("_index", BLOCK_BITS) == _first_near_block(F.col("_print"), F.col("fingerprint"))))
+            .drop("_index", "fingerprint"))
+
+
 def find_passages(docs: DataFrame, items: DataFrame, keep: list[str]) -> DataFrame:
     """Contaminated windows: the ``keep`` columns of the document, ``item_id, part, first_word, similarity``.
 
@@ -157,16 +183,18 @@ def find_passages(docs: DataFrame, items: DataFrame, keep: list[str]) -> DataFra
     empty texts match nothing.  An item that occurs several times in a document
     gives one row per place; equal rows of a table are reported each.
     """
-    parts = reliable_checkpoint(item_parts(items))
-    longest = parts.agg(F.max(F.size("hashes"))).first()[0] or 1
-    seen = bloom_filter(parts)
+    # Stored, so that Spark knows how large the shingles are when it joins them to the candidates.
+    parts = store(item_parts(items), "benchmark-parts")
+    longest, shingles = parts.agg(F.max(F.size("hashes")), F.sum(F.size("hashes"))).first()
+    longest = longest or 1
+    seen = bloom_filter(parts, shingles or 0)
 
     hashed = docs.select(*(F.col(c).alias(f"_k{i}") for i, c in enumerate(keep)),
                          shingle_hashes(words(F.col("text"))).alias("_h"))
-    places = F.filter(F.transform("_h", lambda h, i: F.when(maybe_known(h, seen), i)), lambda i: i.isNotNull())
+    places = F.filter(F.transform("_h", lambda h, i: F.when(maybe_known(h, *seen), i)), lambda i: i.isNotNull())
     keys = [f"_k{i}" for i in range(len(keep))]
     # Around each shared shingle, the stretch that can hold a window over it.
-    found = (hashed.where(F.exists("_h", lambda h: maybe_known(h, seen)))
+    found = (hashed.where(F.exists("_h", lambda h: maybe_known(h, *seen)))
              .select(*keys, "_h", F.explode(places).alias("_at"))
              .withColumn("_from", F.greatest(F.col("_at") - longest, F.lit(0)))
              .select(*keys, "_at", "_from", F.get("_h", F.col("_at")).alias("_hash"),
@@ -180,10 +208,8 @@ def find_passages(docs: DataFrame, items: DataFrame, keep: list[str]) -> DataFra
                       | (F.get("_near", F.col("_at") - F.col("_from") - 1) != F.col("_before")))
                .withColumn("_start", F.greatest(start, F.lit(0)))
                .withColumn("_window", F.slice("_near", F.col("_start") - F.col("_from") + 1, F.col("_length")))
-               .select(*keys, "_start", "_window", window_simhash(F.col("_window")).alias("_print")))
-    candidates = (windows.withColumn("_index", F.explode(_blocks(F.col("_print"))))
-                  .join(lookup_table(_block_index(parts)), "_index")
-                  .where(F.bit_count(F.col("_print").bitwiseXOR(F.col("fingerprint"))) <= RADIUS)
+               .select(*keys, "_start", "_length", "_window", window_simhash(F.col("_window")).alias("_print")))
+    candidates = (near_items(windows, parts).join(parts.select("part_id", "item_id", "part", "hashes"), "part_id")
                   .withColumn("similarity", weighted_similarity(F.col("_window"), F.col("hashes")))
                   .where(F.col("similarity") >= MIN_SIMILARITY))
     best = candidates.groupBy(*keys, "_start", "item_id", "part").agg(F.max("similarity").alias("similarity"))

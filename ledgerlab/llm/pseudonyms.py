@@ -25,21 +25,32 @@ ROUNDS = 10
 
 # Formats, each tried only where no word, number or path is already under way.
 # A domain name has at most 127 parts; without a bound, longer ones exhaust the stack.
-EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,126}+"
+EMAIL = r"[\p{L}0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,126}+"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}(?!\w)"
 SECRET_NAME = r"(?:token|secret|password|passwd|api_?key)[ ]?[=:][ ]?[\"']?"
 SECRET = SECRET_NAME + r"[A-Za-z0-9]{12,}"
 IPV4 = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 DATE_ISO = r"(?:19|20)\d\d-[01]\d-[0-3]\d(?:(?=[Tt]\d\d)|(?![\w-]))"
+DATE_YEAR_FIRST = r"(?:19|20)\d\d/[01]?\d/[0-3]?\d(?![\w/])"
 DATE_SLASH = r"[0-3]?\d/[0-3]?\d/(?:19|20)\d\d(?![\w/])"
 DATE_DOT = r"[0-3]?\d\.[01]?\d\.(?:19|20)\d\d(?!\w)"
 SSN = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 CARD = r"\d(?:[ -]?\d){12,18}(?!\w)"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}(?!\w)"
+# Phone numbers in the shapes they are written in; other lists of numbers are none.
+PHONE = "(?:" + "|".join((
+    r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}",  # +1 (625) 555-7196
+    r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-]?)[2-9]\d\d[ .-]?\d{4}",  # 625-555-7196
+    r"(?:\+33[ .-]?(?:\(0\)[ .-]?)?|0)[1-9](?:[ .-]?\d\d){4}",  # 06 12 34 56 78
+    r"(?:\+34[ .-]?)?[679]\d\d(?:(?:[ -]\d{3}){2}|(?:[ -]\d\d){3})",  # 612 345 678
+    r"\(?0[1-9]\d{1,3}\)?[ /-]\d{3,4}[ -]?\d{3,5}",  # 020 7946 0958
+    r"\+\d(?:[ .()-]{0,2}\d){7,14}")) + r")(?!\w)"  # any other number with a country code
+# Country calling codes have one, two or three digits.
+COUNTRY = (r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+           r"|1(?=[ .-]))")
 
 # Tried in this order at each position of a text.
 CANDIDATE = r"(?<![\w.%+/-])(?:" + "|".join(
-    (EMAIL, ACCESS_KEY, SECRET, IPV4, DATE_ISO, DATE_SLASH, DATE_DOT, SSN, CARD, PHONE)) + ")"
+    (EMAIL, ACCESS_KEY, SECRET, IPV4, DATE_ISO, DATE_YEAR_FIRST, DATE_SLASH, DATE_DOT, SSN, CARD, PHONE)) + ")"
 
 # Digit groups with single spaces or hyphens between them, 13 digits or more: a card and its neighbours.
 DIGIT_GROUPS = r"(?<![\w.%+/-])(?=\d(?:[ -]?\d){12})\d++(?![\w@])(?:[ -]\d++(?![\w@]))*+"
@@ -206,15 +217,20 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Country code and the first digit of the number kept, the other digits permuted."""
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """Country code, leading zeros and the first digit after them kept, the other digits permuted.
 
+    So a number has one pseudonym, written with its country code or without.
+    """
     def renewed(rest: Column) -> Column:
-        digits = F.regexp_replace(rest, "[^0-9]", "")
-        return let(digits, lambda d: F.when(F.length(d).between(7, 15), refill(rest, F.concat(
-            F.substr(d, F.lit(1), F.lit(1)), permute_digits(F.substr(d, F.lit(2)), key, "phone")))).otherwise(rest))
+        def permuted(d: Column) -> Column:
+            kept = F.regexp_extract(d, "^0*.", 0)
+            return F.when(F.length(d) - F.length(kept) >= 5, refill(rest, F.concat(
+                kept, permute_digits(F.substr(d, F.length(kept) + 1), key, "phone")))).otherwise(rest)
+
+        return let(F.regexp_replace(rest, "[^0-9]", ""), permuted)
 
-    return let(country, lambda c: F.concat(c, let(F.substr(value, F.length(c) + 1), renewed)))
+    return let(F.regexp_extract(value, COUNTRY, 0), lambda c: F.concat(
+        c, let(F.substr(value, F.length(c) + 1), renewed)))
 
 
 def _ssn(value: Column, key: str) -> Column:
@@ -272,11 +288,12 @@ def pseudonym(value: Column, key: str) -> Column:
                                                           permute_text(F.substr(value, F.lit(5)), key, "credential")))
             .when(value.rlike("^" + IPV4 + "$"), _ipv4(value, key))
             .when(value.rlike("^" + DATE_ISO + "$"), _date(value, key, "yyyy-MM-dd"))
+            .when(value.rlike("^" + DATE_YEAR_FIRST + "$"), _date(value, key, "yyyy/MM/dd"))
             .when(value.rlike("^" + DATE_SLASH + "$"), _slash_date(value, key))
             .when(value.rlike("^" + DATE_DOT + "$"), _date(value, key, "dd.MM.yyyy"))
             .when(value.rlike("^" + SSN + "$"), _ssn(value, key))
             .when(value.rlike("^" + CARD + "$"), _card(value, key))
-            .when(value.rlike(r"^[+(\d][\d .()-]*$") & value.rlike("[ .(-]"), _phone(value, key))
+            .when(value.rlike(r"^[+(\d][\d .()/-]*$"), _phone(value, key))
             .when(value.rlike("^" + SECRET), let(F.regexp_extract(value, SECRET_NAME, 0), lambda name: F.concat(
                 name, permute_text(F.substr(value, F.length(name) + 1), key, "credential"))))
             .otherwise(value))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlab.llm import attention, contamination, mixing, sequences, sharding, simhash
 from ledgerlab.llm.components import connected_components
 from ledgerlab.llm.subwords import SubwordEncoder, read_ranks
+from ledgerlab.llm.tables import store
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +76,41 @@ def test_passages_match_brute_force(spark):
     assert contamination.find_passages(docs, items.limit(0), ["doc_id"]).count() == 0
 
 
+def jaccard(a: list[str], b: list[str]) -> float:
+    """Weighted Jaccard similarity of the five-word shingles of two word lists."""
+    x, y = (Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in (a, b))
+    return sum((x & y).values()) / sum((x | y).values())
+
+
+def test_contaminated_pairs_match_all_windows(spark):
+    # Made-up items of several lengths; documents hold them with a few words changed.
+    rng = np.random.default_rng(5)
+    items = [[f"w{w}" for w in rng.integers(0, 500, n)] for n in rng.integers(30, 90, 25)]
+    docs = []
+    for i in range(80):
+        passage = list(items[i % len(items)])
+        for at in rng.integers(0, len(passage), i % 4):
+            passage[at] = "changed"
+        docs.append([f"w{w}" for w in rng.integers(0, 500, 40)] + passage + ["end"] * (i % 3 * 10))
+    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items)
+                if any(jaccard(doc[s:s + len(item)], item) >= 0.8 for s in range(len(doc) - len(item) + 1))}
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], f"{key} long, text string")
+              for key, texts in (("doc_id", docs), ("item_id", items))]
+    found = {(r.doc_id, r.item_id) for r in contamination.find_passages(*tables, ["doc_id"]).collect()}
+    assert found == expected and 20 < len(expected) < 60
+
+
+def test_item_index_selects_few_of_many_items(spark):
+    # 10,000 made-up items of 50 to 249 words, a window for each of 200 of them.
+    items = spark.range(10_000).select(F.col("id").alias("item_id"), F.array_join(F.transform(
+        F.sequence(F.lit(1), 50 + F.col("id") % 200), lambda k: F.xxhash64("id", k).cast("string")), " ").alias("text"))
+    parts = store(contamination.item_parts(items), "made-up-items")
+    windows = parts.where("item_id < 200").select(F.col("item_id").alias("own"), F.size("hashes").alias("_length"),
+                                                  F.col("fingerprint").alias("_print"))
+    found = contamination.near_items(windows, parts).join(parts.select("part_id", "item_id"), "part_id")
+    assert found.where("own = item_id").count() == 200 and found.count() < 0.001 * 200 * 10_000
+
+
 def test_shards_follow_weights_and_grow_gently(spark):
     rows = spark.range(6000).select(F.when(F.col("id") >= 50, F.col("id")).alias("k"), F.lit("old").alias("shard"))
     placed = sharding.assign_shards(rows, "k", [1.0, 1.0, 2.0])

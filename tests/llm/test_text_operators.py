@@ -58,13 +58,29 @@ def test_cards_are_found_beside_other_numbers(spark):
 
 def test_each_date_form_is_replaced_and_linked(spark):
     # All values are made up for the test.
-    texts = ["2020-03-25", "25/03/2020", "03/25/2020", "25.03.2020", "2020-03-25T10:15", "15/03/2020", "31/02/2020"]
+    texts = ["2020-03-25", "25/03/2020", "03/25/2020", "25.03.2020", "2020-03-25T10:15", "15/03/2020", "31/02/2020",
+             "2020/03/25"]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOC)
     out = [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
     year, month, day = out[0].split("-")
     assert out[0] != texts[0] and out[4] == out[0] + "T10:15"
     assert out[1:4] == [f"{day}/{month}/{year}", f"{month}/{day}/{year}", f"{day}.{month}.{year}"]
-    assert out[5] != texts[5] and out[6] == texts[6]
+    assert out[5] != texts[5] and out[6] == texts[6] and out[7] == f"{year}/{month}/{day}"
+
+
+def test_phones_are_linked_in_every_shape_and_number_lists_stay(spark):
+    # All values are made up for the test.
+    groups = [["+1 (625) 555-7196", "+16255557196", "6255557196", "625.555.7196", "1-625-555-7196"],
+              ["06 12 34 56 78", "+33 6 12 34 56 78", "+33612345678", "+33 (0)6 12 34 56 78", "0612345678"],
+              ["612 345 678", "+34 612 345 678", "+34612345678"], ["020 7946 0958", "+44 20 7946 0958"]]
+    plain = ["see 2019 2020 2021", "scores 10 20 30 40", "12.500.000", "1700000000", "in 2020/2021"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(sum(groups, []) + plain + ["josé@x.com"])], DOC)
+    out = [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    assert out[-1] != "josé@x.com" and out[-1].endswith("@x.com") and out[-6:-1] == plain
+    for group in groups:
+        new, out = out[:len(group)], out[len(group):]
+        assert all(re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) and a != b for a, b in zip(group, new))
+        assert len({re.sub(r"\D", "", n)[-8:] for n in new}) == 1
 
 
 def test_digit_permutation_is_one_to_one(spark):
