@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlab.constants import UNLABELLED
@@ -13,8 +13,8 @@ from ledgerlab.operators.sampling import train_test_split
 from ledgerlab.operators.validation import invalid_lines as invalid_line_rows
 from ledgerlab.operators.validation import load_quality
 from ledgerlab.plans.reports import current_ledger
-from ledgerlab.session import reliable_checkpoint
-from ledgerlab.sources.datasets import job_table
+from ledgerlab.session import reliable_checkpoint, work_dir
+from ledgerlab.sources.datasets import job_table, write_table
 from ledgerlab.sources.tables import read_ledger_lines
 
 
@@ -117,21 +117,17 @@ def description_majority_suggest(spark: SparkSession, data_dir: str,
                                                      "agreement")
 
 
-def rule_candidates(spark: SparkSession, data_dir: str, min_lines: int = 20,
-                    min_precision: float = 0.95) -> DataFrame:
-    """Words that would make good keyword rules, with their effect on held-out and 'Other' lines.
+def _line_words() -> Column:
+    """The distinct normalized words of a description."""
+    return F.array_remove(F.array_distinct(F.split(normalized_text("description"), " ")), "")
 
-    A word qualifies when at least ``min_lines`` train lines hold it and at
-    least ``min_precision`` of them share one label.  Lines are counted per
-    word and label first, so a frequent word is a few rows when words are
-    compared.
-    """
-    current = reliable_checkpoint(current_ledger(spark, data_dir, ("description", "rule_based_label")))
+
+def _keyword_rules(current: DataFrame, min_lines: int, min_precision: float) -> DataFrame:
+    """The candidate rules of the current lines, with ``agreeing``: the train lines that have the rule's label."""
     lines = (train_test_split(labelled_pool(current)).drop("position")
              .unionByName(unlabelled_pool(current).withColumn("split", F.lit("other"))))
-    words = lines.select(F.col("rule_based_label").alias("label"), "split",
-                         F.explode(F.array_distinct(F.split(normalized_text("description"), " "))).alias("word"))
-    cells = words.where("word <> ''").groupBy("word", "label").agg(
+    words = lines.select(F.col("rule_based_label").alias("label"), "split", F.explode(_line_words()).alias("word"))
+    cells = words.groupBy("word", "label").agg(
         *(F.count_if(F.col("split") == part).alias(part) for part in ("train", "test", "other")))
     # Most train lines first, then the smallest label.
     best = F.min_by(F.struct("label", "train", "test"), F.struct(-F.col("train"), F.col("label")))
@@ -141,7 +137,51 @@ def rule_candidates(spark: SparkSession, data_dir: str, min_lines: int = 20,
     return (per_word.where((F.col("lines") >= min_lines) & (precision >= min_precision))
             .select("word", "_best.label", "lines", precision.alias("precision"), "test_lines",
                     F.when(F.col("test_lines") > 0, F.col("_best.test") / F.col("test_lines")).alias("test_precision"),
-                    "other_lines"))
+                    "other_lines", F.col("_best.train").alias("agreeing")))
+
+
+def rule_candidates(spark: SparkSession, data_dir: str, min_lines: int = 20,
+                    min_precision: float = 0.95) -> DataFrame:
+    """Words that would make good keyword rules, with their effect on held-out and 'Other' lines.
+
+    A word qualifies when at least ``min_lines`` train lines hold it and at
+    least ``min_precision`` of them share one label.  Lines are counted per
+    word and label first, so a frequent word is a few rows when words are
+    compared.
+    """
+    current = reliable_checkpoint(current_ledger(spark, data_dir, ("description", "rule_based_label")))
+    return _keyword_rules(current, min_lines, min_precision).drop("agreeing")
+
+
+def exact_share(part: Column, whole: Column) -> Column:
+    """``part / whole`` as digits in base 10^9, which order the shares of up to 10^9 lines exactly."""
+    digits = []
+    for _ in range(3):
+        digits.append(F.call_function("div", part, whole))
+        part = F.lit(10**9) * (part % whole)
+    return F.array(*digits)
+
+
+def keyword_rules_apply(spark: SparkSession, data_dir: str, min_lines: int = 20, min_precision: float = 0.95,
+                        output_root: str | None = None) -> DataFrame:
+    """'Other' lines labelled by the candidate rules; the most precise matching rule wins.
+
+    Ties go to the rule with more lines, then to the smallest word.  ``rules``
+    counts the matching rules, ``conflict`` tells that they disagree.  The
+    rules and the labelled lines are stored beside each other, so that every
+    label can be traced to the rule as it was.
+    """
+    root = output_root or f"{work_dir(spark)}/tables/keyword_rules_apply"
+    current = reliable_checkpoint(current_ledger(spark, data_dir, ("description", "rule_based_label")))
+    rules = write_table(_keyword_rules(current, min_lines, min_precision), f"{root}/rules")
+    wrong = exact_share(F.col("lines") - F.col("agreeing"), F.col("lines"))
+    rank = F.struct(wrong, -F.col("lines"), F.col("word"))
+    words = unlabelled_pool(current).select("tx_id", F.explode(_line_words()).alias("word"))
+    labelled = (words.join(rules.select("word", "label", rank.alias("_rank")), "word").groupBy("tx_id")
+                .agg(F.min_by(F.struct("word", "label"), "_rank").alias("_rule"), F.count(F.lit(1)).alias("rules"),
+                     (F.min("label") != F.max("label")).alias("conflict"))
+                .select("tx_id", "_rule.word", "_rule.label", "rules", "conflict"))
+    return write_table(labelled, f"{root}/lines")
 
 
 def uncovered_descriptions(spark: SparkSession, data_dir: str, top: int = 50,

@@ -5,8 +5,10 @@ from __future__ import annotations
 import collections
 import math
 import re
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types
 
 from ledgerlab.functions.text import normalize_description
@@ -159,6 +161,26 @@ def test_rule_candidates(spark, folder, current):
     assert len(rows) == len(want) > 0 and {r.word: tuple(r) for r in rows} == want
 
 
+def test_keyword_rules_label_other_lines(spark, folder, current):
+    rules = {r.word: r for r in quality.rule_candidates(spark, folder, min_lines=3, min_precision=0.6).collect()}
+    want = {}
+    for tx, text, label in zip(current["tx_id"], current["text_norm"], current["label"]):
+        hits = [rules[w] for w in set((text or "").split()) & rules.keys()] if label == "Other" else []
+        if hits:
+            best = min(hits, key=lambda r: (-Fraction(round(r.precision * r.lines), r.lines), -r.lines, r.word))
+            want[tx] = (tx, best.word, best.label, len(hits), len({r.label for r in hits}) > 1)
+    rows = quality.keyword_rules_apply(spark, folder, min_lines=3, min_precision=0.6).collect()
+    assert len(rows) == len(want) > 0 and {r.tx_id: tuple(r) for r in rows} == want
+
+
+def test_shares_are_ordered_exactly(spark):
+    # Neighbouring fractions that are equal as floating-point numbers.
+    n = 999_999_999
+    rows = spark.createDataFrame([(n - 1, n), (n - 2, n - 1), (2, 4), (1, 2)], "a long, b long")
+    first, second, half, same = (r[0] for r in rows.select(quality.exact_share(F.col("a"), F.col("b"))).collect())
+    assert first > second > half == same
+
+
 def test_custom_text_preparation(spark, folder, current):
     rows = {r.tx_id: (r.label_string, r.text, r.numbers) for r in training_data.custom_text_preparation(
         spark, folder).collect()}
