@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -70,11 +71,17 @@ class AttentionModel:
                         "mixed": mixed, "distance": distance}
 
 
-def sum_by_id(ids: np.ndarray, values: np.ndarray, n_ids: int) -> np.ndarray:
-    """Sum the last axis' vectors of ``values`` per id."""
-    width = values.shape[-1]
-    cells = ids.reshape(-1, 1) * width + np.arange(width)
-    return np.bincount(cells.ravel(), values.ravel(), n_ids * width).reshape(n_ids, width).astype(np.float32)
+def sums_by_id(ids: np.ndarray, values: list[np.ndarray], n_ids: int) -> list[np.ndarray]:
+    """Sum the last axis' vectors of each array in ``values`` per id; the ids are sorted once for all of them."""
+    flat = ids.ravel()
+    order = np.argsort(flat.astype(np.uint16), kind="stable")
+    inside, starts = np.unique(flat[order], return_index=True)
+    together = np.concatenate(values, axis=-1)
+    total = np.zeros((n_ids, together.shape[-1]), np.float32)
+    if len(flat):
+        total[inside] = np.add.reduceat(together.reshape(len(flat), -1)[order], starts, axis=0)
+    parts = np.split(total, np.cumsum([v.shape[-1] for v in values[:-1]]), axis=1)
+    return [np.ascontiguousarray(p) for p in parts]
 
 
 def fit(model: AttentionModel, batches: Iterable[np.ndarray], rate: Callable[[int], float]) -> int:
@@ -91,19 +98,24 @@ def fit(model: AttentionModel, batches: Iterable[np.ndarray], rate: Callable[[in
         d_mixed = d_logits @ w["out"].T
         d_attention = d_mixed @ s["values"].transpose(0, 2, 1)
         d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True))
-        n_ids = len(group)
-        grads = {"query": sum_by_id(ids, d_scores @ s["keys"], n_ids),
-                 "key": sum_by_id(ids, d_scores.transpose(0, 2, 1) @ s["query"], n_ids),
-                 "value": sum_by_id(ids, attention.transpose(0, 2, 1) @ d_mixed, n_ids),
-                 "last": sum_by_id(ids, d_logits, n_ids)}
+        by_id = sums_by_id(ids, [d_scores @ s["keys"], d_scores.transpose(0, 2, 1) @ s["query"],
+                                 attention.transpose(0, 2, 1) @ d_mixed, d_logits], len(group))
+        grads = dict(zip(("query", "key", "value", "last"), by_id))
         causal = s["distance"] >= 0
         grads["near"] = np.bincount(s["distance"][causal], d_scores.sum(axis=0)[causal], WINDOW).astype(np.float32)
-        grads["out"] = np.einsum("btw,btg->wg", s["mixed"], d_logits)
+        grads["out"] = s["mixed"].reshape(-1, WIDTH).T @ d_logits.reshape(-1, GROUPS)
         for k, g in grads.items():
             m, v = moment[k]
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            w[k] -= (rate(step) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            m *= 0.9
+            m += 0.1 * g
+            v *= 0.99
+            g *= g
+            v += 0.01 * g
+            scale = np.sqrt(v / np.float32(1 - 0.99**step))
+            scale += 1e-8
+            np.divide(m, scale, out=scale)
+            scale *= rate(step) / (1 - 0.9**step)
+            w[k] -= scale
         n_windows += len(rows)
     return n_windows
 
@@ -133,13 +145,15 @@ def company(sequences: Iterable[np.ndarray], n_ids: int = N_IDS) -> np.ndarray:
     column = np.full(n_ids, -1)
     column[:COMMON - 2], column[-2:] = np.arange(COMMON - 2), (COMMON - 2, COMMON - 1)
     found = np.zeros((n_ids, COMMON + 1))
-    for ids in sequences:
-        for part in range(0, len(ids), 256):
-            near = ids[part:part + 256]
-            columns = column[near]
-            profile = np.append(np.bincount(columns[columns >= 0], minlength=COMMON), 1)
-            inside, times = np.unique(near, return_counts=True)
-            found[inside] += times[:, None] * profile
+    stretches = (ids[at:at + 256] for ids in sequences for at in range(0, len(ids), 256))
+    # Products of counts up to 256, over 128 stretches: exact in single precision.
+    while near := list(islice(stretches, 128)):
+        place = np.repeat(np.arange(len(near)), [len(n) for n in near])
+        counts = np.bincount(place * n_ids + np.concatenate(near), minlength=len(near) * n_ids)
+        counts = counts.reshape(len(near), n_ids).astype(np.float32)
+        profile = np.ones((len(near), COMMON + 1), np.float32)
+        profile[:, column[column >= 0]] = counts[:, column >= 0]
+        found += counts.T @ profile
     return found
 
 
