@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -204,20 +204,25 @@ def count_words(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class LeadingSubwords(dict):
-    """Words to the rank of their leading subword; ``learn`` adds a batch of words at a time."""
+def leading_ranks(encoder: SubwordEncoder, rank: np.ndarray, words: list[bytes]) -> np.ndarray:
+    """The rank of each word's leading subword; the last one for the end of a text."""
+    found = np.full(len(words), N_IDS - 1, np.int16)
+    real = np.fromiter((w != END for w in words), bool, len(words))
+    found[real] = rank[encoder.leading_ids([w for w in words if w != END])]
+    return found
+
+
+class WordNumbers(dict):
+    """Numbers words by first sight; ``unseen`` lists the words numbered since it was last emptied."""
 
-    def __init__(self, ranks: bytes, rank: np.ndarray):
-        super().__init__({END: N_IDS - 1})
-        self._encoder, self._rank = SubwordEncoder(ranks), rank
+    def __init__(self, words: Iterable[bytes]):
+        super().__init__(zip(words, range(1 << 62)))
+        self.unseen: list[bytes] = []
 
-    def learn(self, words: Iterable[bytes]) -> None:
-        if len(self) > COUNTER_WORDS:
-            self.clear()
-            self[END] = N_IDS - 1
-        new = [w for w in words if w not in self]
-        if new:
-            self.update(zip(new, self._rank[self._encoder.leading_ids(new)].tolist(), strict=True))
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.unseen.append(word)
+        return number
 
 
 def rank_subwords(ranks: bytes, words: list[bytes], counts: list[int]) -> np.ndarray:
@@ -326,25 +331,34 @@ def score_texts(docs: DataFrame, training: Column, ranks: bytes, key: str = "doc
     # Stored first: a collected limit would send every partition's top words to the driver.
     frequent = store(counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS), "frequent_words").collect()
     known = {bytes(r.word): r.n for r in frequent}
-    logs = {w: float(np.log10(n + SMOOTHING)) for w, n in known.items()}
+    # The last entry is for the rare words, whose counts are joined later.
+    logs = np.append(np.log10(np.array(list(known.values()), float) + SMOOTHING), 0.0)
     rank = rank_subwords(ranks, list(known), list(known.values()))
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lead, row = LeadingSubwords(ranks, rank), TaskContext.get().partitionId() << 36
+        encoder, row = SubwordEncoder(ranks), TaskContext.get().partitionId() << 36
+        numbers, frequent_leads = WordNumbers(known), leading_ranks(encoder, rank, list(known))
+        leads = frequent_leads
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 texts = [tokens_of(t) for t in batch.column(2).to_pylist()]
-                lead.learn(set().union(*texts))
-                found = [[x for x in map(logs.get, words) if x is not None] for words in texts]
-                rare = [[w for w in words if w not in logs] if len(own) < len(words) else []
-                        for words, own in zip(texts, found)]
+                words = list(chain.from_iterable(texts))
+                if len(numbers) > COUNTER_WORDS:
+                    numbers, leads = WordNumbers(known), frequent_leads
+                number = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+                leads = np.append(leads, leading_ranks(encoder, rank, numbers.unseen))
+                numbers.unseen.clear()
+                is_rare = number >= len(known)
+                ends = np.cumsum([0, *map(len, texts)])
+                rare_ends = np.append(0, np.cumsum(is_rare))[ends]
+                rare = pa.array([words[i] for i in np.flatnonzero(is_rare)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(row, row + len(texts)), pa.int64()), batch.column(0), batch.column(1),
-                     pa.array(map(len, texts), pa.int64()), pa.array(map(len, found), pa.int64()),
-                     pa.array(map(sum, found), pa.float64()),
-                     pa.array([np.fromiter(map(lead.__getitem__, words), np.int16, len(words)) for words in texts],
-                              pa.list_(pa.int16())), pa.array(rare, pa.list_(pa.binary()))],
+                     pa.array(np.diff(ends)), pa.array(np.diff(ends) - np.diff(rare_ends)),
+                     pa.array(np.add.reduceat(logs[np.minimum(number, len(known))], ends[:-1])),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leads[number])),
+                     pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), rare)],
                     names=["row", key, "training", "n_tokens", "n_found", "found", "ids", "rare"])
                 row += len(texts)
 
@@ -361,12 +375,10 @@ def score_texts(docs: DataFrame, training: Column, ranks: bytes, key: str = "doc
     model = train_on_all(train_attention(np.concatenate(sample) if sample else np.empty((0, 0)), group), learned)
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lead, totals = LeadingSubwords(ranks, rank), np.zeros((GROUPS, 2))
+        encoder, totals = SubwordEncoder(ranks), np.zeros((GROUPS, 2))
         for batch in batches:
-            words = batch.column(0).to_pylist()
-            lead.learn(words)
-            np.add.at(totals, group[[lead[w] for w in words]],
-                      np.stack([batch.column(1).to_numpy(), np.ones(len(words))], axis=1))
+            np.add.at(totals, group[leading_ranks(encoder, rank, batch.column(0).to_pylist())],
+                      np.stack([batch.column(1).to_numpy(), np.ones(batch.num_rows)], axis=1))
         yield pa.RecordBatch.from_pydict({"g": np.arange(GROUPS), "n": totals[:, 0], "v": totals[:, 1]})
 
     size = np.zeros(GROUPS)

@@ -188,6 +188,14 @@ def test_scores_beat_word_counts_on_held_out_texts(spark, documents):
     assert sum(scored[i].score for i in held) > sum(scored[i].base_score for i in held) * 0.97
 
 
+def test_scores_without_training_texts_or_known_words(spark):
+    # Made-up rows: a text, an empty one and a null.
+    docs = spark.createDataFrame([(1, "a b a"), (2, ""), (3, None)], "doc_id long, text string")
+    rows = attention.score_texts(docs, F.lit(False), read_ranks()).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 4, 0, 0), (2, 1, 0, 0), (3, 1, 0, 0)]
+    assert attention.score_texts(docs.limit(0), F.lit(True), read_ranks()).count() == 0
+
+
 def test_every_training_text_shapes_the_model(spark):
     # Ids made up for the test: long and short texts, in several partitions.
     texts = [list(range(i % 7, i % 7 + n)) for i, n in enumerate([1, 15, 16, 17, 40, 4000])]
