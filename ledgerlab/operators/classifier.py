@@ -1,17 +1,17 @@
 """Text classifier on Spark MLlib: description pieces -> category.
 
 Features are piece counts, L2-normalized.  The pieces are hashed into a few
-hundred dimensions, since MLlib stacks the rows of each partition into dense
-blocks of ``block_size x features`` doubles for all iterations; set
-``hashed_features`` to None for one feature per vocabulary piece.  The network is
-MLlib's multilayer perceptron with one hidden layer; its gradient passes are
-distributed over the partitions of the training rows and only the weight vector
-lives on the driver.
-
-An *epoch* is one warm-started fit of a few L-BFGS iterations, seeded with the
-previous epoch's weights.  After each epoch the model, the label dictionary,
-the vocabulary and the epoch's held-out metrics are stored in a checkpoint
-folder; a restarted training run resumes after the last complete epoch.
+hundred dimensions; set ``hashed_features`` to None for one feature per
+vocabulary piece.  The network is MLlib's multilayer perceptron with one hidden
+layer.
+
+An *epoch* is one pass of mini-batch gradient steps over all training rows
+(:mod:`ledgerlab.operators.network`), starting from the previous epoch's
+weights.  MLlib's own optimizer goes over all rows for every single step and
+keeps them as dense blocks, which takes hours for tens of millions of rows.
+After each epoch the model, the label dictionary, the vocabulary and the
+epoch's held-out metrics are stored in a checkpoint folder; a restarted
+training run resumes after the last complete epoch.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from ledgerlab.functions.scores import argmax_first
 from ledgerlab.functions.wordpiece import Vocabulary, WordPiece
 from ledgerlab.operators.metrics import class_tallies, summary_metrics
+from ledgerlab.operators.network import ROWS_PER_TASK, dealt_rows, first_weights, train_pass
 from ledgerlab.sources.datasets import latest_attempt, load_dataset, new_attempt, save_dataset
 
 
@@ -40,11 +41,15 @@ MODEL_FORMAT = 1
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Network size, epochs and optimizer budget of one training run."""
+    """Network size, epochs and steps of one training run.
+
+    An epoch averages the tasks' weights ``iterations_per_epoch`` times; a
+    step takes ``block_size`` rows.
+    """
 
     epochs: int = 5
     hidden: int = 32
-    iterations_per_epoch: int = 15
+    iterations_per_epoch: int = 3
     block_size: int = 128
     seed: int = 42
     max_length: int = 512
@@ -109,6 +114,13 @@ def held_out_metrics(model: MultilayerPerceptronClassificationModel, test: DataF
         "examples", "weighted_f1", "log_loss")
 
 
+def network_model(spark: SparkSession, layers: list[int], weights: np.ndarray) -> MultilayerPerceptronClassificationModel:
+    """MLlib's model with the given weights; it is made by a fit of no iterations, for which any row will do."""
+    mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=0, featuresCol="features", labelCol="label")
+    row = spark.createDataFrame([(Vectors.sparse(layers[0], {}), 0.0)], ["features", "label"])
+    return mlp.setInitialWeights(Vectors.dense(weights)).fit(row)
+
+
 def epoch_root(root: str, epoch: int) -> str:
     """Folder holding the checkpoint attempts of one epoch."""
     return f"{root.rstrip('/')}/epoch={epoch:04d}"
@@ -150,27 +162,28 @@ def train_epochs(spark: SparkSession, train: DataFrame, test: DataFrame, diction
                  first_epoch: int = 1) -> DataFrame:
     """Train ``settings.epochs`` epochs with a checkpoint after each; resume after a stop.
 
-    ``train`` and ``test`` carry ``features`` and ``labels``.  With
-    ``first_epoch`` 0 the network of ``initial_weights`` is stored and graded
-    too, before any training.  Returns the per-epoch metrics (epoch, examples,
-    weighted_f1, log_loss) read from the checkpoints.
+    ``train`` and ``test`` carry ``features``, ``labels`` and their shuffled
+    ``position``.  With ``first_epoch`` 0 the network of ``initial_weights`` is
+    stored and graded too, before any training.  Returns the per-epoch metrics
+    (epoch, examples, weighted_f1, log_loss) read from the checkpoints.
     """
     layers = layer_sizes(wp.vocabulary, n_classes, settings.hidden, settings.hashed_features)
     done = last_complete_epoch(spark, root, settings.epochs)
-    weights = initial_weights
     if done:
-        weights = load_epoch_model(spark, root, done).weights
-    labelled_train = train.withColumn("label", F.col("labels").cast("double"))
+        weights = np.asarray(load_epoch_model(spark, root, done).weights.toArray())
+    else:
+        weights = first_weights(layers, settings.seed) if initial_weights is None else np.asarray(initial_weights)
+    dealt, rounds = dealt_rows(train, settings.iterations_per_epoch)
+    # The test rows come first in the shuffle and so lie in a few partitions; every epoch grades them.
+    test = test.repartition(max(spark.sparkContext.defaultParallelism, test.count() // ROWS_PER_TASK), "position").persist()
     for epoch in range(done + 1 if done else first_epoch, settings.epochs + 1):
-        mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=settings.iterations_per_epoch if epoch else 0,
-                                             blockSize=settings.block_size, seed=settings.seed + epoch,
-                                             featuresCol="features", labelCol="label")
-        if weights is not None:
-            mlp.setInitialWeights(Vectors.dense(np.asarray(weights)))
-        model = mlp.fit(labelled_train)
-        weights = model.weights
+        if epoch:
+            weights = train_pass(dealt, rounds, weights, layers, settings.block_size)
+        model = network_model(spark, layers, weights)
         metrics = held_out_metrics(model, test).select(F.lit(epoch).cast("int").alias("epoch"), "*")
         save_checkpoint(model, dictionary, vocabulary, metrics, root, epoch)
+    dealt.unpersist()
+    test.unpersist()
     return epoch_metrics(spark, root, settings.epochs, first_epoch)
 
 

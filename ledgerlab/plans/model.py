@@ -70,8 +70,8 @@ def _train_on_pool(spark: SparkSession, data_dir: str, pool: DataFrame, root: st
     n_classes = class_count(dictionary)
     split = encode_labels(train_test_split(pool, settings.seed), dictionary)
     feats = reliable_checkpoint(
-        featurize(split.select("tx_id", "split", "labels", "text"), wp, "text", settings.max_length,
-                  hashed_features=settings.hashed_features).select("split", "labels", "features"))
+        featurize(split.select("position", "split", "labels", "text"), wp, "text", settings.max_length,
+                  hashed_features=settings.hashed_features).select("position", "split", "labels", "features"))
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test")
     first_epoch = 1 if initial is None else 0
