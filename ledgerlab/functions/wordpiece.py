@@ -17,8 +17,11 @@ padding and joining of the pieces stay in Spark.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,13 +109,15 @@ class WordPiece:
         self.vocabulary = vocabulary
         shipped = spark.sparkContext.broadcast(vocabulary.pieces)
 
-        @F.pandas_udf(TOKENS_TYPE)
-        def _tokens(texts: pd.Series) -> pd.DataFrame:
+        @F.arrow_udf(TOKENS_TYPE)
+        def _tokens(texts: pa.Array) -> pa.Array:
             tok = build_tokenizer(shipped.value)
-            encoded = tok.encode_batch([t if isinstance(t, str) else "" for t in texts],
-                                       add_special_tokens=False)
-            return pd.DataFrame({"pieces": [e.tokens for e in encoded],
-                                 "ids": [e.ids for e in encoded]})
+            found = [e.ids for e in tok.encode_batch([t or "" for t in texts.to_pylist()], add_special_tokens=False)]
+            ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+            ids = pa.array(np.fromiter(chain.from_iterable(found), np.int32))
+            pieces = pa.array(shipped.value, pa.string()).take(ids)
+            return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pieces), pa.ListArray.from_arrays(ends, ids)],
+                                              ["pieces", "ids"])
 
         @F.pandas_udf(T.ArrayType(T.StringType()))
         def _words(texts: pd.Series) -> pd.Series:
