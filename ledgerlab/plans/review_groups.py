@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlab.functions.text import normalized_text
-from ledgerlab.operators.groups import connected_groups, similar_sets
+from ledgerlab.operators.groups import connected_groups, group_links
 from ledgerlab.operators.pools import distinct_labels
 from ledgerlab.operators.review import latest_decision
 from ledgerlab.plans.training_data import labelled_extract_cache, unlabelled_extract_cache
@@ -26,7 +26,7 @@ def review_groups(spark: SparkSession, data_dir: str, min_similarity: float = 0.
         .select("tx_id", F.array_sort(F.array_distinct(words)).alias("words")))
     sets = reliable_checkpoint(lines.where(F.size("words") > 0).groupBy("words").agg(
         F.min("tx_id").alias("set_id"), F.count(F.lit(1)).alias("lines")))
-    groups = connected_groups(similar_sets(sets, min_similarity)).withColumnRenamed("node", "set_id")
+    groups = connected_groups(group_links(sets, min_similarity)).withColumnRenamed("node", "set_id")
     placed = sets.join(groups, "set_id", "left").withColumn("group_id", F.coalesce("group", "set_id"))
     sizes = placed.groupBy("group_id").agg(F.sum("lines").cast("long").alias("group_lines"))
     # Stored before the join, so that the lines of one frequent text are spread over tasks.

@@ -40,6 +40,25 @@ def test_similar_sets_equal_all_pairs(spark):
         assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_group_links_connect_what_all_pairs_connect(spark):
+    rng = random.Random(3)
+    sets = {i: rng.sample("abcdefghijklmnopqrst", rng.choice((3, 4, 5, 5, 6, 9, 10, 15, 16, 18))) for i in range(150)}
+    sets |= {200 + i: [*sets[i], f"new{i}"] for i in range(60)} | {300 + i: sets[i][1:] for i in range(60)}
+    table = spark.createDataFrame(list(sets.items()), "set_id long, words array<string>")
+    for share in (0.8, 0.5, 1.0):
+        alikes = [(a, b) for a in sets for b in sets if a < b and alike({*sets[a]}, {*sets[b]}, Fraction(repr(share)))]
+        found = [tuple(r) for r in groups.group_links(table, share).collect()]
+        assert len(found) == len(set(found)) and set(found) <= set(alikes)
+        assert components(list(sets), found) == components(list(sets), alikes)
+
+
+def test_sets_around_common_words_take_few_links(spark):
+    common = list("abcdefgh")
+    table = spark.createDataFrame([(i, [*common, f"own{i}"]) for i in range(400)], "set_id long, words array<string>")
+    links = [tuple(r) for r in groups.group_links(table).collect()]
+    assert len(links) == 399 and set(components(list(range(400)), links).values()) == {0}
+
+
 def test_connected_groups_of_a_chain_take_few_rounds(spark, monkeypatch):
     rounds = []
     key = groups.content_key
