@@ -22,6 +22,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,6 +103,25 @@ def build_tokenizer(pieces: tuple[str, ...]):
     return tok
 
 
+def id_lists(ids: list[list[int]]) -> pa.ListArray:
+    """Lists of ids as one Arrow array."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()),
+                                    pa.array(np.fromiter(chain.from_iterable(ids), np.int32)))
+
+
+def piece_ids(tok, texts: pa.Array) -> pa.ListArray:
+    """Ids of the pieces of each text; NULL is ''.
+
+    No rule looks across a space, so each distinct word between spaces is
+    tokenized once for all texts.
+    """
+    words = pc.split_pattern(pc.fill_null(texts, ""), " ")
+    distinct = words.flatten().dictionary_encode()
+    found = tok.encode_batch(distinct.dictionary.to_pylist(), add_special_tokens=False)
+    by_word = id_lists([e.ids for e in found]).take(distinct.indices)
+    return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.flatten())
+
+
 class WordPiece:
     """Column functions bound to one vocabulary."""
 
@@ -111,13 +131,13 @@ class WordPiece:
 
         @F.arrow_udf(TOKENS_TYPE)
         def _tokens(texts: pa.Array) -> pa.Array:
-            tok = build_tokenizer(shipped.value)
-            found = [e.ids for e in tok.encode_batch([t or "" for t in texts.to_pylist()], add_special_tokens=False)]
-            ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-            ids = pa.array(np.fromiter(chain.from_iterable(found), np.int32))
-            pieces = pa.array(shipped.value, pa.string()).take(ids)
-            return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pieces), pa.ListArray.from_arrays(ends, ids)],
-                                              ["pieces", "ids"])
+            ids = piece_ids(build_tokenizer(shipped.value), texts)
+            pieces = pa.array(shipped.value, pa.string()).take(ids.values)
+            return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ids.offsets, pieces), ids], ["pieces", "ids"])
+
+        @F.arrow_udf(T.ArrayType(T.IntegerType()))
+        def _ids(texts: pa.Array) -> pa.Array:
+            return piece_ids(build_tokenizer(shipped.value), texts)
 
         @F.pandas_udf(T.ArrayType(T.StringType()))
         def _words(texts: pd.Series) -> pd.Series:
@@ -140,6 +160,7 @@ class WordPiece:
         # Non-deterministic only to keep Catalyst from copying the calls into
         # pushed-down filters, which would tokenize the same text twice.
         self._tokens_udf = _tokens.asNondeterministic()
+        self._ids_udf = _ids.asNondeterministic()
         self._words_udf = _words.asNondeterministic()
         self._word_pieces_udf = _word_pieces.asNondeterministic()
 
@@ -148,6 +169,11 @@ class WordPiece:
         c = F.col(text) if isinstance(text, str) else text
         return self._tokens_udf(c)
 
+    def ids(self, text="description") -> Column:
+        """The ids of :meth:`tokens` alone, for callers that need no pieces."""
+        c = F.col(text) if isinstance(text, str) else text
+        return self._ids_udf(c)
+
     def words(self, text="description") -> Column:
         """Normalized words of the text, before they are cut into pieces."""
         c = F.col(text) if isinstance(text, str) else text

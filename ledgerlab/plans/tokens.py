@@ -37,7 +37,7 @@ def wordpiece_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def wordpiece_ids(spark: SparkSession, data_dir: str, max_length: int = DEFAULT_MAX_LENGTH) -> DataFrame:
     """Model input ids of each description: [CLS], at most max_length - 2 piece ids, [SEP]."""
     wp = wordpiece(spark, data_dir)
-    tokens = _current(spark, data_dir).select("tx_id", wp.tokens("description").ids.alias("_ids"))
+    tokens = _current(spark, data_dir).select("tx_id", wp.ids("description").alias("_ids"))
     n = F.size("_ids")
     return tokens.select("tx_id", wp.model_ids("_ids", max_length).alias("input_ids"), n.cast("int").alias("n_pieces"),
                          (n + 2 > max_length).alias("truncated"))
@@ -53,7 +53,7 @@ def padded_ids(spark: SparkSession, data_dir: str, max_length: int = DEFAULT_MAX
     wp = wordpiece(spark, data_dir)
     others = unlabelled_pool(_current(spark, data_dir))
     ids = reliable_checkpoint(
-        others.select("tx_id", wp.model_ids(wp.tokens("description").ids, max_length).alias("input_ids")))
+        others.select("tx_id", wp.model_ids(wp.ids("description"), max_length).alias("input_ids")))
     return pad_sequences(ids, "input_ids", pad_id=wp.vocabulary.pad_id)
 
 
@@ -66,7 +66,7 @@ def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_model_runs(spark, data_dir).select("run_id", "max_length")
     wp = wordpiece(spark, data_dir)
     lengths = (labelled_pool(_current(spark, data_dir))
-               .select(F.col("rule_based_label").alias("label_string"), F.size(wp.tokens("description").ids).alias("n"))
+               .select(F.col("rule_based_label").alias("label_string"), F.size(wp.ids("description")).alias("n"))
                .groupBy("label_string", "n").agg(F.count(F.lit(1)).alias("lines")))
     per_label = lengths.groupBy("label_string").agg(F.collect_list(F.struct("n", "lines")).alias("_lengths"))
     cells = runs.join(per_label, F.lit(True)).select("*", F.explode("_lengths").alias("_l"))
@@ -98,7 +98,7 @@ def piece_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct piece; a single partial aggregation by piece id counts both.
     """
     wp = wordpiece(spark, data_dir)
-    ids = labelled_pool(_current(spark, data_dir)).select(wp.tokens("description").ids.alias("ids"))
+    ids = labelled_pool(_current(spark, data_dir)).select(wp.ids("description").alias("ids"))
     events = F.concat(
         F.transform("ids", lambda i: F.struct(i.alias("piece_id"), F.lit(1).alias("occ"), F.lit(0).alias("line"))),
         F.transform(F.array_distinct("ids"),

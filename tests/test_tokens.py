@@ -139,3 +139,21 @@ def test_small_vocabulary_cases(spark):
     assert list(rows[4].k.pieces) == []
     assert list(rows[5].m) == [2, 5, 5, 5, 5, 3]
     assert list(rows[6].k.pieces) == ["[UNK]"]
+
+
+def test_a_repeated_word_is_tokenized_once():
+    import pyarrow as pa
+
+    from ledgerlab.functions.wordpiece import build_tokenizer, piece_ids
+
+    tok, asked = build_tokenizer(("[PAD]", "[UNK]", "[CLS]", "[SEP]", "cafe", "bar", "##s", ".")), []
+
+    class Counting:
+        def encode_batch(self, texts, **options):
+            asked.extend(texts)
+            return tok.encode_batch(texts, **options)
+
+    texts = ["Caf\u00e9 bars", None, "", "  bars\tcafe. bars ", "xyz bars", "cafe\u0301 \u0301bar"]
+    found = piece_ids(Counting(), pa.array(texts)).to_pylist()
+    assert found == [e.ids for e in tok.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert len(asked) == len(set(asked)) and asked.count("bars") == 1
