@@ -34,7 +34,15 @@ from ledgerlab.operators.sampling import shuffle_rows, train_test_split
 from ledgerlab.plans.review import corrections_writeback_merge
 from ledgerlab.plans.training_data import labelled_extract_cache, source_key, unlabelled_extract_cache
 from ledgerlab.session import reliable_checkpoint, work_dir
-from ledgerlab.sources.datasets import content_key, job_table, latest_attempt, load_dataset, new_attempt, save_dataset
+from ledgerlab.sources.datasets import (
+    cached_dataset,
+    content_key,
+    job_table,
+    latest_attempt,
+    load_dataset,
+    new_attempt,
+    save_dataset,
+)
 from ledgerlab.sources.tables import read_wordpiece_vocab
 
 SETTINGS = TrainingSettings()
@@ -56,6 +64,21 @@ def dictionary_labels(dictionary: DataFrame) -> list[str]:
     return [r.label_string for r in dictionary.orderBy("label_id").collect()]
 
 
+def pool_features(spark: SparkSession, data_dir: str, pool: DataFrame, settings: TrainingSettings = SETTINGS) -> DataFrame:
+    """``tx_id, position, split, labels, features`` of a labelled pool, stored once for all networks that meet its lines."""
+    vocabulary = read_wordpiece_vocab(spark, data_dir)
+    made_from = (MODEL_FORMAT, content_key(pool), content_key(vocabulary), settings.seed, settings.max_length,
+                 settings.hashed_features)
+    key = hashlib.sha1(repr(made_from).encode()).hexdigest()[:12]
+
+    def build() -> DataFrame:
+        split = encode_labels(train_test_split(pool, settings.seed), label_dictionary(pool)).drop("label_string")
+        return featurize(split, WordPiece(spark, load_vocabulary(vocabulary)), "text", settings.max_length,
+                         hashed_features=settings.hashed_features).select("tx_id", "position", "split", "labels", "features")
+
+    return cached_dataset(spark, f"{work_dir(spark)}/extracts/features-{key}", build)
+
+
 def _train_on_pool(spark: SparkSession, data_dir: str, pool: DataFrame, root: str,
                    settings: TrainingSettings, base_root: str | None = None,
                    initial: np.ndarray | None = None) -> DataFrame:
@@ -68,10 +91,7 @@ def _train_on_pool(spark: SparkSession, data_dir: str, pool: DataFrame, root: st
     wp = WordPiece(spark, load_vocabulary(vocab_df))
     dictionary = reliable_checkpoint(label_dictionary(pool))
     n_classes = class_count(dictionary)
-    split = encode_labels(train_test_split(pool, settings.seed), dictionary)
-    feats = reliable_checkpoint(
-        featurize(split.select("position", "split", "labels", "text"), wp, "text", settings.max_length,
-                  hashed_features=settings.hashed_features).select("position", "split", "labels", "features"))
+    feats = pool_features(spark, data_dir, pool, settings)
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test")
     first_epoch = 1 if initial is None else 0

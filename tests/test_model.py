@@ -112,3 +112,12 @@ def test_new_lines_start_a_new_training(spark, sf0001, tmp_path):
     assert model.ensure_trained(spark, str(tmp_path), short) == first  # the stored extract is still the old one
     labelled_extract_cache(spark, str(tmp_path), refresh=True)
     assert model.ensure_trained(spark, str(tmp_path), short) != first
+
+
+def test_fine_tuning_reuses_the_features_of_the_first_training(spark, sf0001, monkeypatch):
+    from dataclasses import replace
+
+    short = replace(model.SETTINGS, epochs=1, seed=7)
+    model.ensure_trained(spark, sf0001, short)
+    monkeypatch.delattr(model, "featurize")
+    assert model.retargeted_training_run(spark, sf0001, settings=short).count() == 2
