@@ -85,3 +85,16 @@ def test_cross_validated_labels_on_irregular_tables(spark, odd):
     rows = model.cross_validated_labels(spark, odd).collect()
     assert {r.predicted_label for r in rows} <= {r.label_string for r in rows}
     assert all(r.suspect is not None and r.label_probability is not None for r in rows)
+
+
+def test_only_other_lines_are_tokenized_to_publish(spark, sf0001, monkeypatch):
+    from dataclasses import replace
+
+    from ledgerlab.plans.training_data import unlabelled_extract_cache
+
+    tokenized = []
+    whole = publishing.featurize
+    monkeypatch.setattr(publishing, "featurize", lambda rows, *a, **k: tokenized.append(rows) or whole(rows, *a, **k))
+    run = publishing.trained_run_publish(spark, sf0001, replace(model.SETTINGS, epochs=1, seed=8))
+    assert [rows.count() for rows in tokenized] == [unlabelled_extract_cache(spark, sf0001).count()]
+    assert {r.split for r in run.select("split").distinct().collect()} == {"test", "predict"}
