@@ -90,3 +90,17 @@ def test_one_new_decision_rewrites_one_bucket(spark, sf0001, tmp_path):
     assert after[undecided.tx_id].label_source == "review" and len(before) == len(after)
     last = sorted(n for n in os.listdir(root) if n not in stored)
     assert len(last) == 1 and len([n for n in os.listdir(f"{root}/{last[0]}/rows") if "=" in n]) == 1
+
+
+def test_replace_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def note(key):
+        computed.add(1)
+        return f"n{key}"
+
+    rows = spark.range(50).select(F.col("id").alias("tx_id"), F.lit(1).cast("long").alias("load_id"),
+                                  note.asNondeterministic()("id").alias("note"))
+    assert len(BucketTable(spark, str(tmp_path), SCHEMA, buckets=4).replace(rows)) == 4
+    assert computed.value == 50
