@@ -90,7 +90,7 @@ def current_table_upsert(spark: SparkSession, feed_path: str, root: str | None =
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.batch is None or batch_id > table.batch:
-            table.upsert(table.newer(batch), batch_id)
+            table.upsert(table.newer_rows(batch), batch_id)
 
     run_until_caught_up(_checkpointed(read_stream(spark, feed_path, LEDGER_LINES, max_files_per_trigger),
                                       root, upsert))

@@ -104,3 +104,13 @@ def test_replace_computes_its_rows_once(spark, tmp_path):
                                   note.asNondeterministic()("id").alias("note"))
     assert len(BucketTable(spark, str(tmp_path), SCHEMA, buckets=4).replace(rows)) == 4
     assert computed.value == 50
+
+
+def test_newer_rows_are_those_of_the_full_comparison(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path), SCHEMA, buckets=4)
+    for load in (3, 5):
+        table.upsert(table.newer_rows(spark.createDataFrame([(i, load, "old") for i in range(0, 40, load)], SCHEMA)))
+    changes = spark.createDataFrame([(i, 4, "new") for i in range(60)] + [(1, 4, "new"), (2, 6, "newest")], SCHEMA)
+    found = {tuple(r.new) for r in table.newer_rows(changes).collect()}
+    assert found == {tuple(r.new) for r in table.newer(changes).collect()}
+    assert found == {(i, 4, "new") for i in range(60) if i != 2 and (i % 5 or i >= 40)} | {(2, 6, "newest")}
