@@ -7,7 +7,9 @@ what the tasks arrive at.  A step touches only the pieces of its rows, so its
 cost does not depend on the size of the vocabulary, and no row is ever spread
 out to the width of the vocabulary.
 
-Several settings are trained in one pass over the rows.
+Several settings are trained in one pass over the rows; those with equal steps
+share the work of laying out a step's rows.  A task holds one Arrow batch of
+rows at a time.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of one task: enough steps between two averages to get somewhere.
-ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -60,28 +62,54 @@ def logits_of(weights: np.ndarray, ids: np.ndarray, scale: np.ndarray, starts: n
     return np.add.reduceat(weights[ids] * scale[:, None], starts, axis=0)
 
 
-def train_share(weights: np.ndarray, rows: SparseRows, labels: np.ndarray, settings: LinearSettings) -> np.ndarray:
-    """The weights after one pass over a share of the rows.
+class Steps:
+    """Gradient steps of some settings with one batch size, from ``weights`` ``[setting, piece, class]``.
 
     Each weight's step shrinks with the gradients it has seen; the weights a
     step touches also decay by ``learning_rate * weight_decay``.
     """
-    weights, seen = weights.copy(), np.full_like(weights, 1e-8)
-    for first in range(0, len(labels), settings.batch_size):
-        last = min(first + settings.batch_size, len(labels))
-        ids, scale, starts = rows.part(first, last)
-        scores = logits_of(weights, ids, scale, starts)
-        error = np.exp(scores - scores.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(last - first), labels[first:last]] -= 1
-        touched, place = np.unique(ids, return_inverse=True)
-        sizes = np.diff(np.append(starts, len(ids)))
-        gradient = np.zeros((len(touched), weights.shape[1]))
-        np.add.at(gradient, place, np.repeat(error, sizes, axis=0) * scale[:, None] / (last - first))
-        seen[touched] += gradient**2
-        weights[touched] *= 1 - settings.learning_rate * settings.weight_decay
-        weights[touched] -= settings.learning_rate * gradient / np.sqrt(seen[touched])
-    return weights
+
+    def __init__(self, weights: np.ndarray, settings: Sequence[LinearSettings]):
+        self.shape, self.batch_size = weights.shape, settings[0].batch_size
+        # The settings side by side: a piece's weights lie together.
+        self.weights = weights.transpose(1, 0, 2).reshape(weights.shape[1], -1).copy()
+        self.seen = np.full_like(self.weights, 1e-8)
+        self.rate = np.repeat([s.learning_rate for s in settings], weights.shape[2])
+        self.kept = 1 - self.rate * np.repeat([s.weight_decay for s in settings], weights.shape[2])
+        self.place = np.zeros(weights.shape[1], np.int64)
+
+    def take(self, rows: SparseRows, labels: np.ndarray) -> None:
+        """One pass over ``rows``."""
+        n_settings, n_pieces, n_classes = self.shape
+        row = np.repeat(np.arange(len(labels)), rows.ends - rows.starts)
+        for first in range(0, len(labels), self.batch_size):
+            last = min(first + self.batch_size, len(labels))
+            ids, scale, starts = rows.part(first, last)
+            in_step = np.zeros(n_pieces, bool)
+            in_step[ids] = True
+            touched = np.flatnonzero(in_step)
+            self.place[touched] = np.arange(len(touched))
+            cell = (row[rows.starts[first]:rows.ends[last - 1]] - first) * len(touched) + self.place[ids]
+            share = np.bincount(cell, scale, (last - first) * len(touched)).reshape(last - first, len(touched))
+            own, seen = self.weights.take(touched, 0), self.seen.take(touched, 0)
+            error = (share @ own).reshape(last - first, n_settings, n_classes)
+            error -= error.max(axis=2, keepdims=True)
+            np.exp(error, error)
+            error /= error.sum(axis=2, keepdims=True) * (last - first)
+            error[np.arange(last - first), :, labels[first:last]] -= 1 / (last - first)
+            gradient = share.T @ error.reshape(last - first, -1)
+            seen += gradient * gradient
+            self.seen[touched] = seen
+            gradient *= self.rate
+            gradient /= np.sqrt(seen, seen)
+            own *= self.kept
+            own -= gradient
+            self.weights[touched] = own
+
+    def result(self) -> np.ndarray:
+        """The weights as they are now, ``[setting, piece, class]``."""
+        n_settings, n_pieces, n_classes = self.shape
+        return self.weights.reshape(n_pieces, n_settings, n_classes).transpose(1, 0, 2)
 
 
 def train_linear(rows: DataFrame, n_pieces: int, n_classes: int, settings: Sequence[LinearSettings], epochs: int = 5,
@@ -96,19 +124,23 @@ def train_linear(rows: DataFrame, n_pieces: int, n_classes: int, settings: Seque
     dealt = rows.select(F.col(ids).alias("ids"), F.col(label).cast("long").alias("label"), F.col(order).alias("place")) \
         .repartition(tasks, F.col("place")).sortWithinPartitions("place").select("ids", "label").persist()
     weights = np.zeros((len(settings), n_pieces + 1, n_classes))
+    groups = [[i for i, s in enumerate(settings) if s.batch_size == size] for size in {s.batch_size: 0 for s in settings}]
     cells = ", ".join(f"w{c} double" for c in range(n_classes))
 
     def run_epoch(start: np.ndarray) -> np.ndarray:
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(batches, None) if (batches := list(batches)) else None
-            if table is None or not table.num_rows:
-                return
-            share, labels = SparseRows(table.column(0), n_pieces), table.column(1).to_numpy()
-            for number, setting in enumerate(settings):
-                after = train_share(start[number], share, labels, setting) * len(labels)
-                yield pa.RecordBatch.from_pydict({
-                    "setting": np.full(len(after), number, np.int32), "piece": np.arange(len(after), dtype=np.int32),
-                    **{f"w{c}": after[:, c] for c in range(n_classes)}})
+            steps, n_rows = [Steps(start[group], [settings[i] for i in group]) for group in groups], 0
+            for batch in batches:
+                if batch.num_rows:
+                    share, labels = SparseRows(batch.column(0), n_pieces), batch.column(1).to_numpy()
+                    for step in steps:
+                        step.take(share, labels)
+                    n_rows += len(labels)
+            for group, step in zip(groups, steps) if n_rows else ():
+                for number, after in zip(group, step.result() * n_rows):
+                    yield pa.RecordBatch.from_pydict({
+                        "setting": np.full(len(after), number, np.int32), "piece": np.arange(len(after), dtype=np.int32),
+                        **{f"w{c}": after[:, c] for c in range(n_classes)}})
 
         summed = dealt.mapInArrow(train, f"setting int, piece int, {cells}").groupBy("setting", "piece").agg(
             *(F.sum(f"w{c}").alias(f"w{c}") for c in range(n_classes))).toPandas()

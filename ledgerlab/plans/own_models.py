@@ -34,7 +34,7 @@ def piece_count_model(spark: SparkSession, data_dir: str) -> TextModel:
     pool = labelled_extract_cache(spark, data_dir)
     labels = dictionary_labels(label_dictionary(pool))
     place = {label: i for i, label in enumerate(labels)}
-    tokens = pool.select("label_string", WordPiece(spark, vocabulary).tokens("text").ids.alias("ids"))
+    tokens = pool.select("label_string", WordPiece(spark, vocabulary).ids("text").alias("ids"))
     lines, counts = np.zeros(len(labels)), np.zeros((len(labels), vocabulary.size))
     for label, piece, n in tokens.select("label_string", F.explode(F.concat(F.array(F.lit(-1)), "ids")).alias("piece")) \
             .groupBy("label_string", "piece").count().collect():
@@ -116,13 +116,14 @@ def training_settings_search(spark: SparkSession, data_dir: str, settings: Seque
     shuffled = encode_labels(shuffle_rows(pool, seed), dictionary)
     tenth = holdout_size(pool.count(), 0.1)
     rows = reliable_checkpoint(shuffled.select(
-        "position", "labels", WordPiece(spark, vocabulary).tokens("text").ids.alias("ids"),
+        "position", "labels", WordPiece(spark, vocabulary).ids("text").alias("ids"),
         F.when(F.col("position") <= tenth, "test").when(F.col("position") <= 2 * tenth, "validation")
         .otherwise("train").alias("split")))
     weights = train_linear(rows.where("split = 'train'"), vocabulary.size, len(labels), settings, epochs)
 
     def f1(split: str, chosen: np.ndarray) -> dict[int, float]:
-        guesses = rows.where(F.col("split") == split).select("labels", F.posexplode(linear_logits(chosen)))
+        # The shuffle puts these rows into few partitions; they are scored by all tasks.
+        guesses = rows.where(F.col("split") == split).repartition("position").select("labels", F.posexplode(linear_logits(chosen)))
         graded = weighted_f1(guesses.select("pos", "labels", argmax_first("col").alias("guess")), "labels", "guess",
                              ["pos"])
         return {r.pos: r.weighted_f1 for r in graded.collect()}

@@ -85,3 +85,21 @@ def test_search_chooses_on_validation_and_stores_its_model(spark, sf001):
     model = own_models.chosen_model(spark, sf001)
     rows = add_logits(pool, model).collect()
     assert np.mean([model.labels[int(np.argmax(r.logits))] == r.label_string for r in rows]) > 0.9
+
+
+def test_settings_with_equal_steps_learn_as_if_alone():
+    import pyarrow as pa
+
+    from ledgerlab.operators.linear import Steps
+
+    rng = np.random.default_rng(5)
+    rows = SparseRows(pa.array([rng.integers(0, 30, n).tolist() for n in rng.integers(0, 9, 70)], pa.list_(pa.int32())), 30)
+    labels, start = rng.integers(0, 3, 70), rng.normal(size=(2, 31, 3))
+    settings = [LinearSettings(0.1, 16, 0.01), LinearSettings(0.02, 16, 0.0)]
+    together = Steps(start, settings)
+    together.take(rows, labels)
+    for number, setting in enumerate(settings):
+        alone = Steps(start[number:number + 1], [setting])
+        alone.take(rows, labels)
+        assert np.allclose(together.result()[number], alone.result()[0])
+        assert not np.allclose(start[number], alone.result()[0])
