@@ -177,7 +177,7 @@ def encoded_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     encoded = encode_labels(seeded_split(pool, seed, test_size), dictionary)
     tokens = reliable_checkpoint(encoded.select(
         "tx_id", "split", "position", "label_string", "text", "labels",
-        wp.model_ids(wp.tokens("text").ids, max_length).alias("input_ids")))
+        wp.model_ids(wp.ids("text"), max_length).alias("input_ids")))
     return tokens, dictionary, wp
 
 
@@ -187,15 +187,17 @@ def training_examples_build(spark: SparkSession, data_dir: str, output_root: str
     """Tokenized, label-encoded train and test examples, stored with their dictionary.
 
     The labelled pool comes from (or is written to) its extract folder; the
-    examples are written partitioned by split next to the dictionary.
+    examples are written partitioned by split next to the dictionary.  Each
+    split is padded and written on its own, so that padded rows are never sorted.
     """
     tokens, dictionary, wp = encoded_examples(spark, data_dir, seed, test_size, max_length)
-    examples = pad_sequences(tokens, "input_ids", by=("split",), pad_id=wp.vocabulary.pad_id)
     root = output_root or f"{work_dir(spark)}/tables/training_examples-{source_key(data_dir)}"
     path = new_attempt(root)
     save_dataset(dictionary, path + "/dictionary")
-    save_dataset(examples, path + "/examples", partition_by=("split",))
-    return load_dataset(spark, path + "/examples").select(*examples.columns)
+    for split in ("train", "test"):
+        rows = tokens.where(F.col("split") == split).drop("split")
+        save_dataset(pad_sequences(rows, "input_ids", pad_id=wp.vocabulary.pad_id), f"{path}/examples/split={split}")
+    return load_dataset(spark, path + "/examples").select(*tokens.columns, "attention_mask")
 
 
 def padded_batches(spark: SparkSession, data_dir: str, batch_size: int = 16, output_root: str | None = None,
@@ -263,5 +265,5 @@ def extract_change_log(spark: SparkSession, data_dir: str, root: str | None = No
             "load_id", "tx_id", change.alias("change"), "row.label_string", "row.text").where(F.col("change").isNotNull())
         # Keyed by where it starts: a run cut short before the extract is stored is replaced by the next one.
         path = write_batch(changes, f"{root}/log", 0 if extract.batch is None else extract.batch + 1)
-        extract.upsert(extract.newer(load_dataset(spark, path, EXTRACT_CHANGE)), last)
+        extract.upsert(extract.newer_rows(load_dataset(spark, path, EXTRACT_CHANGE)), last)
     return read_batches(spark, f"{root}/log", EXTRACT_CHANGE)

@@ -23,3 +23,13 @@ def test_examples_combine_split_dictionary_and_ids(spark, sf001):
         assert len(seen) == 1
         longest = max(len(unpadded[tx]) for tx, r in examples.items() if r.split == name)
         assert seen == {longest}
+
+
+def test_splits_are_padded_without_sorting_their_rows(spark, sf0001, monkeypatch):
+    saved = []
+    save = training_data.save_dataset
+    monkeypatch.setattr(training_data, "save_dataset", lambda df, path, **k: saved.append((path, k)) or save(df, path, **k))
+    rows = training_data.training_examples_build(spark, sf0001)
+    stored = [path.rsplit("/", 1)[-1] for path, options in saved if "/examples" in path and not options]
+    assert sorted(stored) == ["split=test", "split=train"]
+    assert {r.split for r in rows.select("split").distinct().collect()} == {"test", "train"}
