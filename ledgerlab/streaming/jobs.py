@@ -50,6 +50,8 @@ from ledgerlab.streaming.batches import (
 
 # Feed files taken into one batch: enough to keep a cluster busy, few enough to restart cheaply.
 FILES_PER_BATCH = 1000
+# Lines of which one task tells the distinct ones.
+LINES_PER_TASK = 250_000
 
 
 def stream_root(spark: SparkSession, job: str, source: str, *schemas: T.StructType) -> str:
@@ -198,6 +200,9 @@ def streaming_load_quality(spark: SparkSession, feed_path: str, root: str | None
     run_until_caught_up(_checkpointed(read_stream(spark, feed_path, LEDGER_LINES, max_files_per_trigger),
                                       root, tally))
     tallies = read_batches(spark, root + "/tallies", LINE_TALLY)
+    # Distinct lines are found in memory, so the more there are, the more tasks share them.
+    tasks = max(spark.sparkContext.defaultParallelism, tallies.count() // LINES_PER_TASK)
+    tallies = tallies.repartition(tasks, "load_id", "tx_id")
     per_load = tallies.groupBy("load_id").agg(
         F.sum("copies").alias("lines"),
         F.count_distinct("tx_id").alias("distinct_lines"),
