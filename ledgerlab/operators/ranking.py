@@ -27,8 +27,8 @@ def bounded_position(df: DataFrame, order: Sequence[Column | str], name: str = "
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-# Rows sorted by one task.
-ROWS_PER_PARTITION = 1_000_000
+# Rows sorted by one task; what follows the ranking, such as tokenizing, is dealt in the same shares.
+ROWS_PER_PARTITION = 250_000
 
 
 def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
