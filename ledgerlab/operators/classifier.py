@@ -20,23 +20,35 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlab.functions.scores import argmax_first
 from ledgerlab.functions.wordpiece import Vocabulary, WordPiece
 from ledgerlab.operators.metrics import class_tallies, summary_metrics
-from ledgerlab.operators.network import ROWS_PER_TASK, dealt_rows, first_weights, train_pass
+from ledgerlab.operators.network import (
+    ROWS_PER_TASK,
+    activations,
+    dealt_rows,
+    dense_rows,
+    first_weights,
+    layer_views,
+    train_pass,
+)
 from ledgerlab.sources.datasets import latest_attempt, load_dataset, new_attempt, save_dataset
 
 
 # Version of the feature and network layout; part of a training run's key, so
 # checkpoints written with another layout are never resumed.
 MODEL_FORMAT = 1
+# Rows of one matrix product when scoring.
+ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -56,23 +68,47 @@ class TrainingSettings:
     hashed_features: int | None = 256
 
 
+def piece_features(spark: SparkSession, vocabulary: Vocabulary, hashed_features: int | None) -> np.ndarray:
+    """The feature that each piece of the vocabulary counts for: its MLlib hash, or one of its own."""
+    if not hashed_features:
+        return np.arange(vocabulary.size)
+    pieces = spark.createDataFrame([(i, [piece]) for i, piece in enumerate(vocabulary.pieces)], "id int, piece array<string>")
+    hashed = HashingTF(inputCol="piece", outputCol="hashed", numFeatures=hashed_features).transform(pieces)
+    return np.array([r.hashed.indices[0] for r in hashed.orderBy("id").select("hashed").collect()], dtype=np.int64)
+
+
+def count_vectors(ids: pa.ListArray, feature_of: np.ndarray, width: int, most: int) -> pa.StructArray:
+    """Sparse vectors of length 1 with how often each feature occurs among the first ``most`` ids of each list."""
+    sizes, flat = np.diff(ids.offsets), ids.flatten().to_numpy()
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    first = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < most
+    cells, counts = np.unique(row[first] * width + feature_of[flat[first]], return_counts=True)
+    row, feature = np.divmod(cells, width)
+    values = counts / np.sqrt(np.bincount(row, counts**2, len(sizes)))[row]
+    ends = pa.array(np.cumsum([0, *np.bincount(row, minlength=len(sizes))]), pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.array(np.zeros(len(sizes), np.int8)), pa.array(np.full(len(sizes), width, np.int32)),
+         pa.ListArray.from_arrays(ends, pa.array(feature, pa.int32())), pa.ListArray.from_arrays(ends, pa.array(values))],
+        ["type", "size", "indices", "values"])
+
+
 def featurize(df: DataFrame, wp: WordPiece, text: str = "text", max_length: int = 512,
-              pieces_col: str | None = None, hashed_features: int | None = None) -> DataFrame:
+              ids_col: str | None = None, hashed_features: int | None = None) -> DataFrame:
     """Add ``features``: normalized counts of the text's first ``max_length - 2`` pieces.
 
-    Pass ``pieces_col`` to reuse pieces already tokenized on the row, and
+    Pass ``ids_col`` to reuse the piece ids of a text already tokenized, and
     ``hashed_features`` to hash pieces into that many dimensions instead of
     one dimension per vocabulary piece.
     """
-    source = F.col(pieces_col) if pieces_col else wp.tokens(text).pieces
-    pieces = F.slice(source, 1, max_length - 2)
-    if hashed_features:
-        counts = HashingTF(inputCol="_pieces", outputCol="_tf", numFeatures=hashed_features)
-    else:
-        counts = CountVectorizerModel.from_vocabulary(list(wp.vocabulary.pieces), inputCol="_pieces",
-                                                      outputCol="_tf")
-    norm = Normalizer(inputCol="_tf", outputCol="features", p=2.0)
-    return norm.transform(counts.transform(df.withColumn("_pieces", pieces))).drop("_pieces", "_tf")
+    feature_of = piece_features(df.sparkSession, wp.vocabulary, hashed_features)
+    width, most = hashed_features or wp.vocabulary.size, max_length - 2
+
+    @F.arrow_udf(VectorUDT())
+    def vectors(ids: pa.Array) -> pa.Array:
+        return count_vectors(ids, feature_of, width, most)
+
+    # Not deterministic only so that Spark does not repeat it for each use of the features.
+    return df.withColumn("features", vectors.asNondeterministic()(F.col(ids_col) if ids_col else wp.ids(text)))
 
 
 def layer_sizes(vocabulary: Vocabulary, n_classes: int, hidden: int,
@@ -95,8 +131,32 @@ def fresh_output_layer(weights: np.ndarray, layers: list[int], n_classes: int, s
     return np.concatenate([np.asarray(weights)[:kept], fresh])
 
 
-def predict(model: MultilayerPerceptronClassificationModel, df: DataFrame) -> DataFrame:
+def network_probabilities(model: MultilayerPerceptronClassificationModel, features: str = "features") -> Column:
+    """The network's class probabilities; MLlib computes them row by row, this many rows at once."""
+    layers, weights = list(model.getLayers()), np.asarray(model.weights.toArray())
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def probabilities(indices: pa.Array, values: pa.Array) -> pa.Array:
+        sizes, views = np.diff(indices.offsets), layer_views(weights, layers)
+        ends, indices, values = np.cumsum([0, *sizes]), indices.flatten().to_numpy(), values.flatten().to_numpy()
+        found = [np.zeros((0, layers[-1]))]
+        for first in range(0, len(sizes), ROWS_AT_ONCE):
+            own = sizes[first:first + ROWS_AT_ONCE]
+            part = slice(ends[first], ends[first + len(own)])
+            found.append(activations(views, dense_rows(indices[part], values[part], own, layers[0]))[-1])
+        flat = np.concatenate(found).ravel()
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, layers[-1]), pa.int32()), pa.array(flat))
+
+    vector = F.unwrap_udt(features)
+    # A dense vector stores no indices.
+    indices = F.coalesce(vector.indices, F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+    return probabilities.asNondeterministic()(indices, vector["values"])
+
+
+def predict(model, df: DataFrame) -> DataFrame:
     """Add ``probs`` (class probabilities) and ``pred_class`` (first most probable class)."""
+    if isinstance(model, MultilayerPerceptronClassificationModel):
+        return df.withColumn("probs", network_probabilities(model)).withColumn("pred_class", argmax_first("probs"))
     scored = model.transform(df.select(*df.columns))
     return (scored.withColumn("probs", vector_to_array("probability"))
             .withColumn("pred_class", argmax_first("probs"))

@@ -51,6 +51,13 @@ def activations(views: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray) ->
     return [*found, scores / scores.sum(axis=1, keepdims=True)]
 
 
+def dense_rows(indices: np.ndarray, values: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """Sparse rows, which have ``sizes`` entries each, as a matrix."""
+    rows = np.zeros((len(sizes), width))
+    rows[np.repeat(np.arange(len(sizes)), sizes), indices] = values
+    return rows
+
+
 class Steps:
     """Gradient steps on one copy of the weights; each weight's step shrinks with the gradients it has seen."""
 
@@ -103,9 +110,7 @@ def train_pass(dealt: DataFrame, rounds: int, weights: np.ndarray, layers: Seque
                 for first in range(0, len(labels), batch_size):
                     own = sizes[first:first + batch_size]
                     part = slice(ends[first] - sizes[first], ends[first + len(own) - 1])
-                    rows = np.zeros((len(own), width))
-                    rows[np.repeat(np.arange(len(own)), own), indices[part]] = values[part]
-                    steps.take(rows, labels[first:first + batch_size])
+                    steps.take(dense_rows(indices[part], values[part], own, width), labels[first:first + batch_size])
                 n += len(labels)
             if n:
                 yield pa.RecordBatch.from_pydict({"place": np.arange(len(weights), dtype=np.int32), "rows": np.full(

@@ -151,10 +151,9 @@ class Scorer:
         from the same pieces.
         """
         wp, max_length = self.wp, self.settings.max_length
-        tokens = rows.withColumn("_tok", wp.tokens("text"))
-        with_ids = tokens.withColumn("input_ids", wp.model_ids(F.col("_tok.ids"), max_length))
-        feats = featurize(with_ids.withColumn("_pieces", F.col("_tok.pieces")), wp, max_length=max_length,
-                          pieces_col="_pieces", hashed_features=self.settings.hashed_features).drop("_tok", "_pieces")
+        with_ids = rows.withColumn("_ids", wp.ids("text")).withColumn("input_ids", wp.model_ids("_ids", max_length))
+        feats = featurize(with_ids, wp, max_length=max_length, ids_col="_ids",
+                          hashed_features=self.settings.hashed_features).drop("_ids")
         scored = predict(self.model, feats)
         label_list = F.array(*[F.lit(x) for x in self.labels])
         classification = F.struct(F.element_at(label_list, F.col("pred_class") + 1).alias("label"),
