@@ -36,7 +36,7 @@ from ledgerlab.operators.classifier import epoch_checkpoint
 from ledgerlab.operators.current import current_lines
 from ledgerlab.operators.review import apply_decisions, decision_reasons, valid_decisions
 from ledgerlab.operators.validation import invalid_lines, is_late, line_checks
-from ledgerlab.session import work_dir
+from ledgerlab.session import reliable_checkpoint, work_dir
 from ledgerlab.sources.buckets import BucketTable, buckets_for
 from ledgerlab.sources.datasets import job_table, location_key
 from ledgerlab.sources.tables import LABEL_DECISIONS, LEDGER_LINES, check_schema
@@ -296,8 +296,10 @@ def streaming_suggestions(spark: SparkSession, data_dir: str, feed_path: str | N
     scorer = Scorer(spark, data_dir, trained, SETTINGS)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        newest = current_lines(batch, ("load_id", "description", "rule_based_label")).withColumn(
-            "is_other", F.coalesce(F.col("rule_based_label") == F.lit(sentinel), F.lit(False)))
+        is_other = F.coalesce(F.col("rule_based_label") == F.lit(sentinel), F.lit(False))
+        # Stored, since both parts below read it, and so that all tasks share in the scoring.
+        newest = reliable_checkpoint(current_lines(batch, ("load_id", "description", "rule_based_label")).select(
+            "tx_id", "load_id", is_other.alias("is_other"), F.when(is_other, F.col("description")).alias("description")))
         scored = scorer.score(newest.where("is_other").withColumnRenamed("description", "text")).select(
             "tx_id", "load_id", "is_other", "classification")
         retracted = newest.where(~F.col("is_other")).select(
